@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 SWIPE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-
-
 def parse_wall_clock(text: Column, fmt: str = SWIPE_TIME_FORMAT) -> Column:
     """Text in ``fmt`` as ``timestamp_ntz``; anything that is not a real time gives null.
 
@@ -36,7 +33,8 @@ def trim_trailing_blanks(text: Column) -> Column:
 
 def epoch_to_wall_clock(seconds: Column) -> Column:
     """Epoch seconds as a UTC ``timestamp_ntz``."""
-    return F.timestampadd("SECOND", seconds, _EPOCH)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_add("SECOND", seconds, epoch)
 
 
 def epoch_to_date(seconds: Column) -> Column:

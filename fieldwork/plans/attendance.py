@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fieldwork.functions.time import parse_wall_clock, seconds_between, trim_trailing_blanks
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.sequence import with_global_row_number, with_neighbours
+from fieldwork.sinks.files import write_report
+from fieldwork.sources.jdbc import Database, read_table, read_table_ranges
 from fieldwork.tables import load_table
 
 ENTRY, EXIT = "in", "out"
@@ -268,6 +270,20 @@ def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_q")[1].cast("bigint").alias("p90_seconds")))
 
 
+def run_attendance_job(spark: SparkSession, db: Database, swipes_table: str, devices_table: str,
+                       report_path: str, num_partitions: int = 8) -> DataFrame:
+    """The whole job: read swipes and readers from the database, build the report, write one CSV.
+
+    Swipes are read in parallel ``emp_id`` ranges; the report is written as a
+    single CSV file with a header, ordered by person and date, and returned.
+    """
+    swipes = read_table_ranges(spark, db, swipes_table, "emp_id", num_partitions, lower_case_names=True)
+    devices = read_table(spark, db, devices_table, lower_case_names=True)
+    report = attendance_report_frame(swipes, devices)
+    write_report(report, report_path, order_by=["emp_id", "work_date"])
+    return report
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables, used by the tests
 # ---------------------------------------------------------------------------
