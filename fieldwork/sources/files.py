@@ -8,7 +8,10 @@ split, are read one task per file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # RFC 4180 style quoting: fields may be quoted with '"' and a quote inside a
@@ -46,18 +49,22 @@ def read_csv_with_header(spark: SparkSession, path: str | list[str], infer_types
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str, sep: str = "::",
-                   null_value: str | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """Text records split on a literal, possibly multi-character separator, with no quoting.
+                   null_value: str | None = None) -> DataFrame:
+    """UTF-8 text records split on a literal, possibly multi-character separator, with no quoting.
 
     Commas, quotes and brackets inside fields are kept. Missing trailing fields
-    read as null. With ``null_value`` set, only that marker is null and an empty
-    field stays an empty string.
+    read as null and unparseable numbers as null. Without ``null_value`` an
+    empty field is null; with it only that marker is null and an empty field
+    stays an empty string. Lines are split across tasks like any text file.
     """
-    reader = (spark.read.schema(schema).option("sep", sep).option("quote", "").option("escape", "")
-              .option("header", False).option("encoding", encoding).option("mode", "PERMISSIVE"))
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value).option("emptyValue", "")
-    return reader.csv(path)
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    parts = F.split(F.col("value"), re.escape(sep), -1)
+    cols = []
+    for i, field in enumerate(struct.fields):
+        raw = F.get(parts, i)
+        missing = raw.isNull() | (raw == F.lit(null_value) if null_value is not None else raw == F.lit(""))
+        cols.append(F.when(~missing, raw.try_cast(field.dataType)).alias(field.name))
+    return read_lines(spark, path).select(*cols)
 
 
 def read_json_records(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
