@@ -232,3 +232,5 @@ SELECT device_id, event_time, received_at, device_location_lat, device_location_
 FROM location_pings
 GROUP BY device_id, event_time, received_at, device_location_lat, device_location_lng, accuracy_m, provider
 """
+
+PING_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM location_pings"

@@ -435,3 +435,5 @@ SELECT user_id, zip_code,
                      OR regexp_full_match(substr(zip_code, strpos(zip_code, '-') + 1), '[0-9]{4}')), false) AS valid
 FROM raters
 """
+
+DELIMITED_MOVIES_SQL = "SELECT movie_id, title, NULLIF(genres, '') AS genres FROM movies"
