@@ -48,42 +48,48 @@ def ring_bounds(ring: Column) -> dict[str, Column]:
 
 
 def ring_edges(ring: Column) -> Column:
-    """Edges of a ring as ``array<struct<x1,y1,x2,y2>>``, closing it implicitly."""
+    """Edges of a ring, closing it implicitly, with the deltas and bounds the tests reuse.
+
+    ``array<struct<x1, y1, dx, dy, xlo, xhi, ylo, yhi>>``, computed once per ring.
+    """
     n = F.size(ring)
 
     def edge(i):
         prev = F.element_at(ring, F.when(i == 0, n).otherwise(i))
         cur = F.element_at(ring, i + 1)
+        x1, y1, x2, y2 = prev.getItem(0), prev.getItem(1), cur.getItem(0), cur.getItem(1)
         return F.struct(
-            prev.getItem(0).alias("x1"), prev.getItem(1).alias("y1"),
-            cur.getItem(0).alias("x2"), cur.getItem(1).alias("y2"),
+            x1.alias("x1"), y1.alias("y1"), (x2 - x1).alias("dx"), (y2 - y1).alias("dy"),
+            F.least(x1, x2).alias("xlo"), F.greatest(x1, x2).alias("xhi"),
+            F.least(y1, y2).alias("ylo"), F.greatest(y1, y2).alias("yhi"),
         )
 
     return F.transform(F.sequence(F.lit(0), n - 1), edge)
 
 
 def _on_edge(e: Column, x: Column, y: Column) -> Column:
-    cross = (e["x2"] - e["x1"]) * (y - e["y1"]) - (e["y2"] - e["y1"]) * (x - e["x1"])
     return (
-        (cross == 0)
-        & x.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
-        & y.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"]))
+        x.between(e["xlo"], e["xhi"]) & y.between(e["ylo"], e["yhi"])
+        & (e["dx"] * (y - e["y1"]) == e["dy"] * (x - e["x1"]))
     )
 
 
-def _crosses(e: Column, x: Column, y: Column) -> Column:
-    dy = e["y2"] - e["y1"]
-    lhs = (x - e["x1"]) * dy
-    rhs = (e["x2"] - e["x1"]) * (y - e["y1"])
-    straddles = (e["y1"] > y) != (e["y2"] > y)
-    return straddles & F.when(dy > 0, lhs < rhs).otherwise(lhs > rhs)
+def _crossing(e: Column, x: Column, y: Column) -> Column:
+    """1 when a ray from the point towards +x crosses the edge, else 0 (half-open in y)."""
+    straddles = (e["ylo"] <= y) & (y < e["yhi"])
+    lhs = (x - e["x1"]) * e["dy"]
+    rhs = e["dx"] * (y - e["y1"])
+    return F.when(straddles & F.when(e["dy"] > 0, lhs < rhs).otherwise(lhs > rhs), 1).otherwise(0)
 
 
 def inside_edges(edges: Column, x: Column, y: Column) -> Column:
-    """Strictly inside the ring given by ``edges`` (even-odd rule, boundary outside)."""
-    on_boundary = F.exists(edges, lambda e: _on_edge(e, x, y))
-    crossings = F.size(F.filter(edges, lambda e: _crosses(e, x, y)))
-    return ~on_boundary & (crossings % 2 == 1)
+    """Strictly inside the ring given by ``edges`` (even-odd rule, boundary outside).
+
+    The boundary scan only runs when the crossing count is odd, since an even
+    count is outside anyway.
+    """
+    crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + _crossing(e, x, y))
+    return (crossings % 2 == 1) & ~F.exists(edges, lambda e: _on_edge(e, x, y))
 
 
 def inside_ring(ring: Column, x: Column, y: Column) -> Column:

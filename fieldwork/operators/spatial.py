@@ -33,7 +33,7 @@ COORDINATE_LIMIT = 1.0e9
 
 @dataclass
 class ZoneIndex:
-    cells: DataFrame  # level, cx, cy, candidates: array<struct<zone_id, parts: array<edges>>>
+    cells: DataFrame  # level, cx, cy, candidates: array<struct<zone_id, parts: array<struct<bbox, edges>>>>
     levels: list[int]
     base: float
 
@@ -52,8 +52,10 @@ def build_zone_index(rings: DataFrame, base: float = BASE_CELL) -> ZoneIndex:
     cells = (levelled
              .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_lng") / cell), F.floor(F.col("max_lng") / cell))))
              .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_lat") / cell), F.floor(F.col("max_lat") / cell))))
-             .withColumn("edges", ring_edges(F.col("ring")))
-             .groupBy("level", "cx", "cy", "zone_id").agg(F.collect_list("edges").alias("parts"))
+             .withColumn("part", F.struct(F.col("min_lng").alias("xlo"), F.col("max_lng").alias("xhi"),
+                                          F.col("min_lat").alias("ylo"), F.col("max_lat").alias("yhi"),
+                                          ring_edges(F.col("ring")).alias("edges")))
+             .groupBy("level", "cx", "cy", "zone_id").agg(F.collect_list("part").alias("parts"))
              .groupBy("level", "cx", "cy")
              .agg(F.collect_list(F.struct("zone_id", "parts")).alias("candidates")))
     # The index is derived from the zone table alone and is reused by one join
@@ -86,7 +88,11 @@ def zones_containing(points: DataFrame, index: ZoneIndex, x: Column, y: Column,
         df = df.join(table, (df[px] == table[cx]) & (df[py] == table[cy]), "left").drop(px, py, cx, cy)
         cand_cols.append(F.coalesce(F.col(cand), F.array().cast(cand_type)))
     candidates = F.flatten(F.array(*cand_cols))
-    hits = F.filter(candidates, lambda z: F.exists(z["parts"], lambda edges: inside_edges(edges, x, y)))
+    # A point strictly inside a ring is strictly inside its bounding box, so
+    # the box rejects most candidates before any edge is looked at.
+    hits = F.filter(candidates, lambda z: F.exists(
+        z["parts"], lambda p: (x > p["xlo"]) & (x < p["xhi"]) & (y > p["ylo"]) & (y < p["yhi"])
+        & inside_edges(p["edges"], x, y)))
     return (df.withColumn(out, F.transform(hits, lambda z: z["zone_id"]))
             .drop(*[f"_cand{level}" for level in index.levels]))
 

@@ -89,6 +89,16 @@ def class_counts(passengers: DataFrame) -> DataFrame:
     return passengers.groupBy("pclass").agg(F.count(F.lit(1)).alias("n"))
 
 
+def sheet_intake(spark: SparkSession, workbooks: str) -> dict[str, DataFrame]:
+    """Whole spreadsheet intake: load every workbook, report the schema, list classes, count per class."""
+    from fieldwork.plans.intake import describe_schema
+    from fieldwork.sources.workbook import read_workbooks
+
+    table = read_workbooks(spark, workbooks)
+    return {"table": table, "schema": describe_schema(table),
+            "classes": table.select("pclass").distinct(), "class_counts": class_counts(table)}
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
