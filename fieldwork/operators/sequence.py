@@ -31,37 +31,28 @@ def with_neighbours(df: DataFrame, by: Sequence[str], chunk: str, order: Sequenc
 
     Rows are ordered ascending by ``chunk`` then ``order`` (nulls first). The
     first row of a group gets a null ``prev`` and the last a null ``next``.
+    The first and last rows of each chunk are read off the same window (no
+    aggregation), so the stitching tables cost one small window each.
     """
     by = list(by)
-    rec = _record(order, carry)
-    # Carried columns also break ties, so the window and the chunk summary agree.
+    # Carried columns also break ties, so every row has one defined position.
     inner = Window.partitionBy(*by, chunk).orderBy(*dict.fromkeys([*order, *carry]))
-    out = df.withColumn("_rec", rec)
-    summary_aggs = []
-    if prev:
-        out = out.withColumn(prev, F.lag("_rec").over(inner))
-        summary_aggs.append(F.max("_rec").alias("_tail"))
-    if next:
-        out = out.withColumn(next, F.lead("_rec").over(inner))
-        summary_aggs.append(F.min("_rec").alias("_head"))
-
-    # One row per (entity, chunk): its first and last record, and those of the
-    # neighbouring chunks. Window over this small table is cheap even for a hot entity.
-    chunks = df.withColumn("_rec", rec).groupBy(*by, chunk).agg(*summary_aggs)
+    out = (df.withColumn("_rec", _record(order, carry))
+           .withColumn("_lag", F.lag("_rec").over(inner))
+           .withColumn("_lead", F.lead("_rec").over(inner)))
     across = Window.partitionBy(*by).orderBy(chunk)
-    picks = []
-    if prev:
-        picks.append(F.lag("_tail").over(across).alias("_prev_chunk_tail"))
-    if next:
-        picks.append(F.lead("_head").over(across).alias("_next_chunk_head"))
-    chunks = chunks.select(*by, chunk, *picks)
-
-    out = out.join(chunks, on=[*by, chunk], how="left")
+    keys = [*by, chunk]
     if prev:
-        out = out.withColumn(prev, F.coalesce(F.col(prev), F.col("_prev_chunk_tail"))).drop("_prev_chunk_tail")
+        tails = (out.filter(F.col("_lead").isNull())
+                 .select(*keys, F.lag("_rec").over(across).alias("_prev_chunk_tail")))
+        out = (out.join(tails, keys, "left")
+               .withColumn(prev, F.coalesce(F.col("_lag"), F.col("_prev_chunk_tail"))).drop("_prev_chunk_tail"))
     if next:
-        out = out.withColumn(next, F.coalesce(F.col(next), F.col("_next_chunk_head"))).drop("_next_chunk_head")
-    return out.drop("_rec")
+        heads = (out.filter(F.col("_lag").isNull())
+                 .select(*keys, F.lead("_rec").over(across).alias("_next_chunk_head")))
+        out = (out.join(heads, keys, "left")
+               .withColumn(next, F.coalesce(F.col("_lead"), F.col("_next_chunk_head"))).drop("_next_chunk_head"))
+    return out.drop("_rec", "_lag", "_lead")
 
 
 def fill_forward(df: DataFrame, by: Sequence[str], chunk: str, order: Sequence[str],
@@ -69,19 +60,19 @@ def fill_forward(df: DataFrame, by: Sequence[str], chunk: str, order: Sequence[s
     """``out`` = the last non-null ``value`` at or before each row within its ``by`` group.
 
     Same chunked layout as :func:`with_neighbours`: a running ``last`` inside
-    each chunk, and the last value of earlier chunks for rows that have none yet.
+    each chunk, and the carried value of earlier chunks (read off each chunk's
+    last row) for rows that have none yet.
     """
     by = list(by)
-    inner = Window.partitionBy(*by, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = df.withColumn(out, F.last(value, ignorenulls=True).over(inner))
-    # Last non-null value of each chunk, found by ordering the non-null rows.
-    rec = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    chunks = df.groupBy(*by, chunk).agg(F.max(rec).alias("_last"))
+    ordered = Window.partitionBy(*by, chunk).orderBy(*order)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    filled = (df.withColumn(out, F.last(value, ignorenulls=True).over(running))
+              .withColumn("_is_tail", F.lead(F.lit(1)).over(ordered).isNull()))
     across = Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(
-        *by, chunk, F.last(F.col("_last")["_v"], ignorenulls=True).over(across).alias("_carry"))
-    return (filled.join(chunks, on=[*by, chunk], how="left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))
+    tails = (filled.filter(F.col("_is_tail"))
+             .select(*by, chunk, F.last(out, ignorenulls=True).over(across).alias("_carry")))
+    return (filled.join(tails, [*by, chunk], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry", "_is_tail"))
 
 
 def with_global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_number") -> DataFrame:

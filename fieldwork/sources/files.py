@@ -17,11 +17,15 @@ from pyspark.sql.types import StructType
 # RFC 4180 style quoting: fields may be quoted with '"' and a quote inside a
 # quoted field is written twice.
 QUOTE = '"'
+# Spark reads an empty field as null only when it equals the null marker; with
+# a marker that never occurs in text, an unquoted empty field is null while a
+# quoted empty field ("") stays empty text.
+UNQUOTED_EMPTY_IS_NULL = "\u0000"
 
 
 def _csv(spark: SparkSession, header: bool, sep: str = ",", multiline: bool = False):
     return (spark.read.option("header", header).option("sep", sep)
-            .option("quote", QUOTE).option("escape", QUOTE)
+            .option("quote", QUOTE).option("escape", QUOTE).option("nullValue", UNQUOTED_EMPTY_IS_NULL)
             .option("multiLine", multiline).option("mode", "PERMISSIVE"))
 
 
