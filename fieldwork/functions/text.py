@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,24 @@ def is_ascii_digits(text: Column, length: int | None = None) -> Column:
     """True when the text is made only of ASCII digits (exactly ``length`` of them if given)."""
     count = "+" if length is None else "{%d}" % length
     return F.coalesce(text.rlike(f"^[0-9]{count}$"), F.lit(False))
+
+
+def explode_tokens(df: DataFrame, column: str, separator: str, out: str = "token") -> DataFrame:
+    """One row per token of a delimited text column, with its 0-based position."""
+    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in separator)
+    return df.select("*", F.posexplode(F.split(F.col(column), pattern, -1)).alias(f"{out}_pos", out))
+
+
+def nested_path(column: Column, path: list[str | int]) -> Column:
+    """Follow struct fields (names) and array positions (0-based ints); null where a step is missing."""
+    for step in path:
+        column = F.get(column, step) if isinstance(step, int) else column.getField(step)
+    return column
+
+
+def array_range(df: DataFrame, column: str, start: int, stop: int | None = None, out: str = "item") -> DataFrame:
+    """One row per array element with index in ``[start, stop)`` (to the end when ``stop`` is None)."""
+    length = F.size(column) - F.lit(start) if stop is None else F.lit(stop - start)
+    items = F.slice(F.col(column), start + 1, length)
+    return df.select("*", F.posexplode(items).alias(f"{out}_pos", out)).withColumn(
+        f"{out}_pos", F.col(f"{out}_pos") + F.lit(start))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SWIPE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+
 def parse_wall_clock(text: Column, fmt: str = SWIPE_TIME_FORMAT) -> Column:
     """Text in ``fmt`` as ``timestamp_ntz``; anything that is not a real time gives null.
 
@@ -37,6 +38,16 @@ def epoch_to_wall_clock(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", seconds, epoch)
 
 
+def epoch_seconds(wall_clock: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` (read as UTC)."""
+    return F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), wall_clock)
+
+
+def format_epoch(seconds: Column, fmt: str = SWIPE_TIME_FORMAT) -> Column:
+    """Epoch seconds as UTC wall-clock text (``HH`` hours, ``mm`` minutes, ``ss`` seconds)."""
+    return F.date_format(epoch_to_wall_clock(seconds), fmt)
+
+
 def epoch_to_date(seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds."""
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
