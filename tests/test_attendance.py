@@ -108,3 +108,21 @@ def test_report_plan_has_no_python_and_no_single_partition(spark, tiny):
     plan = attendance.attendance_report_from_tables(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_session_quantiles_are_session_values_near_the_exact_rank(spark, small):
+    import math
+
+    sessions = attendance.attendance_sessions(spark, small).toPandas()
+    got = {r.emp_id: r for r in attendance.session_length_quantiles(spark, small).collect()}
+    assert set(got) == set(sessions.emp_id)
+    for emp, group in sessions.groupby("emp_id"):
+        lengths = sorted(group.seconds)
+        n = len(lengths)
+        r = got[emp]
+        assert r.sessions == n and r.p50_seconds <= r.p90_seconds
+        for q, value in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
+            exact = math.ceil(q * n)
+            tolerance = max(1, 0.01 * n)
+            ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
+            assert ranks and min(abs(k - exact) for k in ranks) <= tolerance

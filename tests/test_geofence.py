@@ -116,3 +116,36 @@ def test_visits_match_a_sequential_scan(spark, tiny):
     got = sorted(((r.device_id, r.zone_id, r.start_time, r.end_time, r.pings)
                   for r in geofence.zone_visits(spark, tiny).collect()), key=repr)
     assert got == _visits_by_hand(tiny)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_zone_rings_match_plain_parse(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    zones = pd.read_parquet(os.path.join(data_dir, "geofences.parquet"))
+    want = sorted((int(z), part, [[float(v) for v in p] for p in ring])
+                  for z, t in zip(zones.zone_id, zones.geometry) for part, ring in exterior_rings(t))
+    rows = geofence.geojson_zone_rings(spark, data_dir).collect()
+    got = sorted((r.zone_id, r.part, r.ring) for r in rows)
+    assert got == want
+    assert all(r.min_lng == min(p[0] for p in r.ring) and r.max_lat == max(p[1] for p in r.ring) for r in rows)
+
+
+def test_zone_counts_and_daily_devices(spark, tiny):
+    pings = pd.read_parquet(os.path.join(tiny, "location_pings.parquet"))
+    matches = pd.DataFrame(_expected_matches(tiny), columns=["device_id", "event_time", "zone_id"])
+    per_zone = {r.zone_id: r for r in geofence.zone_ping_counts(spark, tiny).collect()}
+    zones = pd.read_parquet(os.path.join(tiny, "geofences.parquet"))
+    assert set(per_zone) == set(zones.zone_id)
+    for zid, group in matches.groupby("zone_id"):
+        r = per_zone[zid]
+        assert (r.pings, r.devices) == (len(group), group.device_id.nunique())
+        assert r.first_seen == group.event_time.min() and r.last_seen == group.event_time.max()
+    assert all(r.pings == 0 and r.first_seen is None for z, r in per_zone.items() if z not in set(matches.zone_id))
+    matches["day"] = matches.event_time.map(lambda t: t.date())
+    daily = {(r.zone_id, r.day): r for r in geofence.zone_distinct_devices_approx(spark, tiny).collect()}
+    expected = matches.groupby(["zone_id", "day"]).agg(pings=("device_id", "size"), devices=("device_id", "nunique"))
+    assert len(daily) == len(expected)
+    for (zid, day_), e in expected.iterrows():
+        r = daily[(zid, day_)]
+        assert r.pings == e.pings and r.devices_approx == e.devices
+    assert len(pings) > 0
