@@ -24,6 +24,26 @@ def _record(order: Sequence[str], carry: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+# Entities with more rows than this are cut into minute chunks instead of days.
+HOT_ENTITY_ROWS = 1_000_000
+
+
+def time_chunks(df: DataFrame, by: Sequence[str], ts: str, out: str = "_chunk",
+                hot_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
+    """Add an order-compatible chunk column: the day of ``ts``, or its minute for very busy entities.
+
+    Busy entities are found with one map-side-combined count per entity; the
+    list of them is at most (rows / ``hot_rows``) long and is broadcast.
+    """
+    from fieldwork.operators.joins import broadcast_if_small
+
+    hot = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
+           .select(*by, F.lit(True).alias("_hot")))
+    marked = df.join(broadcast_if_small(hot), list(by), "left")
+    chunk = F.when(F.col("_hot"), F.date_trunc("minute", F.col(ts))).otherwise(F.date_trunc("day", F.col(ts)))
+    return marked.withColumn(out, chunk).drop("_hot")
+
+
 def with_neighbours(df: DataFrame, by: Sequence[str], chunk: str, order: Sequence[str],
                     carry: Sequence[str], prev: str | None = "prev",
                     next: str | None = "next") -> DataFrame:
@@ -86,7 +106,9 @@ def with_global_row_number(df: DataFrame, order: Sequence[Column | str], name: s
     from fieldwork.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # A final random key spreads large groups of fully tied rows (copies) over
+    # several range partitions; which copy gets which number does not matter.
+    ordered = df.orderBy(*order, F.rand(17)).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     ordered = (ordered.withColumn("_part", F.shiftright("_mid", 33))
                .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33)))

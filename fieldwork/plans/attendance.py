@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.time import parse_wall_clock, seconds_between, trim_trailing_blanks
 from fieldwork.operators.joins import broadcast_if_small
-from fieldwork.operators.sequence import with_global_row_number, with_neighbours
+from fieldwork.operators.sequence import time_chunks, with_global_row_number, with_neighbours
 from fieldwork.sinks.files import write_report
 from fieldwork.sources.jdbc import Database, read_table, read_table_ranges
 from fieldwork.tables import load_table
@@ -46,9 +46,20 @@ def valid_swipes(swipes: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def directed_swipes(valid: DataFrame) -> DataFrame:
-    """Only entries and exits, with a sort rank that puts an entry before an exit."""
-    return (valid.filter(F.col("status").isin(ENTRY, EXIT))
-            .withColumn("_exit_rank", (F.col("status") == EXIT).cast("int")))
+    """Distinct entries and exits with their number of exact copies, and an entry-before-exit rank.
+
+    Copies are collapsed map-side before any ordering, so a burst of repeated
+    swipes never piles up in one task. Sessions depend only on the distinct
+    swipes: of repeated entries only the last can pair, of repeated exits only
+    the first.
+    """
+    return distinct_with_copies(valid.filter(F.col("status").isin(ENTRY, EXIT))) \
+        .withColumn("_exit_rank", (F.col("status") == EXIT).cast("int"))
+
+
+def distinct_with_copies(valid: DataFrame) -> DataFrame:
+    cols = ["emp_id", "name", "device_id", "status", "ts", "work_date"]
+    return valid.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 _PAIR_ORDER = ["ts", "_exit_rank", "device_id"]
@@ -56,7 +67,8 @@ _PAIR_CARRY = ["name", "status"]
 
 
 def with_swipe_neighbours(directed: DataFrame, prev: str | None, next: str | None) -> DataFrame:
-    return with_neighbours(directed, by=["emp_id"], chunk="work_date", order=_PAIR_ORDER,
+    chunked = time_chunks(directed, ["emp_id"], "ts")
+    return with_neighbours(chunked, by=["emp_id"], chunk="_chunk", order=_PAIR_ORDER,
                            carry=_PAIR_CARRY, prev=prev, next=next)
 
 
@@ -105,21 +117,34 @@ def rejected_swipes(swipes: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def unpaired_swipes(valid: DataFrame) -> DataFrame:
-    """Entries and exits that are part of no session."""
+    """Entries and exits that are part of no session, one row per swipe (copies included).
+
+    Of a run of identical swipes at most one copy pairs; the others are listed.
+    """
     seq = with_swipe_neighbours(directed_swipes(valid), prev="_prev", next="_next")
     paired = (((F.col("status") == ENTRY) & (F.col("_next")["status"] == EXIT))
               | ((F.col("status") == EXIT) & (F.col("_prev")["status"] == ENTRY)))
-    return (seq.filter(~F.coalesce(paired, F.lit(False)))
-            .select("emp_id", "device_id", "status", "ts", "work_date"))
+    left = F.col("_copies") - F.coalesce(paired, F.lit(False)).cast("long")
+    return (seq.filter(left > 0)
+            .select("emp_id", "device_id", "status", "ts", "work_date",
+                    F.explode(F.array_repeat(F.lit(1), left.cast("int"))).alias("_one"))
+            .drop("_one"))
 
 
 def swipe_gaps(valid: DataFrame) -> DataFrame:
-    """Seconds since the same person's previous swipe; null for a person's first swipe."""
-    seq = with_neighbours(valid, by=["emp_id"], chunk="work_date", order=["ts", "status", "device_id"],
+    """Seconds since the same person's previous swipe; null for a person's first swipe.
+
+    Computed over distinct swipes; each extra copy of a swipe follows its twin
+    with a gap of zero.
+    """
+    distinct = time_chunks(distinct_with_copies(valid), ["emp_id"], "ts")
+    seq = with_neighbours(distinct, by=["emp_id"], chunk="_chunk", order=["ts", "status", "device_id"],
                           carry=["name"], prev="_prev", next=None)
-    prev_ts = F.col("_prev")["ts"]
-    return seq.select("emp_id", "device_id", "status", "ts", prev_ts.alias("prev_ts"),
-                      seconds_between(prev_ts, F.col("ts")).alias("gap_seconds"))
+    rows = seq.select("emp_id", "device_id", "status", "ts", F.col("_prev")["ts"].alias("_before"),
+                      F.posexplode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy", "_one"))
+    prev_ts = F.when(F.col("_copy") == 0, F.col("_before")).otherwise(F.col("ts"))
+    return rows.select("emp_id", "device_id", "status", "ts", prev_ts.alias("prev_ts"),
+                       seconds_between(prev_ts, F.col("ts")).alias("gap_seconds"))
 
 
 def literal_pairing(valid: DataFrame) -> DataFrame:

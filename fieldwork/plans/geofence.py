@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.geometry import geojson_polygons, ring_bounds, usable_point
 from fieldwork.functions.time import seconds_between
-from fieldwork.operators.sequence import fill_forward, with_neighbours
+from fieldwork.operators.sequence import fill_forward, time_chunks, with_neighbours
 from fieldwork.operators.spatial import ZoneIndex, build_zone_index, zones_containing
 from fieldwork.plans.ratings import THETA_LG_NOMINAL_ENTRIES
 from fieldwork.tables import load_table
@@ -84,19 +84,20 @@ def visits(pings: DataFrame, index: ZoneIndex, gap_seconds: int = VISIT_GAP_SECO
     Per device the pings are ordered by time (ties by latitude, longitude, then
     the remaining columns); a run starts where the previous ping is missing, too
     old, or not inside the zone. Both ordered steps run per (device, day) with
-    stitching between days, so a device that pings all the time stays parallel.
+    stitching between days (per minute for very busy devices), so a device
+    that pings all the time stays parallel.
     """
     distinct = pings.filter(usable_point(F.col(LNG), F.col(LAT))).dropDuplicates(PING_COLUMNS)
-    located = locate(distinct, index).withColumn("_day", F.to_date("event_time"))
-    seq = with_neighbours(located, by=["device_id"], chunk="_day", order=_VISIT_ORDER, carry=["zones"],
+    located = time_chunks(locate(distinct, index), ["device_id"], "event_time")
+    seq = with_neighbours(located, by=["device_id"], chunk="_chunk", order=_VISIT_ORDER, carry=["zones"],
                           prev="_prev", next=None)
-    inside = seq.select(*_VISIT_ORDER, "device_id", "_day", "_prev", F.explode("zones").alias("zone_id"))
+    inside = seq.select(*_VISIT_ORDER, "device_id", "_chunk", "_prev", F.explode("zones").alias("zone_id"))
     prev = F.col("_prev")
     gap_us = F.timestamp_diff("MICROSECOND", prev["event_time"], F.col("event_time"))
     starts = (prev.isNull() | (gap_us > F.lit(gap_seconds * 1_000_000))
               | ~F.array_contains(prev["zones"], F.col("zone_id")))
     marked = inside.withColumn("_start", F.when(starts, F.struct(*_VISIT_ORDER)))
-    runs = fill_forward(marked, by=["device_id", "zone_id"], chunk="_day", order=_VISIT_ORDER,
+    runs = fill_forward(marked, by=["device_id", "zone_id"], chunk="_chunk", order=_VISIT_ORDER,
                         value="_start", out="_run")
     return (runs.groupBy("device_id", "zone_id", "_run")
             .agg(F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),

@@ -56,3 +56,24 @@ def test_broadcast_only_below_the_limit(spark):
     small = spark.range(10)
     assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in broadcast_if_small(small, 5)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_busy_entities_get_minute_chunks_with_the_same_answer(spark):
+    import datetime as dt
+
+    from fieldwork.operators.sequence import time_chunks
+
+    rnd = random.Random(3)
+    base = dt.datetime(2024, 3, 15)
+    rows = [(rnd.choice([1, 1, 1, 2]), base + dt.timedelta(seconds=rnd.randint(0, 3 * 86400)), rnd.randint(0, 9))
+            for _ in range(600)]
+    df = spark.createDataFrame(rows, "k int, ts timestamp_ntz, v int")
+    chunked = time_chunks(df, ["k"], "ts", hot_rows=100)
+    assert chunked.filter("k = 1").select("_chunk").distinct().count() > 3
+    got = with_neighbours(chunked, by=["k"], chunk="_chunk", order=["ts"], carry=["v"], prev="p", next="n")
+    w = Window.partitionBy("k").orderBy("ts", "v")
+    plain = df.select("k", "ts", "v", F.lag(F.struct("ts", "v")).over(w).alias("p"),
+                      F.lead(F.struct("ts", "v")).over(w).alias("n"))
+    cols = ["k", "ts", "v", "p", "n"]
+    assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
+        map(tuple, plain.select(cols).collect()), key=repr)
