@@ -286,6 +286,22 @@ def device_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("emp_id").alias("people")))
 
 
+# A standard working day, in seconds, for the overtime report.
+STANDARD_DAY_SECONDS = 8 * 3600
+
+
+def overtime_days(report: DataFrame, standard_seconds: int = STANDARD_DAY_SECONDS) -> DataFrame:
+    """Report days where time inside exceeds a standard day, with the excess."""
+    return (report.filter(F.col("inside_seconds") > standard_seconds)
+            .select("emp_id", "name", "work_date", "inside_seconds",
+                    (F.col("inside_seconds") - F.lit(standard_seconds)).alias("overtime_seconds")))
+
+
+def attendance_overtime_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a person spent more than a standard day inside, for payroll follow-up."""
+    return overtime_days(attendance_report_frame(*_inputs(spark, data_dir)))
+
+
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile session length per person (mergeable sketch)."""
     q = F.percentile_approx("seconds", [0.5, 0.9], 10000)
@@ -412,6 +428,11 @@ SELECT CAST(row_number() OVER (ORDER BY ts, emp_id, device_id, status NULLS FIRS
 FROM ({VALID_SWIPES_SQL})
 """
 
+OVERTIME_DAYS_SQL = f"""
+SELECT emp_id, name, work_date, inside_seconds, inside_seconds - 28800 AS overtime_seconds
+FROM ({ATTENDANCE_REPORT_SQL}) WHERE inside_seconds > 28800
+"""
+
 HOURLY_TRAFFIC_SQL = f"""
 SELECT device_id, status, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n,
        CAST(count(DISTINCT emp_id) AS BIGINT) AS people

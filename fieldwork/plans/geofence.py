@@ -106,6 +106,14 @@ def visits(pings: DataFrame, index: ZoneIndex, gap_seconds: int = VISIT_GAP_SECO
                     seconds_between(F.col("start_time"), F.col("end_time")).alias("seconds")))
 
 
+def dwell_quantiles(visit_rows: DataFrame) -> DataFrame:
+    """Visits per zone and approximate median / 90th percentile visit length (mergeable sketch)."""
+    q = F.percentile_approx("seconds", [0.5, 0.9], 10000)
+    return (visit_rows.groupBy("zone_id").agg(F.count(F.lit(1)).alias("visits"), q.alias("_q"))
+            .select("zone_id", "visits", F.col("_q")[0].cast("bigint").alias("p50_seconds"),
+                    F.col("_q")[1].cast("bigint").alias("p90_seconds")))
+
+
 def quarantine(pings: DataFrame) -> DataFrame:
     """Rows whose coordinates cannot be used, with the first failing reason."""
     lat, lng = F.col(LAT), F.col(LNG)
@@ -203,6 +211,12 @@ def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(pings, zone_index(zones))
 
 
+def zone_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long devices stay in each zone: visit count and typical and long visit lengths."""
+    pings, zones = _pings_zones(spark, data_dir)
+    return dwell_quantiles(visits(pings, zone_index(zones)))
+
+
 def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(load_table(spark, data_dir, "location_pings"))
 

@@ -126,3 +126,9 @@ def test_session_quantiles_are_session_values_near_the_exact_rank(spark, small):
             tolerance = max(1, 0.01 * n)
             ranks = [i + 1 for i, v in enumerate(lengths) if v == value]
             assert ranks and min(abs(k - exact) for k in ranks) <= tolerance
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_overtime_days(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(attendance.attendance_overtime_days(spark, data_dir), attendance.OVERTIME_DAYS_SQL, data_dir)

@@ -149,3 +149,17 @@ def test_zone_counts_and_daily_devices(spark, tiny):
         r = daily[(zid, day_)]
         assert r.pings == e.pings and r.devices_approx == e.devices
     assert len(pings) > 0
+
+
+def test_dwell_quantiles_follow_the_visits(spark, tiny):
+    import math
+
+    visits = pd.DataFrame(_visits_by_hand(tiny), columns=["device_id", "zone_id", "start", "end", "pings"])
+    visits["seconds"] = [int((e - s).total_seconds()) for s, e in zip(visits.start, visits.end)]
+    got = {r.zone_id: r for r in geofence.zone_dwell_quantiles(spark, tiny).collect()}
+    assert set(got) == set(visits.zone_id)
+    for zid, group in visits.groupby("zone_id"):
+        lengths = sorted(group.seconds)
+        r = got[zid]
+        assert r.visits == len(lengths) and r.p50_seconds <= r.p90_seconds
+        assert r.p50_seconds == lengths[math.ceil(0.5 * len(lengths)) - 1]
