@@ -32,14 +32,14 @@ def time_chunks(df: DataFrame, by: Sequence[str], ts: str, out: str = "_chunk",
                 hot_rows: int = HOT_ENTITY_ROWS) -> DataFrame:
     """Add an order-compatible chunk column: the day of ``ts``, or its minute for very busy entities.
 
-    Busy entities are found with one map-side-combined count per entity; the
-    list of them is at most (rows / ``hot_rows``) long and is broadcast.
+    Busy entities are found with one map-side-combined count per entity. The
+    list is broadcast without a separate size check because its size is bounded
+    by construction: at most (rows / ``hot_rows``) keys, e.g. 10 million keys of
+    a few bytes for 10^13 rows, and in practice a handful.
     """
-    from fieldwork.operators.joins import broadcast_if_small
-
     hot = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
            .select(*by, F.lit(True).alias("_hot")))
-    marked = df.join(broadcast_if_small(hot), list(by), "left")
+    marked = df.join(F.broadcast(hot), list(by), "left")
     chunk = F.when(F.col("_hot"), F.date_trunc("minute", F.col(ts))).otherwise(F.date_trunc("day", F.col(ts)))
     return marked.withColumn(out, chunk).drop("_hot")
 

@@ -21,6 +21,7 @@ from fieldwork.functions.time import parse_wall_clock, seconds_between, trim_tra
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.sequence import time_chunks, with_global_row_number, with_neighbours
 from fieldwork.sinks.files import write_report
+from fieldwork.sources.files import read_csv_with_header
 from fieldwork.sources.jdbc import Database, read_table, read_table_ranges
 from fieldwork.tables import load_table
 
@@ -316,13 +317,18 @@ def run_attendance_job(spark: SparkSession, db: Database, swipes_table: str, dev
     """The whole job: read swipes and readers from the database, build the report, write one CSV.
 
     Swipes are read in parallel ``emp_id`` ranges; the report is written as a
-    single CSV file with a header, ordered by person and date, and returned.
+    single CSV file with a header, ordered by person and date, and returned as
+    read back from that file (the database is read once).
     """
     swipes = read_table_ranges(spark, db, swipes_table, "emp_id", num_partitions, lower_case_names=True)
     devices = read_table(spark, db, devices_table, lower_case_names=True)
     report = attendance_report_frame(swipes, devices)
     write_report(report, report_path, order_by=["emp_id", "work_date"])
-    return report
+    return read_csv_with_header(spark, report_path, schema=REPORT_SCHEMA)
+
+
+REPORT_SCHEMA = ("emp_id bigint, name string, work_date date, inside_seconds bigint, span_seconds bigint, "
+                 "outside_seconds bigint")
 
 
 # ---------------------------------------------------------------------------

@@ -164,8 +164,12 @@ def tag_points_job(spark: SparkSession, pings_folder: str, zones_path: str, out_
     from fieldwork.sinks.files import write_lines
     from fieldwork.sources.files import read_gzip_csv_folder
 
+    from fieldwork.session import checkpoint_root
+
+    checkpoint_root(spark)
     pings = read_gzip_csv_folder(spark, pings_folder, PING_SCHEMA)
-    tagged = point_status(pings, zone_index(read_zone_features(spark, zones_path)))
+    # Materialised once, so writing the lines and returning the table share one pass over the drops.
+    tagged = point_status(pings, zone_index(read_zone_features(spark, zones_path))).checkpoint(eager=True)
     write_lines(text_lines(tagged), out_path)
     return tagged
 

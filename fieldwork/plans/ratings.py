@@ -314,17 +314,20 @@ def ratings_load_job(spark: SparkSession, movies_path: str, ratings_path: str, u
                      null_value: str | None = None) -> DataFrame:
     """The whole ratings load: parse the three '::' files, enrich, write the table and the reports.
 
-    Writes ``enriched`` (Parquet) and the report tables ``top_movies``,
-    ``by_month``, ``by_year``, ``top_users_per_star`` and ``top_users``
-    under ``out_dir``; returns the enriched table as written.
+    The text files are parsed exactly once into typed Parquet tables
+    (``movies``, ``ratings``, ``users`` under ``out_dir``); the enriched table
+    (``enriched``) and the reports ``top_movies``, ``by_month``, ``by_year``,
+    ``top_users_per_star`` and ``top_users`` are then computed from those
+    columnar copies. Returns the enriched table as written.
     """
     from fieldwork.sources.files import read_delimited
 
-    movies = read_delimited(spark, movies_path, MOVIES_SCHEMA, null_value=null_value)
-    ratings = read_delimited(spark, ratings_path, RATINGS_SCHEMA, null_value=null_value)
-    users = read_delimited(spark, users_path, USERS_SCHEMA, null_value=null_value)
     out = out_dir.rstrip("/")
-    users.write.mode("overwrite").parquet(f"{out}/users")
+    for name, path, schema in (("movies", movies_path, MOVIES_SCHEMA), ("ratings", ratings_path, RATINGS_SCHEMA),
+                               ("users", users_path, USERS_SCHEMA)):
+        read_delimited(spark, path, schema, null_value=null_value).write.mode("overwrite").parquet(f"{out}/{name}")
+    movies = spark.read.parquet(f"{out}/movies")
+    ratings = spark.read.parquet(f"{out}/ratings")
     enrich(ratings, movies).write.mode("overwrite").parquet(f"{out}/enriched")
     reports = {
         "top_movies": top_movies(ratings, movies),
