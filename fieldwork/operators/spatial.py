@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geometry import has_area, inside_edges, ring_edges, usable_point
-from fieldwork.operators.joins import broadcast_if_small
+from fieldwork.operators.joins import BROADCAST_ROW_LIMIT
 from fieldwork.session import checkpoint_root
 
 # Finest grid cell, in coordinate units (degrees for WGS84 data).
@@ -61,9 +61,12 @@ def build_zone_index(rings: DataFrame, base: float = BASE_CELL) -> ZoneIndex:
     # The index is derived from the zone table alone and is reused by one join
     # per level, so it is written once to the shared checkpoint folder.
     checkpoint_root(rings.sparkSession)
-    cells = broadcast_if_small(cells.checkpoint(eager=True))
-    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
-    return ZoneIndex(cells=cells, levels=levels, base=base)
+    cells = cells.checkpoint(eager=True)
+    # One small job gives both the grid levels in use and the table size.
+    per_level = {r["level"]: r["n"] for r in cells.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if sum(per_level.values()) <= BROADCAST_ROW_LIMIT:
+        cells = F.broadcast(cells)
+    return ZoneIndex(cells=cells, levels=sorted(per_level), base=base)
 
 
 def zones_containing(points: DataFrame, index: ZoneIndex, x: Column, y: Column, out: str = "zones") -> DataFrame:
