@@ -83,7 +83,9 @@ def workbook_cells(spark: SparkSession, path: str, decode: Callable[[bytes], lis
     """(path, row_index, cells) for every row of every workbook matching ``path``, decoded in parallel."""
     files = spark.read.format("binaryFile").load(path)
     n = max(1, files.select("path").count())
-    return files.repartition(n, "path").select("path", "content").mapInPandas(_decode_batches(decode), CELLS_SCHEMA)
+    # Range partitioning on the path gives each workbook its own task.
+    spread = files.repartitionByRange(n, "path").select("path", "content")
+    return spread.mapInPandas(_decode_batches(decode), CELLS_SCHEMA)
 
 
 _CANDIDATE_TYPES = ("int", "bigint", "double")

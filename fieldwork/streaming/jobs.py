@@ -91,31 +91,44 @@ SNAPSHOT_NULL = "\\N"
 def _resolve_case_versions(columns: list[str]) -> Callable[[DataFrame], DataFrame]:
     def resolve(rows: DataFrame) -> DataFrame:
         best = F.max(F.struct(preference(columns).alias("_pref"), F.struct(*columns).alias("_row")))
-        return (rows.groupBy("case_id", BUCKET)
-                .agg(best.alias("_best"), F.array_distinct(F.flatten(F.collect_list("_versions"))).alias("_versions"))
-                .select(*[F.col("_best._row")[c].alias(c) for c in columns], "_versions", BUCKET))
+        return (rows.groupBy("case_id", BUCKET).agg(best.alias("_best"))
+                .select(*[F.col("_best._row")[c].alias(c) for c in columns], BUCKET))
     return resolve
 
 
+def _distinct_rows(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates()
+
+
 def case_latest_state_job(spark: SparkSession, input_dir: str, schema: str, target_dir: str,
                           checkpoint_dir: str, name: str = "case_latest_state", files_per_batch: int = 1,
                           null_value: str | None = None) -> DataFrame:
     """Keep one current row per case, merging each batch of exports into a keyed table.
 
-    The table holds all source columns plus the set of version fingerprints
-    seen, so the version count and the kept version are independent of
-    arrival order and of replays. Returns the table with its version counts.
+    Two keyed tables live under ``target_dir``: ``current`` (one row per case,
+    all source columns, the preferred version) and ``versions`` (one row per
+    case and version fingerprint). Both merges are decided by content, so the
+    result does not depend on arrival order and a replayed batch changes
+    nothing; no case's history is ever gathered into a single row. Returns the
+    current rows with their number of distinct versions.
     """
     stream = stream_csv(spark, input_dir, schema, files_per_batch, null_value=null_value)
     columns = stream.columns
+    current_dir, versions_dir = f"{target_dir.rstrip('/')}/current", f"{target_dir.rstrip('/')}/versions"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.withColumn("_versions", F.array(version_id(columns)))
-        merge_into(incoming, target_dir, ["case_id"], _resolve_case_versions(columns))
+        batch = batch.persist()
+        try:
+            merge_into(batch.select("case_id", version_id(columns).alias("_version")).distinct(), versions_dir,
+                       ["case_id", "_version"], _distinct_rows)
+            merge_into(batch, current_dir, ["case_id"], _resolve_case_versions(columns))
+        finally:
+            batch.unpersist()
 
     run_until_idle(stream.writeStream.foreachBatch(upsert), name, checkpoint_dir)
-    table = read_keyed_table(spark, target_dir)
-    return table.withColumn("versions", F.size("_versions").cast("bigint")).drop("_versions", BUCKET)
+    counts = (read_keyed_table(spark, versions_dir).groupBy("case_id")
+              .agg(F.count(F.lit(1)).alias("versions")))
+    return read_keyed_table(spark, current_dir).drop(BUCKET).join(counts, "case_id")
 
 
 def upserted_aggregate_job(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], monotone: str,

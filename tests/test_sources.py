@@ -73,3 +73,10 @@ def test_gzip_folder_reads_every_file(spark, tmp_path):
     out = os.path.join(tmp_path, "drops")
     spark.range(0, 100).repartition(4).write.option("compression", "gzip").csv(out)
     assert read_gzip_csv_folder(spark, out).count() == 100
+
+
+def test_files_sharing_a_delimiter_are_counted_separately(spark, tmp_path):
+    a = _write(os.path.join(tmp_path, "a.csv"), "x;y\n1;2\n3;4\n5;6\n")
+    b = _write(os.path.join(tmp_path, "b.csv"), "p;q;r\n1;2;3\n")
+    got = {r.file_name: (r.delimiter, r.columns, r.rows) for r in intake.read_csv_auto(spark, [a, b]).collect()}
+    assert got == {"a.csv": (";", 2, 3), "b.csv": (";", 3, 1)}
