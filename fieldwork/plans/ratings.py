@@ -428,6 +428,18 @@ SELECT release_year, CAST(count(*) AS BIGINT) AS movies, CAST(coalesce(sum(r.n),
 FROM m LEFT JOIN r USING (movie_id) GROUP BY release_year
 """
 
+# Below 4096 distinct users per movie the sketch is exact, so exact counts are the reference.
+DISTINCT_RATERS_SQL = f"""
+SELECT movie_id, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT user_id) AS BIGINT) AS users_approx
+FROM ({ENRICHED_RATINGS_SQL}) GROUP BY movie_id
+"""
+
+POPULAR_MOVIES_SQL = f"""
+WITH c AS (SELECT movie_id, title, count(*) AS n FROM ({ENRICHED_RATINGS_SQL}) GROUP BY movie_id, title)
+SELECT movie_id, title, CAST(n AS BIGINT) AS n_approx, n / (SELECT sum(n) FROM c) AS share
+FROM c WHERE n >= 0.005 * (SELECT sum(n) FROM c)
+"""
+
 ZIP_PARTS_SQL = """
 SELECT user_id, zip_code,
        CASE WHEN strpos(zip_code, '-') > 0 THEN substr(zip_code, 1, strpos(zip_code, '-') - 1) ELSE zip_code END AS zip5,
