@@ -15,7 +15,6 @@ where adaptive execution splits a crowded cell.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,7 +98,3 @@ def zones_containing(points: DataFrame, index: ZoneIndex, x: Column, y: Column,
     return (df.withColumn(out, F.transform(hits, lambda z: z["zone_id"]))
             .drop(*[f"_cand{level}" for level in index.levels]))
 
-
-def grid_levels_for(extent: float, base: float = BASE_CELL) -> int:
-    """The grid level a zone of the given extent is placed on (for documentation and tests)."""
-    return max(0, math.ceil(math.log2(max(extent, base) / base)))

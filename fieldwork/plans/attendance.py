@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.time import parse_wall_clock, seconds_between, trim_trailing_blanks
-from fieldwork.operators.joins import broadcast_if_small
+from fieldwork.operators.joins import broadcast_if_small, zip_by_rank
 from fieldwork.operators.sequence import time_chunks, with_global_row_number, with_neighbours
 from fieldwork.sinks.files import write_report
 from fieldwork.sources.files import read_csv_with_header
@@ -153,7 +153,7 @@ def literal_pairing(valid: DataFrame) -> DataFrame:
     order = ["ts", "emp_id", "device_id", "name"]
     entries = with_global_row_number(valid.filter(F.col("status") == ENTRY), order, "k")
     exits = with_global_row_number(valid.filter(F.col("status") == EXIT), order, "k")
-    return (entries.alias("i").join(exits.alias("o"), "k")
+    return (zip_by_rank(entries.alias("i"), exits.alias("o"), "k")
             .select("k", F.col("i.emp_id").alias("emp_id"), F.col("i.name").alias("name"),
                     F.col("i.work_date").alias("work_date"), F.col("i.ts").alias("in_ts"),
                     F.col("o.emp_id").alias("out_emp_id"), F.col("o.ts").alias("out_ts"),

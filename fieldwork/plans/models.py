@@ -6,8 +6,6 @@ the driver except metrics and a bounded list of grid values.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -114,11 +112,6 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank
             .select(F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "score"))
 
 
-def recommendation_groups(max_rated: int) -> int:
-    """How many user groups a catalogue with users rating up to ``max_rated`` movies gives."""
-    return math.ceil(math.log2(max_rated + 1)) + 1
-
-
 def passenger_survival_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
                              predictions_path: str | None = None) -> DataFrame:
     """Fit and evaluate the survival model on the passenger table; outputs go to the checkpoint area by default."""

@@ -183,14 +183,14 @@ LATENESS = "2 hours"
 
 def _as_instant(wall_clock):
     """A wall-clock ``timestamp_ntz`` as the instant it names in UTC (exact, zone-independent)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ(), wall_clock))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
 
 
 def _as_wall_clock(instant):
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
-def _EPOCH_NTZ():
+def _epoch():
     return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
