@@ -110,3 +110,34 @@ WITH t AS (
   FROM support_cases)
 SELECT case_id, opened_at, opened_ts, closed_ts, opened_ts IS NOT NULL AS ok FROM t
 """
+
+# Columns of a support-case export, in export order (the tie-break order of versions).
+CASE_COLUMNS = [
+    "case_id", "product", "case_number", "account_site", "opened_at", "closed_at", "case_owner", "service_org",
+    "owner_company", "market", "serial_number", "material", "material_number", "equipment", "equipment_no",
+    "analyzer_type", "subject", "description", "analysis_steps", "workaround", "solution_proposal", "solution",
+    "language", "issue", "issue_description", "case_class", "component", "fault_condition", "error_code",
+    "opened_date", "opened_month", "opened_year", "days_open", "category",
+]
+
+KEPT_VERSIONS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY case_id
+    ORDER BY closed_at IS NOT NULL DESC, closed_at DESC NULLS LAST,
+             {", ".join(f"{c} DESC NULLS LAST" for c in CASE_COLUMNS)}) AS rn
+  FROM support_cases),
+versions AS (SELECT case_id, CAST(count(*) AS BIGINT) AS versions FROM (SELECT DISTINCT * FROM support_cases)
+             GROUP BY case_id)
+SELECT r.*, v.versions FROM ranked r JOIN versions v USING (case_id) WHERE r.rn = 1
+"""
+
+LATEST_STATE_SQL = f"SELECT case_id, product, opened_at, closed_at, days_open, versions FROM ({KEPT_VERSIONS_SQL})"
+
+RESOLUTION_DAYS_SQL = f"""
+SELECT product, CAST(count(DISTINCT case_id) AS BIGINT) AS cases,
+       CAST(count(*) FILTER (WHERE regexp_full_match(days_open, '[0-9]+')) AS BIGINT) AS closed,
+       avg(TRY_CAST(days_open AS BIGINT)) FILTER (WHERE regexp_full_match(days_open, '[0-9]+')) AS avg_days,
+       max(TRY_CAST(days_open AS BIGINT)) FILTER (WHERE regexp_full_match(days_open, '[0-9]+')) AS max_days
+FROM ({KEPT_VERSIONS_SQL}) GROUP BY product
+"""

@@ -253,3 +253,89 @@ GROUP BY device_id, event_time, received_at, device_location_lat, device_locatio
 """
 
 PING_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM location_pings"
+
+ZONE_RINGS_SQL = """
+WITH parsed AS (
+  SELECT zone_id, json_extract_string(geometry, '$.type') AS kind, json_extract(geometry, '$.coordinates') AS coords
+  FROM geofences WHERE geometry IS NOT NULL AND json_valid(geometry)),
+polygons AS (
+  SELECT zone_id, CASE WHEN kind = 'Polygon' THEN [CAST(coords AS DOUBLE[][][])]
+                       ELSE CAST(coords AS DOUBLE[][][][]) END AS polys
+  FROM parsed WHERE kind IN ('Polygon', 'MultiPolygon')),
+parts AS (
+  SELECT zone_id, CAST(generate_subscripts(polys, 1) - 1 AS INTEGER) AS part, unnest(polys) AS poly FROM polygons)
+SELECT zone_id, part, poly[1] AS ring,
+       list_min(list_transform(poly[1], lambda p: p[1])) AS min_lng,
+       list_min(list_transform(poly[1], lambda p: p[2])) AS min_lat,
+       list_max(list_transform(poly[1], lambda p: p[1])) AS max_lng,
+       list_max(list_transform(poly[1], lambda p: p[2])) AS max_lat
+FROM parts WHERE len(poly) > 0 AND poly[1] IS NOT NULL AND len(poly[1]) > 0
+"""
+
+
+def _containment_sql(ring_filter: str = "TRUE") -> str:
+    """Pings (numbered, copies kept) and the (ping, zone) pairs whose ring strictly contains the ping.
+
+    Written as a bounding-box join followed by per-edge crossing counts, an
+    independent formulation of the same even-odd rule.
+    """
+    return f"""
+WITH pts AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, device_id, event_time, device_location_lng AS x, device_location_lat AS y
+  FROM location_pings),
+rings AS MATERIALIZED (
+  SELECT row_number() OVER () AS ring_id, * FROM ({ZONE_RINGS_SQL})
+  WHERE len(list_distinct(ring)) >= 3 AND {ring_filter}),
+edges AS (
+  SELECT ring_id, ring[CASE WHEN i = 1 THEN len(ring) ELSE i - 1 END] AS a, ring[i] AS b
+  FROM (SELECT ring_id, ring, unnest(range(1, len(ring) + 1)) AS i FROM rings)),
+cand AS (
+  SELECT p.rid, p.x, p.y, r.zone_id, r.ring_id FROM pts p JOIN rings r
+    ON p.x > r.min_lng AND p.x < r.max_lng AND p.y > r.min_lat AND p.y < r.max_lat
+  WHERE NOT isnan(p.x) AND NOT isnan(p.y)),
+tested AS (
+  SELECT c.rid, c.zone_id,
+    sum(CASE WHEN least(e.a[2], e.b[2]) <= c.y AND c.y < greatest(e.a[2], e.b[2])
+              AND CASE WHEN e.b[2] - e.a[2] > 0
+                       THEN (c.x - e.a[1]) * (e.b[2] - e.a[2]) < (e.b[1] - e.a[1]) * (c.y - e.a[2])
+                       ELSE (c.x - e.a[1]) * (e.b[2] - e.a[2]) > (e.b[1] - e.a[1]) * (c.y - e.a[2]) END
+             THEN 1 ELSE 0 END) AS crossings,
+    bool_or(c.x BETWEEN least(e.a[1], e.b[1]) AND greatest(e.a[1], e.b[1])
+            AND c.y BETWEEN least(e.a[2], e.b[2]) AND greatest(e.a[2], e.b[2])
+            AND (e.b[1] - e.a[1]) * (c.y - e.a[2]) = (e.b[2] - e.a[2]) * (c.x - e.a[1])) AS boundary
+  FROM cand c JOIN edges e USING (ring_id) GROUP BY c.rid, c.zone_id, c.ring_id),
+hits AS (SELECT DISTINCT rid, zone_id FROM tested WHERE crossings % 2 = 1 AND NOT boundary)
+"""
+
+
+POINT_ZONE_MATCHES_SQL = _containment_sql() + """
+SELECT p.device_id, p.event_time, p.x AS device_location_lng, p.y AS device_location_lat, h.zone_id
+FROM hits h JOIN pts p USING (rid)
+"""
+
+POINT_STATUS_SQL = _containment_sql() + """
+SELECT device_id, event_time, y AS device_location_lat, x AS device_location_lng,
+       rid IN (SELECT rid FROM hits) AS status
+FROM pts
+"""
+
+SQUARE_ZONE_SQL = _containment_sql("zone_id = 1 AND part = 0") + """
+SELECT device_id, event_time, x AS device_location_lng, y AS device_location_lat,
+       rid IN (SELECT rid FROM hits) AS inside
+FROM pts
+"""
+
+ZONE_PING_COUNTS_SQL = f"""
+WITH m AS ({POINT_ZONE_MATCHES_SQL})
+SELECT g.zone_id, g.zone_name, CAST(count(m.zone_id) AS BIGINT) AS pings,
+       CAST(count(DISTINCT m.device_id) AS BIGINT) AS devices, min(m.event_time) AS first_seen,
+       max(m.event_time) AS last_seen
+FROM geofences g LEFT JOIN m ON g.zone_id = m.zone_id GROUP BY g.zone_id, g.zone_name
+"""
+
+# Below 4096 distinct devices per zone and day the sketch is exact, so exact counts are the reference.
+ZONE_DAILY_DEVICES_SQL = f"""
+SELECT zone_id, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS pings,
+       CAST(count(DISTINCT device_id) AS BIGINT) AS devices_approx
+FROM ({POINT_ZONE_MATCHES_SQL}) GROUP BY zone_id, CAST(event_time AS DATE)
+"""

@@ -163,3 +163,18 @@ def test_dwell_quantiles_follow_the_visits(spark, tiny):
         r = got[zid]
         assert r.visits == len(lengths) and r.p50_seconds <= r.p90_seconds
         assert r.p50_seconds == lengths[math.ceil(0.5 * len(lengths)) - 1]
+
+
+GEO_SQL = [
+    ("geojson_zone_rings", geofence.ZONE_RINGS_SQL),
+    ("point_zone_matches", geofence.POINT_ZONE_MATCHES_SQL),
+    ("geofence_point_status_from_tables", geofence.POINT_STATUS_SQL),
+    ("point_in_square_zone", geofence.SQUARE_ZONE_SQL),
+    ("zone_ping_counts", geofence.ZONE_PING_COUNTS_SQL),
+    ("zone_distinct_devices_approx", geofence.ZONE_DAILY_DEVICES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", GEO_SQL, ids=[c[0] for c in GEO_SQL])
+def test_matches_reference_sql(spark, odd, name, sql):
+    assert_same_rows(getattr(geofence, name)(spark, odd), sql, odd)

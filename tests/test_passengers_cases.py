@@ -19,6 +19,8 @@ CASES = [
     (passengers, "passenger_dedup", passengers.DEDUP_SQL),
     (cases, "case_counts_by_product", cases.PRODUCT_COUNTS_SQL),
     (cases, "case_opened_time_parse", cases.OPENED_TIME_PARSE_SQL),
+    (cases, "case_resolution_days", cases.RESOLUTION_DAYS_SQL),
+    (cases, "case_latest_state_from_tables", cases.LATEST_STATE_SQL),
 ]
 
 
