@@ -273,7 +273,7 @@ FROM parts WHERE len(poly) > 0 AND poly[1] IS NOT NULL AND len(poly[1]) > 0
 """
 
 
-def _containment_sql(ring_filter: str = "TRUE") -> str:
+def _containment_sql(ring_filter: str = "TRUE", pings: str = "location_pings") -> str:
     """Pings (numbered, copies kept) and the (ping, zone) pairs whose ring strictly contains the ping.
 
     Written as a bounding-box join followed by per-edge crossing counts, an
@@ -281,8 +281,9 @@ def _containment_sql(ring_filter: str = "TRUE") -> str:
     """
     return f"""
 WITH pts AS MATERIALIZED (
-  SELECT row_number() OVER () AS rid, device_id, event_time, device_location_lng AS x, device_location_lat AS y
-  FROM location_pings),
+  SELECT row_number() OVER () AS rid, device_id, event_time, received_at, device_location_lng AS x,
+         device_location_lat AS y, accuracy_m, provider
+  FROM {pings}),
 rings AS MATERIALIZED (
   SELECT row_number() OVER () AS ring_id, * FROM ({ZONE_RINGS_SQL})
   WHERE len(list_distinct(ring)) >= 3 AND {ring_filter}),
@@ -339,3 +340,27 @@ SELECT zone_id, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS pin
        CAST(count(DISTINCT device_id) AS BIGINT) AS devices_approx
 FROM ({POINT_ZONE_MATCHES_SQL}) GROUP BY zone_id, CAST(event_time AS DATE)
 """
+
+ZONE_VISITS_SQL = _containment_sql(pings="""(
+  SELECT DISTINCT * FROM location_pings
+  WHERE device_location_lat IS NOT NULL AND device_location_lng IS NOT NULL
+    AND NOT isnan(device_location_lat) AND NOT isnan(device_location_lng))""") + """,
+seq AS (
+  SELECT *, lag(rid) OVER w AS prev_rid, lag(event_time) OVER w AS prev_time FROM pts
+  WINDOW w AS (PARTITION BY device_id ORDER BY event_time, y, x, received_at NULLS FIRST,
+                                             accuracy_m NULLS FIRST, provider NULLS FIRST)),
+marked AS (
+  SELECT s.*, h.zone_id,
+         CASE WHEN s.prev_rid IS NULL OR s.event_time - s.prev_time > INTERVAL 30 MINUTE OR p.rid IS NULL
+              THEN 1 ELSE 0 END AS start
+  FROM hits h JOIN seq s USING (rid) LEFT JOIN hits p ON p.rid = s.prev_rid AND p.zone_id = h.zone_id),
+runs AS (
+  SELECT *, sum(start) OVER (PARTITION BY device_id, zone_id
+                             ORDER BY event_time, y, x, received_at NULLS FIRST, accuracy_m NULLS FIRST,
+                                      provider NULLS FIRST ROWS UNBOUNDED PRECEDING) AS run
+  FROM marked)
+SELECT device_id, zone_id, min(event_time) AS start_time, max(event_time) AS end_time,
+       CAST(count(*) AS BIGINT) AS pings,
+       CAST((epoch_us(max(event_time)) - epoch_us(min(event_time))) // 1000000 AS BIGINT) AS seconds
+FROM runs GROUP BY device_id, zone_id, run
+"""

@@ -172,6 +172,7 @@ GEO_SQL = [
     ("point_in_square_zone", geofence.SQUARE_ZONE_SQL),
     ("zone_ping_counts", geofence.ZONE_PING_COUNTS_SQL),
     ("zone_distinct_devices_approx", geofence.ZONE_DAILY_DEVICES_SQL),
+    ("zone_visits", geofence.ZONE_VISITS_SQL),
 ]
 
 
