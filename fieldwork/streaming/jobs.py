@@ -28,15 +28,19 @@ from fieldwork.streaming.tables import BUCKET, keep_greatest, latest_snapshot, m
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1,
-               header: bool = True, multiline: bool = True, null_value: str | None = None) -> DataFrame:
+               header: bool = True, multiline: bool = True, null_value: str | None = None,
+               line_sep: str = "\n") -> DataFrame:
     """CSV files arriving in ``folder``, parsed with a declared schema, ``files_per_batch`` per batch.
 
     Quoted fields may span lines (free text with line breaks), so files are
-    parsed whole; quotes inside quoted fields are doubled. With ``null_value``
-    only that marker reads as null and a quoted empty field stays empty text.
+    parsed whole; quotes inside quoted fields are doubled. The line separator
+    is stated (``"\\r\\n"`` for such exports) rather than guessed, so a carriage
+    return inside a quoted value is kept. With ``null_value`` only that marker
+    reads as null and a quoted empty field stays empty text.
     """
     reader = (spark.readStream.schema(schema).option("header", header).option("multiLine", multiline)
-              .option("quote", '"').option("escape", '"').option("maxFilesPerTrigger", files_per_batch))
+              .option("quote", '"').option("escape", '"').option("maxFilesPerTrigger", files_per_batch)
+              .option("lineSep", line_sep))
     if null_value is not None:
         reader = reader.option("nullValue", null_value).option("emptyValue", "")
     return reader.csv(folder)
