@@ -87,8 +87,14 @@ def visits(pings: DataFrame, index: ZoneIndex, gap_seconds: int = VISIT_GAP_SECO
     stitching between days (per minute for very busy devices), so a device
     that pings all the time stays parallel.
     """
+    from fieldwork.session import checkpoint_root
+
+    checkpoint_root(pings.sparkSession)
     distinct = pings.filter(usable_point(F.col(LNG), F.col(LAT))).dropDuplicates(PING_COLUMNS)
-    located = time_chunks(locate(distinct, index), ["device_id"], "event_time")
+    # The located pings feed several branches (busy-device counts, the window,
+    # the chunk stitching); writing them once keeps the grid join to one pass.
+    located = locate(distinct, index).checkpoint(eager=True)
+    located = time_chunks(located, ["device_id"], "event_time")
     seq = with_neighbours(located, by=["device_id"], chunk="_chunk", order=_VISIT_ORDER, carry=["zones"],
                           prev="_prev", next=None)
     inside = seq.select(*_VISIT_ORDER, "device_id", "_chunk", "_prev", F.explode("zones").alias("zone_id"))
