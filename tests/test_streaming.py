@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fieldwork.streaming import jobs
 from fieldwork.streaming.tables import keep_greatest, merge_into, read_keyed_table
@@ -80,3 +82,32 @@ def test_windowed_counts_use_event_time(spark, tmp_path):
     counts = jobs.zone_hourly_counts_job(spark, folder, zone_index(zones), target, cp)
     got = [(r.zone_id, str(r.window_start), r.n) for r in counts.collect()]
     assert got == [(1, "2025-03-01 10:00:00", 2)]
+
+
+products = st.lists(st.sampled_from(["ABC-1", "abc-1 ", "", None, "Ω-9"]), min_size=1, max_size=12)
+
+
+@settings(max_examples=3, deadline=None)
+@given(products, st.integers(1, 4), st.integers(0, 4))
+def test_stream_equals_batch_for_any_split(spark, tmp_path_factory, values, files, restart_after):
+    root = tmp_path_factory.mktemp("split")
+    folder, out, cp = (os.path.join(root, p) for p in ("in", "out", "cp"))
+    os.makedirs(folder)
+    rows = [(str(i), v) for i, v in enumerate(values)]
+    chunks = [rows[i::files] for i in range(files)]
+
+    def run():
+        return jobs.count_snapshots_job(spark, folder, SCHEMA, ["product"], out, cp, "split_test", null_value="\\N")
+
+    result = None
+    for i, chunk in enumerate(chunks):
+        if chunk:
+            (spark.createDataFrame(chunk, SCHEMA).coalesce(1).write.mode("append").option("header", True)
+             .option("nullValue", "\\N").option("emptyValue", '""').option("ignoreTrailingWhiteSpace", False)
+             .option("ignoreLeadingWhiteSpace", False).csv(folder))
+        if i == restart_after or i == len(chunks) - 1:
+            result = run()
+    expected = {}
+    for v in values:
+        expected[v] = expected.get(v, 0) + 1
+    assert {r.product: r.n for r in result.collect()} == expected
