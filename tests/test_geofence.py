@@ -7,6 +7,8 @@ import os
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from brute import exterior_rings, inside, zones_of
 from fieldwork.functions.geometry import inside_ring
@@ -179,3 +181,24 @@ GEO_SQL = [
 @pytest.mark.parametrize("name,sql", GEO_SQL, ids=[c[0] for c in GEO_SQL])
 def test_matches_reference_sql(spark, odd, name, sql):
     assert_same_rows(getattr(geofence, name)(spark, odd), sql, odd)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.sampled_from([0.0007, 0.003, 0.02, 0.4]))
+def test_grid_join_is_independent_of_cell_size(spark, tiny, cell):
+    from fieldwork.operators.spatial import build_zone_index
+    from fieldwork.tables import load_table
+
+    index = build_zone_index(geofence.zone_rings(load_table(spark, tiny, "geofences")), base=cell)
+    got = sorted(((r.device_id, r.event_time, r.zone_id) for r in
+                  geofence.point_matches(load_table(spark, tiny, "location_pings"), index).collect()), key=repr)
+    assert got == _expected_matches(tiny)
+
+
+def test_plans_have_no_python_evaluation(spark, tiny):
+    from fieldwork.plans import ratings
+
+    for df in (geofence.point_zone_matches(spark, tiny), geofence.zone_visits(spark, tiny),
+               ratings.ratings_top_users_per_star(spark, tiny), ratings.ratings_enriched_from_tables(spark, tiny)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
