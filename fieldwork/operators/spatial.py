@@ -98,3 +98,28 @@ def zones_containing(points: DataFrame, index: ZoneIndex, x: Column, y: Column,
     return (df.withColumn(out, F.transform(hits, lambda z: z["zone_id"]))
             .drop(*[f"_cand{level}" for level in index.levels]))
 
+
+
+def zone_matches(points: DataFrame, index: ZoneIndex, x: Column, y: Column, out: str = "zone_id") -> DataFrame:
+    """One row per (point, zone strictly containing it); points inside no zone give no row.
+
+    Each point is expanded to one cell key per grid level and meets the cell
+    table in a single equi-join, so no per-point candidate lists are built.
+    A zone lives on one level and appears once per cell, so no pair repeats.
+    """
+    if not index.levels:
+        return points.withColumn(out, F.lit(None).cast("bigint")).filter(F.lit(False))
+    finite = usable_point(x, y) & (F.abs(x) <= COORDINATE_LIMIT) & (F.abs(y) <= COORDINATE_LIMIT)
+    keys = F.array(*[F.struct(F.lit(level).alias("level"),
+                              F.floor(x / F.lit(index.cell_size(level))).alias("cx"),
+                              F.floor(y / F.lit(index.cell_size(level))).alias("cy"))
+                     for level in index.levels])
+    probes = points.filter(finite).withColumn("_key", F.explode(keys))
+    probes = (probes.withColumn("_level", F.col("_key.level")).withColumn("_cx", F.col("_key.cx"))
+              .withColumn("_cy", F.col("_key.cy")).drop("_key"))
+    cells = index.cells.select(F.col("level").alias("_level"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"),
+                               F.explode("candidates").alias("_zone"))
+    pairs = probes.join(cells, ["_level", "_cx", "_cy"]).drop("_level", "_cx", "_cy")
+    inside = F.exists(F.col("_zone.parts"), lambda p: (x > p["xlo"]) & (x < p["xhi"]) & (y > p["ylo"])
+                      & (y < p["yhi"]) & inside_edges(p["edges"], x, y))
+    return pairs.filter(inside).withColumn(out, F.col("_zone.zone_id")).drop("_zone")

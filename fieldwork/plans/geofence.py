@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.geometry import geojson_polygons, ring_bounds, usable_point
 from fieldwork.functions.time import seconds_between
 from fieldwork.operators.sequence import fill_forward, time_chunks, with_neighbours
-from fieldwork.operators.spatial import ZoneIndex, build_zone_index, zones_containing
+from fieldwork.operators.spatial import ZoneIndex, build_zone_index, zone_matches, zones_containing
 from fieldwork.plans.ratings import THETA_LG_NOMINAL_ENTRIES
 from fieldwork.tables import load_table
 
@@ -52,8 +52,8 @@ def point_status(pings: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def point_matches(pings: DataFrame, index: ZoneIndex) -> DataFrame:
     """One row per (ping, zone containing it); copies of a ping give a row each."""
-    return (locate(pings, index)
-            .select("device_id", "event_time", LNG, LAT, F.explode("zones").alias("zone_id")))
+    return (zone_matches(pings.select("device_id", "event_time", LNG, LAT), index, F.col(LNG), F.col(LAT))
+            .select("device_id", "event_time", LNG, LAT, "zone_id"))
 
 
 def ping_counts(matches: DataFrame, geofences: DataFrame) -> DataFrame:
