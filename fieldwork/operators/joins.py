@@ -8,14 +8,31 @@ from pyspark.sql import functions as F
 # Largest dimension table, in rows, that is copied to every task. Beyond it the
 # join shuffles on its keys and adaptive execution splits skewed partitions.
 BROADCAST_ROW_LIMIT = 2_000_000
+# A side whose planned size (Spark's own estimate from file sizes, the same one
+# its automatic broadcast uses) is below this is broadcast without counting.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def planned_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate for a DataFrame's optimized plan, if it is available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; large tables are returned unmarked.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be small.
+
+    First the planned size is checked (no job runs); when that estimate is
+    missing or large, at most ``max_rows + 1`` rows are counted, so the check
+    stays cheap even when the table turns out to be large. Large tables are
+    returned unmarked and joined by shuffling.
     """
+    estimate = planned_bytes(df)
+    if estimate is not None and estimate <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -52,10 +52,16 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert keys == sorted(keys)
 
 
+def _marked(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
 def test_broadcast_only_below_the_limit(spark):
     small = spark.range(10)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(small, 5)._jdf.queryExecution().logical().toString().lower()
+    assert _marked(broadcast_if_small(small))
+    # With the size estimate ruled out, the bounded row count decides.
+    assert _marked(broadcast_if_small(small, max_rows=100, max_bytes=0))
+    assert not _marked(broadcast_if_small(small, max_rows=5, max_bytes=0))
 
 
 def test_busy_entities_get_minute_chunks_with_the_same_answer(spark):
