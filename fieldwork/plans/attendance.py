@@ -303,6 +303,29 @@ def attendance_overtime_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return overtime_days(attendance_report_frame(*_inputs(spark, data_dir)))
 
 
+# A reader-day below this share of the reader's median day is flagged.
+FAULT_SHARE = 0.2
+
+
+def reader_fault_days(valid: DataFrame, share: float = FAULT_SHARE) -> DataFrame:
+    """Per reader and day: swipes, the reader's median day, their ratio, and whether the day looks faulty.
+
+    The median is a mergeable sketch per reader; the per-reader table (one row
+    per reader) is joined back to the reader-days.
+    """
+    daily = valid.groupBy("device_id", "work_date").agg(F.count(F.lit(1)).alias("n"))
+    usual = (daily.groupBy("device_id")
+             .agg(F.percentile_approx("n", 0.5, 10000).cast("bigint").alias("usual_n")))
+    return (daily.join(usual, "device_id")
+            .select("device_id", "work_date", "n", "usual_n", (F.col("n") / F.col("usual_n")).alias("ratio"),
+                    (F.col("n") < F.lit(share) * F.col("usual_n")).alias("suspect")))
+
+
+def attendance_reader_fault_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a reader took far fewer swipes than on its usual day: doors to check."""
+    return reader_fault_days(_valid(spark, data_dir))
+
+
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile session length per person (mergeable sketch)."""
     q = F.percentile_approx("seconds", [0.5, 0.9], 10000)
@@ -439,6 +462,14 @@ SELECT emp_id, name, work_date, inside_seconds, inside_seconds - 28800 AS overti
 FROM ({ATTENDANCE_REPORT_SQL}) WHERE inside_seconds > 28800
 """
 
+READER_FAULT_DAYS_SQL = f"""
+WITH daily AS (SELECT device_id, work_date, count(*) AS n FROM ({VALID_SWIPES_SQL}) GROUP BY device_id, work_date),
+usual AS (SELECT device_id, quantile_disc(n, 0.5) AS usual_n FROM daily GROUP BY device_id)
+SELECT d.device_id, d.work_date, CAST(d.n AS BIGINT) AS n, CAST(u.usual_n AS BIGINT) AS usual_n,
+       d.n / u.usual_n AS ratio, d.n < 0.2 * u.usual_n AS suspect
+FROM daily d JOIN usual u USING (device_id)
+"""
+
 HOURLY_TRAFFIC_SQL = f"""
 SELECT device_id, status, CAST(hour(ts) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n,
        CAST(count(DISTINCT emp_id) AS BIGINT) AS people

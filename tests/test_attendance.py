@@ -132,3 +132,10 @@ def test_session_quantiles_are_session_values_near_the_exact_rank(spark, small):
 def test_overtime_days(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(attendance.attendance_overtime_days(spark, data_dir), attendance.OVERTIME_DAYS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_reader_fault_days(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(attendance.attendance_reader_fault_days(spark, data_dir), attendance.READER_FAULT_DAYS_SQL,
+                     data_dir)
