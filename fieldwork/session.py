@@ -43,19 +43,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for ``DataFrame.checkpoint``.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise makes a
-    private folder, which is only suitable for single-machine runs.
+    private folder, which is only suitable for single-machine runs. Sessions
+    without a local SparkContext (Spark Connect) rely on the setting alone.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         root = configured or current
     elif configured:
-        sc.setCheckpointDir(configured)
+        if sc is not None:
+            sc.setCheckpointDir(configured)
         root = configured
     else:
         root = tempfile.mkdtemp(prefix="fieldwork-checkpoints-")
-        sc.setCheckpointDir(root)
+        if sc is not None:
+            sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
