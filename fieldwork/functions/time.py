@@ -43,9 +43,11 @@ def epoch_seconds(wall_clock: Column) -> Column:
     return F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), wall_clock)
 
 
-def format_epoch(seconds: Column, fmt: str = SWIPE_TIME_FORMAT) -> Column:
-    """Epoch seconds as UTC wall-clock text (``HH`` hours, ``mm`` minutes, ``ss`` seconds)."""
-    return F.date_format(epoch_to_wall_clock(seconds), fmt)
+def format_epoch(seconds: Column) -> Column:
+    """Epoch seconds as UTC wall-clock text ``yyyy-MM-dd HH:mm:ss`` (minutes, not months)."""
+    ts = epoch_to_wall_clock(seconds)
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(ts), F.month(ts), F.dayofmonth(ts),
+                           F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def epoch_to_date(seconds: Column) -> Column:
@@ -59,8 +61,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def time_of_day(ts: Column) -> Column:
-    """``HH:mm:ss`` of a timestamp (24-hour clock, minutes not months)."""
-    return F.date_format(ts, "HH:mm:ss")
+    """``HH:mm:ss`` of a wall-clock timestamp (24-hour clock, minutes not months).
+
+    Built from the fields rather than ``date_format``, which would pass through
+    the session time zone and move times inside a daylight-saving gap.
+    """
+    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def month_name(month: Column) -> Column:

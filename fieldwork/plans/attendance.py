@@ -248,7 +248,8 @@ def attendance_unpaired_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with sessions and time inside/outside per person per calendar month."""
     report = attendance_report_frame(*_inputs(spark, data_dir))
-    return (report.groupBy("emp_id", F.date_format("work_date", "yyyy-MM").alias("month"))
+    month = F.format_string("%04d-%02d", F.year("work_date"), F.month("work_date"))
+    return (report.groupBy("emp_id", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("days"),
                  F.sum("inside_seconds").alias("inside_seconds"),
                  F.sum("outside_seconds").alias("outside_seconds"))

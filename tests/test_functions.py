@@ -46,3 +46,19 @@ def test_python_hooks_run_per_batch(spark):
     assert [r.id for r in kept.collect()] == [2]
     words = flat_map_rows(df, lambda row: [{"id": row.id, "w": w} for w in row.words.split()], "id long, w string")
     assert sorted((r.id, r.w) for r in words.collect()) == [(1, "a"), (1, "b"), (2, "c")]
+
+
+def test_wall_clock_results_ignore_the_session_time_zone(spark):
+    from fieldwork.functions.time import time_of_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York (clocks jump to 03:00).
+        df = spark.createDataFrame([("2024-03-10 02:30:15",)], "t string")
+        ts = parse_wall_clock(df.t)
+        row = df.select(time_of_day(ts).alias("tod"), epoch_seconds(ts).alias("e")).first()
+        assert row.tod == "02:30:15"
+        assert df.select(format_epoch(epoch_seconds(ts))).first()[0] == "2024-03-10 02:30:15"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
