@@ -40,7 +40,7 @@ def epoch_to_wall_clock(seconds: Column) -> Column:
 
 def epoch_seconds(wall_clock: Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` (read as UTC)."""
-    return F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), wall_clock)
+    return seconds_between(F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), wall_clock)
 
 
 def format_epoch(seconds: Column) -> Column:
@@ -55,9 +55,30 @@ def epoch_to_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _micros_of_day(ts: Column) -> Column:
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return (seconds.cast("long") * 1_000_000
+            + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` for wall-clock timestamps.
+
+    Computed from calendar days and time-of-day fields, so no session time
+    zone (and no daylight-saving gap) can shift the result.
+    """
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * MICROS_PER_DAY + _micros_of_day(end) - _micros_of_day(start)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end``, truncated toward zero (negative when end is earlier)."""
+    micros = micros_between(start, end)
+    whole = F.floor(F.abs(micros) / F.lit(1_000_000)).cast("long")
+    return F.when(micros >= 0, whole).otherwise(-whole)
 
 
 def time_of_day(ts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geometry import geojson_polygons, ring_bounds, usable_point
-from fieldwork.functions.time import seconds_between
+from fieldwork.functions.time import micros_between, seconds_between
 from fieldwork.operators.sequence import fill_forward, time_chunks, with_neighbours
 from fieldwork.operators.spatial import ZoneIndex, build_zone_index, zone_matches, zones_containing
 from fieldwork.plans.ratings import THETA_LG_NOMINAL_ENTRIES
@@ -99,7 +99,7 @@ def visits(pings: DataFrame, index: ZoneIndex, gap_seconds: int = VISIT_GAP_SECO
                           prev="_prev", next=None)
     inside = seq.select(*_VISIT_ORDER, "device_id", "_chunk", "_prev", F.explode("zones").alias("zone_id"))
     prev = F.col("_prev")
-    gap_us = F.timestamp_diff("MICROSECOND", prev["event_time"], F.col("event_time"))
+    gap_us = micros_between(prev["event_time"], F.col("event_time"))
     starts = (prev.isNull() | (gap_us > F.lit(gap_seconds * 1_000_000))
               | ~F.array_contains(prev["zones"], F.col("zone_id")))
     marked = inside.withColumn("_start", F.when(starts, F.struct(*_VISIT_ORDER)))

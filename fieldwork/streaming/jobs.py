@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fieldwork.functions.time import micros_between
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.spatial import ZoneIndex, zones_containing
 from fieldwork.plans.cases import preference, version_id
@@ -187,7 +188,7 @@ LATENESS = "2 hours"
 
 def _as_instant(wall_clock):
     """A wall-clock ``timestamp_ntz`` as the instant it names in UTC (exact, zone-independent)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
+    return F.timestamp_micros(micros_between(_epoch(), wall_clock))
 
 
 def _as_wall_clock(instant):
