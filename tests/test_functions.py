@@ -62,3 +62,20 @@ def test_wall_clock_results_ignore_the_session_time_zone(spark):
         assert df.select(format_epoch(epoch_seconds(ts))).first()[0] == "2024-03-10 02:30:15"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_elapsed_time_truncates_toward_zero(spark):
+    import datetime as dt
+
+    from fieldwork.functions.time import micros_between, seconds_between
+
+    a = dt.datetime(2024, 3, 15, 23, 59, 59, 900000)
+    b = dt.datetime(2024, 3, 16, 0, 0, 1, 100000)
+    df = spark.createDataFrame([(a, b)], "a timestamp_ntz, b timestamp_ntz")
+    row = df.select(micros_between(df.a, df.b).alias("m"), seconds_between(df.a, df.b).alias("s"),
+                    seconds_between(df.b, df.a).alias("r")).first()
+    assert (row.m, row.s, row.r) == (1_200_000, 1, -1)
+    far = spark.createDataFrame([(dt.datetime(2000, 1, 1), dt.datetime(2025, 6, 30, 12))],
+                                "a timestamp_ntz, b timestamp_ntz")
+    expected = int((dt.datetime(2025, 6, 30, 12) - dt.datetime(2000, 1, 1)).total_seconds())
+    assert far.select(seconds_between(far.a, far.b)).first()[0] == expected
