@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 FILE_SCHEMA = "part int, number int, temporary string, name string, records long, items long, bytes long"
 
@@ -94,4 +93,5 @@ def read_files(manifest: DataFrame, folder: str, schema: str,
                 with store.open_input_stream(f"{path}/{row['name']}", compression=None) as stream:
                     yield from decode(stream, row)
 
-    return manifest.repartition(F.col("part"), F.col("number")).mapInArrow(read, schema)
+    files = max(1, manifest.count())
+    return manifest.repartition(files, "part", "number").mapInArrow(read, schema)

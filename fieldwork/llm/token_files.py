@@ -41,8 +41,8 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 class WordIds(dict):
     """Token ids of each piece of text between spaces, as little-endian 32-bit integers.
 
-    Valid for tokenizers that drop white space, since no id then spans two words;
-    ``WordIds.fits`` tells. Each distinct word is encoded once, until the cache is
+    Valid for tokenizers that drop white space and set punctuation apart, since no
+    id then spans two words or a word and its full stop; ``WordIds.fits`` tells. Each distinct word is encoded once, until the cache is
     full and starts anew.
     """
 
@@ -50,24 +50,28 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = tokenizer
         self.lower = self._ids("Ab É") == self._ids("ab é")
+        self.marks = {mark: self._ids(mark) for mark in ".,;:!?"}
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     @staticmethod
     def fits(tokenizer: Tokenizer) -> bool:
-        one, other, both, spaced = (tokenizer.encode(x, add_special_tokens=False).ids
-                                    for x in ("over", "the.", "over the.", " over \n the. "))
-        return one + other == both == spaced
+        one, other, mark, together, spaced = (tokenizer.encode(x, add_special_tokens=False).ids
+                                              for x in ("over", "the", ".", "over the.", " over \n the. "))
+        return one + other + mark == together == spaced
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
         if self.lower:  # a sigma's lower case depends on its place in Python, not in the tokenizer
             texts = [text if "Σ" in text else text.lower() for text in texts]
-        split = [text.split(" ") for text in texts]
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = {word for words in split for word in words if word not in self}
+        new = {word for word in set().union(*split) if word not in self}
+        ended = [word for word in new if word[-1:] in self.marks and word[:-1].isalpha()]
+        new.difference_update(ended)
+        new.update(word for word in (word[:-1] for word in ended) if word not in self)
         plain = [word for word in new if word.isalpha()]
         found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False) if plain else None
         if found:  # letters alone make one word each, so the words' numbers tell their ids apart
@@ -81,6 +85,7 @@ class WordIds(dict):
         new = list(new)
         for word, one in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self[word] = np.array(one.ids, "<u4").tobytes()
+        self.update((word, self[word[:-1]] + self.marks[word[-1]]) for word in ended)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
@@ -105,11 +110,11 @@ def encoder_of(definition: str) -> WordIds | WholeTexts:
 def pack_block(documents: list[int | None], ids: list[bytes]) -> bytes:
     """One block with the ids of whole documents."""
     tokens = np.frombuffer(b"".join(ids), "<u4")
-    names, ranks, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(order), dtype="<u4")
-    place[order] = np.arange(len(order))
-    ranks = place[ranks]
+    counts = np.bincount(tokens)
+    names = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    place = np.zeros(len(counts), dtype="<u4")
+    place[names] = np.arange(len(names))
+    ranks = place[tokens]
     extra = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     quads = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
     quads[:len(ranks)] = extra
@@ -118,7 +123,7 @@ def pack_block(documents: list[int | None], ids: list[bytes]) -> bytes:
     numbers = np.array([NO_ID if x is None else x for x in documents], "<i8")
     sizes = np.array([len(x) // 4 for x in ids], "<i8")
     header = BLOCK_HEADER.pack(MARK, len(documents), len(tokens), len(names), len(data))
-    return b"".join([header, numbers.tobytes(), sizes.tobytes(), names[order].astype("<u4").tobytes(),
+    return b"".join([header, numbers.tobytes(), sizes.tobytes(), names.astype("<u4").tobytes(),
                      control.tobytes(), data.tobytes()])
 
 
