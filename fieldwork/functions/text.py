@@ -42,7 +42,7 @@ def row_to_text(columns: list[str], separator: str = ",") -> Column:
 def is_ascii_digits(text: Column, length: int | None = None) -> Column:
     """True when the text is made only of ASCII digits (exactly ``length`` of them if given)."""
     count = "+" if length is None else "{%d}" % length
-    return F.coalesce(text.rlike(f"^[0-9]{count}$"), F.lit(False))
+    return F.coalesce(text.rlike(rf"^[0-9]{count}\z"), F.lit(False))
 
 
 def explode_tokens(df: DataFrame, column: str, separator: str, out: str = "token") -> DataFrame:
@@ -60,7 +60,7 @@ def nested_path(column: Column, path: list[str | int]) -> Column:
 
 def array_range(df: DataFrame, column: str, start: int, stop: int | None = None, out: str = "item") -> DataFrame:
     """One row per array element with index in ``[start, stop)`` (to the end when ``stop`` is None)."""
-    length = F.size(column) - F.lit(start) if stop is None else F.lit(stop - start)
+    length = F.greatest(F.lit(0), F.size(column) - start) if stop is None else F.lit(stop - start)
     items = F.slice(F.col(column), start + 1, length)
     return df.select("*", F.posexplode(items).alias(f"{out}_pos", out)).withColumn(
         f"{out}_pos", F.col(f"{out}_pos") + F.lit(start))

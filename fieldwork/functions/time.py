@@ -15,10 +15,10 @@ SWIPE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def parse_wall_clock(text: Column, fmt: str = SWIPE_TIME_FORMAT) -> Column:
     """Text in ``fmt`` as ``timestamp_ntz``; anything that is not a real time gives null.
 
-    Parsing is strict: the whole text must match, calendar dates must exist and
+    Parsing is strict: the whole text must match, calendar dates must exist, years have no sign and
     no blanks or carriage returns are skipped.
     """
-    valid = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    valid = text.rlike("^[0-9]") & F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
     return F.when(valid, F.to_timestamp_ntz(text, F.lit(fmt)))
 
 

@@ -40,7 +40,9 @@ def time_chunks(df: DataFrame, by: Sequence[str], ts: str, out: str = "_chunk",
     hot = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > hot_rows)
            .select(*by, F.lit(True).alias("_hot")))
     marked = df.join(F.broadcast(hot), list(by), "left")
-    chunk = F.when(F.col("_hot"), F.date_trunc("minute", F.col(ts))).otherwise(F.date_trunc("day", F.col(ts)))
+    # Counted from calendar fields: truncating to a minute would pass through the session time zone.
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 1440
+    chunk = F.when(F.col("_hot"), day + F.hour(ts) * 60 + F.minute(ts)).otherwise(day)
     return marked.withColumn(out, chunk).drop("_hot")
 
 

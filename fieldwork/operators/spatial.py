@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geometry import has_area, inside_edges, ring_edges, usable_point
-from fieldwork.operators.joins import BROADCAST_ROW_LIMIT
+from fieldwork.operators.joins import BROADCAST_BYTE_LIMIT
 from fieldwork.session import checkpoint_root
 
 # Finest grid cell, in coordinate units (degrees for WGS84 data).
 BASE_CELL = 0.005
-# Points farther out than this are treated as outside every zone (keeps keys finite).
-COORDINATE_LIMIT = 1.0e9
+# Memory that an edge of a zone takes in a broadcast cell, and a cell without its edges.
+EDGE_BYTES, CELL_BYTES = 64, 256
 
 
 @dataclass
@@ -35,10 +35,16 @@ class ZoneIndex:
     cells: DataFrame  # level, cx, cy, candidates: array<struct<zone_id, parts: array<struct<bbox, edges>>>>
     levels: list[int]
     base: float
+    bounds: tuple[float, float, float, float]  # least and greatest x, least and greatest y of all zones
 
     def cell_size(self, level: int) -> float:
         return self.base * (2 ** level)
 
+    def near(self, x: Column, y: Column) -> Column:
+        """True for usable points within the zones' common bounding box; no other point is in a zone."""
+        x_low, x_high, y_low, y_high = self.bounds
+        return usable_point(x, y) & x.between(x_low, x_high) & y.between(y_low, y_high)
+
 
 def build_zone_index(rings: DataFrame, base: float = BASE_CELL) -> ZoneIndex:
     """Index exterior rings (``zone_id, ring, min_lng, min_lat, max_lng, max_lat``) on a grid."""
@@ -61,11 +67,20 @@ def build_zone_index(rings: DataFrame, base: float = BASE_CELL) -> ZoneIndex:
     # per level, so it is written once to the shared checkpoint folder.
     checkpoint_root(rings.sparkSession)
     cells = cells.checkpoint(eager=True)
-    # One small job gives both the grid levels in use and the table size.
-    per_level = {r["level"]: r["n"] for r in cells.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if sum(per_level.values()) <= BROADCAST_ROW_LIMIT:
+    # One small job gives the grid levels in use, the zones' extent and the table's size.
+    parts = F.flatten("candidates.parts")
+    edges = F.aggregate(parts, F.lit(0), lambda total, part: total + F.size(part["edges"]))
+    per_level = cells.groupBy("level").agg(
+        F.sum(edges * EDGE_BYTES + CELL_BYTES).alias("bytes"),
+        F.min(F.array_min(F.transform(parts, lambda part: part["xlo"]))).alias("x_low"),
+        F.max(F.array_max(F.transform(parts, lambda part: part["xhi"]))).alias("x_high"),
+        F.min(F.array_min(F.transform(parts, lambda part: part["ylo"]))).alias("y_low"),
+        F.max(F.array_max(F.transform(parts, lambda part: part["yhi"]))).alias("y_high")).collect()
+    if sum(row["bytes"] for row in per_level) <= BROADCAST_BYTE_LIMIT:
         cells = F.broadcast(cells)
-    return ZoneIndex(cells=cells, levels=sorted(per_level), base=base)
+    bounds = tuple(pick((row[name] for row in per_level), default=0.0) for pick, name in
+                   ((min, "x_low"), (max, "x_high"), (min, "y_low"), (max, "y_high")))
+    return ZoneIndex(cells=cells, levels=sorted(row["level"] for row in per_level), base=base, bounds=bounds)
 
 
 def zones_containing(points: DataFrame, index: ZoneIndex, x: Column, y: Column, out: str = "zones") -> DataFrame:
@@ -77,7 +92,7 @@ def zones_containing(points: DataFrame, index: ZoneIndex, x: Column, y: Column,
     if not index.levels:
         return points.withColumn(out, F.array().cast("array<bigint>"))
     cand_type = index.cells.schema["candidates"].dataType
-    finite = usable_point(x, y) & (F.abs(x) <= COORDINATE_LIMIT) & (F.abs(y) <= COORDINATE_LIMIT)
+    finite = index.near(x, y)
     df = points
     cand_cols = []
     for level in index.levels:
@@ -109,7 +124,7 @@ def zone_matches(points: DataFrame, index: ZoneIndex, x: Column, y: Column, out:
     """
     if not index.levels:
         return points.withColumn(out, F.lit(None).cast("bigint")).filter(F.lit(False))
-    finite = usable_point(x, y) & (F.abs(x) <= COORDINATE_LIMIT) & (F.abs(y) <= COORDINATE_LIMIT)
+    finite = index.near(x, y)
     keys = F.array(*[F.struct(F.lit(level).alias("level"),
                               F.floor(x / F.lit(index.cell_size(level))).alias("cx"),
                               F.floor(y / F.lit(index.cell_size(level))).alias("cy"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions.text import row_to_text
 from fieldwork.functions.geometry import geojson_polygons, ring_bounds, usable_point
 from fieldwork.functions.time import micros_between, seconds_between
 from fieldwork.operators.sequence import fill_forward, time_chunks, with_neighbours
@@ -141,8 +142,8 @@ def square_zone_flags(pings: DataFrame, geofences: DataFrame, zone_id: int = 1)
 
 
 def text_lines(tagged: DataFrame) -> DataFrame:
-    """Tagged points rendered as comma-separated text lines."""
-    return tagged.select(F.concat_ws(",", *[F.col(c).cast("string") for c in tagged.columns]).alias("value"))
+    """Tagged points rendered as comma-separated text lines; a missing value leaves its field empty."""
+    return tagged.select(row_to_text(tagged.columns).alias("value"))
 
 
 PING_SCHEMA = ("device_id string, event_time timestamp_ntz, received_at timestamp_ntz, "

@@ -166,7 +166,7 @@ def by_rater_profile(ratings: DataFrame, movies: DataFrame, raters: DataFrame) -
 
 def release_year(title):
     """Four digits of a ``(dddd)`` group that ends the title (trailing blanks ignored)."""
-    found = F.regexp_extract(F.rtrim(title), r"\(([0-9]{4})\)$", 1)
+    found = F.regexp_extract(F.rtrim(title), r"\(([0-9]{4})\)\z", 1)
     return F.when(found != "", found.cast("int"))
 
 
@@ -225,7 +225,7 @@ def zip_parts(raters: DataFrame) -> DataFrame:
     pos = F.instr(z, "-")
     zip5 = F.when(pos > 0, F.substr(z, F.lit(1), pos - 1)).otherwise(z)
     zip4 = F.when(pos > 0, F.substr(z, pos + 1))
-    valid = F.coalesce(zip5.rlike("^[0-9]{5}$") & (zip4.isNull() | zip4.rlike("^[0-9]{4}$")), F.lit(False))
+    valid = F.coalesce(zip5.rlike(r"^[0-9]{5}\z") & (zip4.isNull() | zip4.rlike(r"^[0-9]{4}\z")), F.lit(False))
     return raters.select("user_id", "zip_code", zip5.alias("zip5"), zip4.alias("zip4"), valid.alias("valid"))
 
 

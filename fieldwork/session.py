@@ -43,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up for ``DataFrame.checkpoint``.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise makes a
-    private folder, which is only suitable for single-machine runs. Sessions
+    private folder if the session runs on this machine alone, and refuses otherwise. Sessions
     without a local SparkContext (Spark Connect) rely on the setting alone.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -58,10 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc is not None:
             sc.setCheckpointDir(configured)
         root = configured
+    elif sc is None or not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to shared storage: a folder of one machine is out of others' reach")
     else:
         root = tempfile.mkdtemp(prefix="fieldwork-checkpoints-")
-        if sc is not None:
-            sc.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 

@@ -148,7 +148,8 @@ def upserted_aggregate_job(spark: SparkSession, aggregated: DataFrame, keys: Seq
         merge_into(batch, target_dir, keys, keep_greatest([monotone], [*keys, BUCKET]))
 
     run_until_idle(aggregated.writeStream.outputMode("update").foreachBatch(upsert), name, checkpoint_dir)
-    return read_keyed_table(spark, target_dir).drop(BUCKET)
+    table = read_keyed_table(spark, target_dir)
+    return spark.createDataFrame([], aggregated.schema) if table is None else table.drop(BUCKET)
 
 
 SWIPE_SCHEMA = "emp_id bigint, name string, device_id bigint, timings string"
