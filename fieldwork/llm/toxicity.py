@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fieldwork.llm.columns import col, labelled_sample
 from fieldwork.tables import load_table
 
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 3_000
 BUCKETS = 1 << 18
 STEPS = 120
 PREFIXES = (3, 4, 5, 6)  # word beginnings that also count as features, for inflected and compound words
@@ -80,7 +80,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     if rows["label"].nunique() < 2:
         return np.zeros(BUCKETS), -12.0
     sizes = [np.frombuffer(x, np.int32) for x in rows.pop("sizes")]
-    features = np.concatenate([np.frombuffer(x, np.int32) for x in rows.pop("features")])
+    features = np.frombuffer(b"".join(rows.pop("features")), np.int32)
     return noisy_or_weights(features, np.concatenate(sizes), np.array([len(x) for x in sizes]),
                             rows["label"].to_numpy(float), rows["weight"].to_numpy(float))
 
