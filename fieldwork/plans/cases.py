@@ -35,19 +35,19 @@ def opened_time_parse(cases: DataFrame) -> DataFrame:
 
 def version_id(columns: list[str]) -> Column:
     """A 64-bit fingerprint of a row's full content (nulls distinguished by position)."""
-    return F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in columns])))
+    return F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns])))
 
 
 def preference(columns: list[str]) -> Column:
     """Sort key of a version: closed first, then closing time, then all columns as text."""
     return F.struct(F.col("closed_at").isNotNull().alias("_closed"), F.col("closed_at").alias("_closed_at"),
-                    *[F.col(c).cast("string").alias(f"_k{i}") for i, c in enumerate(columns)])
+                    *[F.col(f"`{c}`").cast("string").alias(f"_k{i}") for i, c in enumerate(columns)])
 
 
 def kept_versions(cases: DataFrame) -> DataFrame:
     """One row per case id: its preferred version (all columns) and the number of distinct versions."""
     cols = cases.columns
-    best = F.max(F.struct(preference(cols).alias("_pref"), F.struct(*cols).alias("_row")))
+    best = F.max(F.struct(preference(cols).alias("_pref"), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row")))
     return (cases.groupBy("case_id")
             .agg(best.alias("_best"), F.count_distinct(version_id(cols)).alias("versions"))
             .select(*[F.col("_best._row")[c].alias(c) for c in cols], "versions"))

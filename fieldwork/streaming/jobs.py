@@ -20,8 +20,7 @@ from fieldwork.functions.time import micros_between
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.spatial import ZoneIndex, zones_containing
 from fieldwork.plans.cases import preference, version_id
-from fieldwork.streaming.tables import BUCKET, keep_greatest, latest_snapshot, merge_into, read_keyed_table, \
-    snapshot_writer
+from fieldwork.streaming.tables import keep_greatest, latest_snapshot, merge_into, read_keyed_table, snapshot_writer
 
 # ---------------------------------------------------------------------------
 # sources
@@ -93,16 +92,10 @@ SNAPSHOT_NULL = "\\N"
 # ---------------------------------------------------------------------------
 
 
-def _resolve_case_versions(columns: list[str]) -> Callable[[DataFrame], DataFrame]:
-    def resolve(rows: DataFrame) -> DataFrame:
-        best = F.max(F.struct(preference(columns).alias("_pref"), F.struct(*columns).alias("_row")))
-        return (rows.groupBy("case_id", BUCKET).agg(best.alias("_best"))
-                .select(*[F.col("_best._row")[c].alias(c) for c in columns], BUCKET))
-    return resolve
-
-
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates()
+def _resolve_case_versions(rows: DataFrame) -> DataFrame:
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    best = F.max(F.struct(preference(rows.columns).alias("_pref"), F.struct(*columns).alias("_row")))
+    return rows.groupBy("case_id").agg(best.alias("_best")).select("_best._row.*")
 
 
 def case_latest_state_job(spark: SparkSession, input_dir: str, schema: str, target_dir: str,
@@ -118,22 +111,22 @@ def case_latest_state_job(spark: SparkSession, input_dir: str, schema: str, targ
     current rows with their number of distinct versions.
     """
     stream = stream_csv(spark, input_dir, schema, files_per_batch, null_value=null_value)
-    columns = stream.columns
     current_dir, versions_dir = f"{target_dir.rstrip('/')}/current", f"{target_dir.rstrip('/')}/versions"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_into(batch.select("case_id", version_id(columns).alias("_version")).distinct(), versions_dir,
-                       ["case_id", "_version"], _distinct_rows)
-            merge_into(batch, current_dir, ["case_id"], _resolve_case_versions(columns))
+            merge_into(batch.select("case_id", version_id(batch.columns).alias("_version")), batch_id, versions_dir,
+                       DataFrame.distinct)
+            merge_into(batch, batch_id, current_dir, _resolve_case_versions)
         finally:
             batch.unpersist()
 
     run_until_idle(stream.writeStream.foreachBatch(upsert), name, checkpoint_dir)
-    counts = (read_keyed_table(spark, versions_dir).groupBy("case_id")
-              .agg(F.count(F.lit(1)).alias("versions")))
-    return read_keyed_table(spark, current_dir).drop(BUCKET).join(counts, "case_id")
+    versions = read_keyed_table(spark, versions_dir, "case_id string, _version bigint", DataFrame.distinct)
+    counts = versions.groupBy(F.col("case_id").alias("_case")).agg(F.count(F.lit(1)).alias("versions"))
+    current = read_keyed_table(spark, current_dir, stream.schema, _resolve_case_versions)
+    return current.join(counts, F.col("case_id").eqNullSafe(F.col("_case"))).drop("_case")
 
 
 def upserted_aggregate_job(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str], monotone: str,
@@ -144,12 +137,13 @@ def upserted_aggregate_job(spark: SparkSession, aggregated: DataFrame, keys: Seq
     running count), so the merge keeps the row with the largest value and a
     replayed batch changes nothing.
     """
+    newest = keep_greatest([monotone], keys)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, target_dir, keys, keep_greatest([monotone], [*keys, BUCKET]))
+        merge_into(batch, batch_id, target_dir, newest)
 
     run_until_idle(aggregated.writeStream.outputMode("update").foreachBatch(upsert), name, checkpoint_dir)
-    table = read_keyed_table(spark, target_dir)
-    return spark.createDataFrame([], aggregated.schema) if table is None else table.drop(BUCKET)
+    return read_keyed_table(spark, target_dir, aggregated.schema, newest)
 
 
 SWIPE_SCHEMA = "emp_id bigint, name string, device_id bigint, timings string"

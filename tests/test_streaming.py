@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fieldwork.streaming import jobs
 from fieldwork.streaming.tables import keep_greatest, merge_into, read_keyed_table
@@ -31,15 +33,52 @@ def test_running_counts_survive_a_restart(spark, tmp_path):
     assert {r.product: r.n for r in run().collect()} == {"x": 2, "y": 2, None: 1}
 
 
-def test_merge_is_idempotent_and_keyed(spark, tmp_path):
+NEWEST = keep_greatest(["n"], ["k"])
+
+
+def _numbers(spark, target):
+    return sorted((r.k, r.n) for r in read_keyed_table(spark, target, "k int, n int", NEWEST).collect())
+
+
+def _batch(spark, *rows):
+    return spark.createDataFrame(list(rows), "k int, n int")
+
+
+@pytest.mark.parametrize("compact_after", [1, 2, 20])
+def test_merge_is_idempotent_and_keyed(spark, tmp_path, compact_after):
     target = os.path.join(tmp_path, "table")
-    resolve = keep_greatest(["n"], ["k", "_bucket"])
-    batch = spark.createDataFrame([(1, 5), (2, 3)], "k int, n int")
-    merge_into(batch, target, ["k"], resolve, buckets=4)
-    merge_into(batch, target, ["k"], resolve, buckets=4)
-    merge_into(spark.createDataFrame([(1, 7), (3, 1)], "k int, n int"), target, ["k"], resolve, buckets=4)
-    table = read_keyed_table(spark, target)
-    assert sorted((r.k, r.n) for r in table.collect()) == [(1, 7), (2, 3), (3, 1)]
+    assert _numbers(spark, target) == []
+    for batch_id, rows in [(0, [(1, 5), (2, 3)]), (0, [(1, 5), (2, 3)]), (1, [(1, 7), (3, 1)]), (2, [(2, 1)])]:
+        merge_into(_batch(spark, *rows), batch_id, target, NEWEST, compact_after)
+    assert _numbers(spark, target) == [(1, 7), (2, 3), (3, 1)]
+
+
+def test_failed_write_loses_nothing_and_is_replayed(spark, tmp_path):
+    target = os.path.join(tmp_path, "table")
+    merge_into(_batch(spark, (1, 5), (2, 3)), 0, target, NEWEST)
+    broken = _batch(spark, (1, 9), (4, 4)).withColumn(
+        "n", F.when(F.col("k") == 4, F.raise_error(F.lit("lost"))).otherwise(F.col("n")).cast("int"))
+    with pytest.raises(Exception, match="lost"):
+        merge_into(broken, 1, target, NEWEST)
+    assert _numbers(spark, target) == [(1, 5), (2, 3)]
+    merge_into(_batch(spark, (1, 9), (4, 4)), 1, target, NEWEST)
+    assert _numbers(spark, target) == [(1, 9), (2, 3), (4, 4)]
+
+
+def test_column_names_with_dots_survive_the_merge(spark, tmp_path):
+    folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
+    schema = "case_id string, `Opened.Date` string, closed_at string"
+    (spark.createDataFrame([("c1", "2024-01-01", None), ("c1", "2024-01-02", "2024-01-03 00:00:00")], schema)
+     .coalesce(1).write.option("header", True).csv(folder))
+    (row,) = jobs.case_latest_state_job(spark, folder, schema, target, cp).collect()
+    assert (row["Opened.Date"], row.versions) == ("2024-01-02", 2)
+
+
+def test_stream_without_a_usable_row_gives_an_empty_board(spark, tmp_path):
+    folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
+    devices = spark.createDataFrame([(1, "in")], "device_id bigint, status string")
+    spark.createDataFrame([(7, "a", 1, "no time")], jobs.SWIPE_SCHEMA).coalesce(1).write.parquet(folder)
+    assert jobs.presence_board_job(spark, folder, devices, target, cp).collect() == []
 
 
 def test_presence_board_orders_by_time_not_arrival(spark, tmp_path):
