@@ -1,8 +1,8 @@
 """Hooks for callers' own Python logic, vectorised through Arrow.
 
 The jobs in this package use native expressions only; these helpers are for
-code that has no native equivalent. Each runs per Arrow batch inside the
-executors, never row by row and never on the driver.
+code that has no native equivalent. Each takes Arrow batches inside the
+executors; ``flat_map_rows`` then calls the given function once per row.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[pd.Series], list[dict]], schema: str) -> DataFrame:
-    """Emit any number of rows per input row: ``fn`` takes a row (as a Series) and returns row dicts."""
+def flat_map_rows(df: DataFrame, fn: Callable[[tuple], list[dict]], schema: str) -> DataFrame:
+    """Emit any number of rows per input row: ``fn`` takes a row (a named tuple) and returns row dicts."""
     columns = StructType.fromDDL(schema).fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [out for _, row in batch.iterrows() for out in fn(row)]
+            rows = [out for row in batch.itertuples(index=False) for out in fn(row)]
             yield pd.DataFrame(rows, columns=columns)
     return df.mapInPandas(run, schema)

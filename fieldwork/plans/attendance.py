@@ -14,14 +14,20 @@ serialises the job, and the reader table is broadcast only after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.functions.time import parse_wall_clock, seconds_between, trim_trailing_blanks
+from fieldwork.functions.text import remove_pattern, row_to_text, split_item
+from fieldwork.functions.time import epoch_seconds, parse_wall_clock, seconds_between, trim_trailing_blanks
+from fieldwork.functions.udf import flat_map_rows
 from fieldwork.operators.joins import broadcast_if_small, zip_by_rank
 from fieldwork.operators.sequence import time_chunks, with_global_row_number, with_neighbours
-from fieldwork.sinks.files import write_report
-from fieldwork.sources.files import read_csv_with_header
+from fieldwork.session import scratch_path
+from fieldwork.sinks.files import write_lines, write_report
+from fieldwork.sources.files import read_csv_with_header, read_lines
 from fieldwork.sources.jdbc import Database, read_table, read_table_ranges
 from fieldwork.tables import load_table
 
@@ -309,24 +315,84 @@ FAULT_SHARE = 0.2
 
 
 def reader_fault_days(valid: DataFrame, share: float = FAULT_SHARE) -> DataFrame:
-    """Per reader and day: swipes, the reader's median day, their ratio, and whether the day looks faulty.
+    """Per reader and day: swipes, the reader's median for that weekday, their ratio, and whether it looks faulty.
 
-    The median is a mergeable sketch per reader; the per-reader table (one row
-    per reader) is joined back to the reader-days.
+    A reader has a row for every day since its first swipe on which any reader
+    was used, so a dead door shows with no swipes. Comparing like weekdays keeps
+    quiet weekends unflagged. ``ratio`` is null where the median is zero.
     """
-    daily = valid.groupBy("device_id", "work_date").agg(F.count(F.lit(1)).alias("n"))
-    usual = (daily.groupBy("device_id")
+    seen = valid.groupBy("device_id", "work_date").agg(F.count(F.lit(1)).alias("n"))
+    # One date per calendar day at most, whatever the number of swipes.
+    days = valid.select("work_date").distinct().agg(F.collect_list("work_date")).scalar()
+    since = seen.groupBy("device_id").agg(F.min("work_date").alias("_first")).withColumn("_days", days)
+    open_days = since.select("device_id", F.explode(
+        F.filter("_days", lambda day: day >= F.col("_first"))).alias("work_date"))
+    daily = (open_days.join(seen, ["device_id", "work_date"], "left")
+             .select("device_id", "work_date", F.coalesce("n", F.lit(0)).alias("n"),
+                     F.weekday("work_date").alias("_weekday")))
+    usual = (daily.groupBy("device_id", "_weekday")
              .agg(F.percentile_approx("n", 0.5, 10000).cast("bigint").alias("usual_n")))
-    return (daily.join(usual, "device_id")
-            .select("device_id", "work_date", "n", "usual_n", (F.col("n") / F.col("usual_n")).alias("ratio"),
+    return (daily.join(usual, ["device_id", "_weekday"])
+            .select("device_id", "work_date", "n", "usual_n", F.try_divide("n", "usual_n").alias("ratio"),
                     (F.col("n") < F.lit(share) * F.col("usual_n")).alias("suspect")))
 
 
 def attendance_reader_fault_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a reader took far fewer swipes than on its usual day: doors to check."""
+    """Days on which a reader took far fewer swipes than is usual for the weekday: doors to check."""
     return reader_fault_days(_valid(spark, data_dir))
 
 
+# Control characters, which a log line must not hold.
+CONTROL_CHARACTERS = r"[\x00-\x1F\x7F]"
+
+
+def log_lines(valid: DataFrame) -> DataFrame:
+    """Swipes as text lines: epoch seconds, person, reader, status and name with a tab between them."""
+    fields = valid.select(epoch_seconds(F.col("ts")).alias("epoch"), "emp_id", "device_id",
+                          *[remove_pattern(F.col(c), CONTROL_CHARACTERS).alias(c) for c in ("status", "name")])
+    return fields.select(row_to_text(fields.columns, "\t").alias("line"))
+
+
+def swipe_log_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Usable swipes written as text lines for a log system; returns the lines as read back, with their time."""
+    path = out_path or scratch_path(spark, "swipe-log")
+    write_lines(log_lines(_valid(spark, data_dir)), path)
+    return (read_lines(spark, path)
+            .select(split_item(F.col("value"), "\t", 0).cast("bigint").alias("epoch"), F.col("value").alias("line")))
+
+
+# First hour of each shift of the day; the last one runs into the next morning.
+SHIFT_STARTS = {"early": 6, "late": 14, "night": 22}
+
+
+def seconds_per_shift(in_ts: datetime, out_ts: datetime) -> Iterator[tuple[str, int]]:
+    """The time from ``in_ts`` to ``out_ts`` divided among the daily shifts, over any number of days."""
+    starts = list(SHIFT_STARTS.values())
+    for (shift, start), end in zip(SHIFT_STARTS.items(), [*starts[1:], starts[0] + 24]):
+        def worked(moment: datetime) -> int:
+            days, second = divmod(int((moment - datetime(1970, 1, 1, start)).total_seconds()), 86400)
+            return days * (end - start) * 3600 + min(second, (end - start) * 3600)
+        yield shift, worked(out_ts) - worked(in_ts)
+
+
+def shift_time(sessions: DataFrame,
+               rule: Callable[[datetime, datetime], Iterable[tuple[str, int]]] = seconds_per_shift) -> DataFrame:
+    """Seconds per person, entry date and shift, where ``rule`` turns one session into (shift, seconds) pairs."""
+    def split(session) -> list[dict]:
+        return [{"emp_id": session.emp_id, "work_date": session.work_date, "shift": shift, "seconds": seconds}
+                for shift, seconds in rule(session.in_ts, session.out_ts)]
+
+    parts = flat_map_rows(sessions.select("emp_id", "work_date", "in_ts", "out_ts"), split,
+                          "emp_id bigint, work_date date, shift string, seconds bigint")
+    return (parts.groupBy("emp_id", "work_date", "shift").agg(F.sum("seconds").alias("seconds"))
+            .filter(F.col("seconds") > 0))
+
+
+def attendance_shift_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time inside per person, day and work shift, for payroll."""
+    return shift_time(pair_sessions(_valid(spark, data_dir)))
+
+
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile session length per person (mergeable sketch)."""
     q = F.percentile_approx("seconds", [0.5, 0.9], 10000)
@@ -464,11 +530,34 @@ FROM ({ATTENDANCE_REPORT_SQL}) WHERE inside_seconds > 28800
 """
 
 READER_FAULT_DAYS_SQL = f"""
-WITH daily AS (SELECT device_id, work_date, count(*) AS n FROM ({VALID_SWIPES_SQL}) GROUP BY device_id, work_date),
-usual AS (SELECT device_id, quantile_disc(n, 0.5) AS usual_n FROM daily GROUP BY device_id)
+WITH v AS MATERIALIZED ({VALID_SWIPES_SQL}),
+seen AS (SELECT device_id, min(work_date) AS first_day FROM v GROUP BY device_id),
+daily AS (
+  SELECT s.device_id, d.work_date, (SELECT count(*) FROM v WHERE v.device_id = s.device_id AND v.work_date = d.work_date) AS n
+  FROM seen s JOIN (SELECT DISTINCT work_date FROM v) d ON d.work_date >= s.first_day),
+usual AS (SELECT device_id, isodow(work_date) AS weekday, quantile_disc(n, 0.5) AS usual_n FROM daily GROUP BY ALL)
 SELECT d.device_id, d.work_date, CAST(d.n AS BIGINT) AS n, CAST(u.usual_n AS BIGINT) AS usual_n,
-       d.n / u.usual_n AS ratio, d.n < 0.2 * u.usual_n AS suspect
-FROM daily d JOIN usual u USING (device_id)
+       d.n / nullif(u.usual_n, 0) AS ratio, d.n < 0.2 * u.usual_n AS suspect
+FROM daily d JOIN usual u ON d.device_id = u.device_id AND isodow(d.work_date) = u.weekday
+"""
+
+SWIPE_LOG_SQL = f"""
+SELECT epoch, concat(epoch, chr(9), emp_id, chr(9), device_id, chr(9), regexp_replace(status, '[\\x00-\\x1F\\x7F]', '', 'g'),
+                     chr(9), regexp_replace(name, '[\\x00-\\x1F\\x7F]', '', 'g')) AS line
+FROM (SELECT CAST(epoch(ts) AS BIGINT) AS epoch, * FROM ({VALID_SWIPES_SQL}))
+"""
+
+# Sessions cut at every shift boundary between entry and exit.
+SHIFT_TIME_SQL = f"""
+WITH cuts AS (
+  SELECT emp_id, work_date, in_ts, out_ts, shift, begin, begin + INTERVAL 8 HOUR AS finish
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', in_ts) - INTERVAL 2 HOUR, out_ts, INTERVAL 8 HOUR)) AS begin
+        FROM ({SESSIONS_SQL})),
+       (VALUES (6, 'early'), (14, 'late'), (22, 'night')) AS s(start, shift)
+  WHERE hour(begin) = start)
+SELECT emp_id, work_date, shift,
+       CAST(sum(date_diff('second', greatest(in_ts, begin), least(out_ts, finish))) AS BIGINT) AS seconds
+FROM cuts WHERE least(out_ts, finish) > greatest(in_ts, begin) GROUP BY emp_id, work_date, shift
 """
 
 HOURLY_TRAFFIC_SQL = f"""

@@ -9,7 +9,7 @@ the choice the same for any order of arrival, which a replayed stream needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import is_ascii_digits
@@ -64,6 +64,65 @@ def resolution_days(cases: DataFrame) -> DataFrame:
                  F.avg(days).alias("avg_days"), F.max(days).alias("max_days")))
 
 
+def backlog_by_month(cases: DataFrame) -> DataFrame:
+    """Cases per product that were open at the end of each calendar month (midnight after its last day).
+
+    Each case adds one in the month it opened and takes one away in the first
+    month at whose end it was closed. These changes are summed per product and
+    month before they are ordered, and the months between two changes repeat
+    the last number. Cases without a readable opening time are left out.
+    """
+    def month(ts):
+        return F.year(ts) * 12 + F.month(ts) - 1
+
+    times = kept_versions(cases).select(
+        "product", parse_first_format(F.col("opened_at"), OPENED_FORMATS).alias("opened"),
+        parse_first_format(F.col("closed_at"), OPENED_FORMATS).alias("closed")).filter(F.col("opened").isNotNull())
+    last = times.agg(F.max(month(F.greatest("opened", "closed")))).scalar()
+    # A case closed at the very midnight is no longer open then.
+    gone = month(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("closed")))
+    changes = F.array(F.struct(month(F.col("opened")).alias("month"), F.lit(1).alias("change")),
+                      F.struct(F.greatest(gone, month(F.col("opened"))).alias("month"), F.lit(-1).alias("change")))
+    monthly = (times.select("product", F.col("closed").isNotNull().alias("_ends"), F.inline(changes))
+               .filter(F.col("_ends") | (F.col("change") == 1))
+               .groupBy("product", "month").agg(F.sum("change").alias("change")))
+    ordered = Window.partitionBy("product").orderBy("month")
+    until = F.coalesce(F.lead("month").over(ordered) - 1, last)
+    spans = (monthly.select("product", "month", until.alias("until"), F.sum("change").over(ordered).alias("open_cases"))
+             .filter(F.col("open_cases") > 0))
+    m = F.col("m")
+    return (spans.select("product", F.explode(F.sequence("month", "until")).alias("m"), "open_cases")
+            .select("product", F.last_day(F.make_date(F.floor(m / 12).cast("int"), m % 12 + 1, F.lit(1)))
+                    .alias("month_end"), "open_cases"))
+
+
+def change_log(cases: DataFrame) -> DataFrame:
+    """What changed in a case from one version to the next, one row per changed column.
+
+    Versions are a case's distinct rows, ordered from the least preferred to
+    the kept one, so the order of arrival does not matter.
+    """
+    columns = cases.columns
+    order = Window.partitionBy("case_id").orderBy(preference(columns))
+    row = F.struct(*[F.col(f"`{c}`") for c in columns])
+    versions = cases.distinct().select("case_id", F.row_number().over(order).cast("bigint").alias("version"),
+                                       row.alias("_new"), F.lag(row).over(order).alias("_old"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_old")[c].cast("string").alias("old_value"),
+                               F.col("_new")[c].cast("string").alias("new_value")) for c in columns])
+    return (versions.filter(F.col("version") > 1).select("case_id", "version", F.inline(pairs))
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def case_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases per product at the end of every month."""
+    return backlog_by_month(load_table(spark, data_dir, "support_cases"))
+
+
+def case_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of all cases."""
+    return change_log(load_table(spark, data_dir, "support_cases"))
+
+
 def case_counts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts_with_share(load_table(spark, data_dir, "support_cases"), "product")
 
@@ -96,18 +155,19 @@ SELECT product, opened_year, opened_month, CAST(count(*) AS BIGINT) AS n
 FROM support_cases GROUP BY product, opened_year, opened_month
 """
 
-OPENED_TIME_PARSE_SQL = """
-WITH t AS (
-  SELECT case_id, opened_at,
-    coalesce(CASE WHEN regexp_full_match(opened_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                  THEN try_strptime(opened_at, '%Y-%m-%d %H:%M:%S') END,
-             CASE WHEN regexp_full_match(opened_at, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4} [0-9]{2}:[0-9]{2}')
-                  THEN try_strptime(opened_at, '%d.%m.%Y %H:%M') END) AS opened_ts,
-    coalesce(CASE WHEN regexp_full_match(closed_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                  THEN try_strptime(closed_at, '%Y-%m-%d %H:%M:%S') END,
-             CASE WHEN regexp_full_match(closed_at, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4} [0-9]{2}:[0-9]{2}')
-                  THEN try_strptime(closed_at, '%d.%m.%Y %H:%M') END) AS closed_ts
-  FROM support_cases)
+
+def _case_time_sql(column: str) -> str:
+    """The column as a time in the first of the two formats that fits it."""
+    return f"""
+    coalesce(CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END,
+             CASE WHEN regexp_full_match({column}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime({column}, '%d.%m.%Y %H:%M') END)"""
+
+
+OPENED_TIME_PARSE_SQL = f"""
+WITH t AS (SELECT case_id, opened_at, {_case_time_sql("opened_at")} AS opened_ts,
+                  {_case_time_sql("closed_at")} AS closed_ts FROM support_cases)
 SELECT case_id, opened_at, opened_ts, closed_ts, opened_ts IS NOT NULL AS ok FROM t
 """
 
@@ -134,6 +194,26 @@ SELECT r.*, v.versions FROM ranked r JOIN versions v USING (case_id) WHERE r.rn
 
 LATEST_STATE_SQL = f"SELECT case_id, product, opened_at, closed_at, days_open, versions FROM ({KEPT_VERSIONS_SQL})"
 
+BACKLOG_SQL = f"""
+WITH t AS (SELECT product, {_case_time_sql("opened_at")} AS opened_ts, {_case_time_sql("closed_at")} AS closed_ts
+           FROM ({KEPT_VERSIONS_SQL}) WHERE opened_ts IS NOT NULL),
+ends AS (SELECT unnest(generate_series(date_trunc('month', min(opened_ts)), max(greatest(opened_ts, closed_ts)),
+                                       INTERVAL 1 MONTH)) + INTERVAL 1 MONTH AS midnight FROM t)
+SELECT product, CAST(midnight - INTERVAL 1 DAY AS DATE) AS month_end, CAST(count(*) AS BIGINT) AS open_cases
+FROM t JOIN ends ON opened_ts < midnight AND (closed_ts IS NULL OR closed_ts > midnight) GROUP BY product, midnight
+"""
+
+CHANGE_LOG_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY case_id
+    ORDER BY closed_at IS NOT NULL, closed_at NULLS FIRST, {", ".join(f"{c} NULLS FIRST" for c in CASE_COLUMNS)}) AS version
+  FROM (SELECT DISTINCT * FROM support_cases))
+""" + " UNION ALL ".join(f"""
+SELECT n.case_id, CAST(n.version AS BIGINT) AS version, '{c}' AS column_name, o.{c} AS old_value, n.{c} AS new_value
+FROM numbered n JOIN numbered o ON n.case_id IS NOT DISTINCT FROM o.case_id AND n.version = o.version + 1
+WHERE n.{c} IS DISTINCT FROM o.{c}""" for c in CASE_COLUMNS)
+
 RESOLUTION_DAYS_SQL = f"""
 SELECT product, CAST(count(DISTINCT case_id) AS BIGINT) AS cases,
        CAST(count(*) FILTER (WHERE regexp_full_match(days_open, '[0-9]+')) AS BIGINT) AS closed,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from fieldwork.functions.text import after_first, before_first
+from fieldwork.functions.text import after_first, before_first, starts_with_pattern
 from fieldwork.tables import load_table
 
 MODEL_FIELDS = ["pclass", "survived", "sex", "age", "sibsp", "parch", "fare", "embarked"]
@@ -19,6 +19,16 @@ def male_names(passengers: DataFrame) -> DataFrame:
             .select("name", "sex"))
 
 
+# Name patterns of the passenger search: one person, doctors and young masters, and wives with a maiden name.
+NAME_PATTERNS = [r"Allen, Miss. Elisabeth Walton", r"[^,]+, (Dr|Master)\.", r"[^,]+, Mrs\. [^(]*\("]
+
+
+def search_names(passengers: DataFrame, patterns: list[str] = NAME_PATTERNS) -> DataFrame:
+    """One row per passenger and pattern (numbered from 1) that matches from the name's first character on."""
+    hits = F.array(*[F.when(starts_with_pattern(F.col("name"), p), F.lit(i)) for i, p in enumerate(patterns, start=1)])
+    return passengers.select(F.explode(F.array_compact(hits)).alias("pattern_no"), "name", "sex")
+
+
 def name_parts(passengers: DataFrame) -> DataFrame:
     """``Surname, Title. Given names`` split into its three parts."""
     name = F.col("name")
@@ -36,13 +46,17 @@ def name_parts(passengers: DataFrame) -> DataFrame:
 
 def fill_missing_text(df: DataFrame, value: str = "unknown") -> DataFrame:
     """Replace nulls in string columns only; numeric columns keep their nulls."""
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    return df.na.fill(value, subset=text_cols)
+    return df.select(*[
+        F.coalesce(F.col(f"`{f.name}`"), F.lit(value)).alias(f.name) if isinstance(f.dataType, StringType)
+        else F.col(f"`{f.name}`") for f in df.schema.fields])
 
 
 def drop_incomplete(passengers: DataFrame, fields: list[str] = MODEL_FIELDS) -> DataFrame:
     """Rows with every model field present (NaN counts as missing)."""
-    return passengers.select(*fields).na.drop(how="any", subset=fields)
+    kept = passengers.select(*[F.col(f"`{c}`") for c in fields])
+    for c in fields:
+        kept = kept.filter(~_missing(kept, c))
+    return kept
 
 
 def _missing(df: DataFrame, name: str):
@@ -107,6 +121,11 @@ def _p(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "passengers")
 
 
+def passenger_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers whose name starts with one of the patterns."""
+    return search_names(_p(spark, data_dir))
+
+
 def passenger_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_parts(_p(spark, data_dir))
 
@@ -137,6 +156,10 @@ def passenger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MALE_NAMES_SQL = "SELECT name, sex FROM passengers WHERE sex IS NOT NULL AND starts_with(sex, 'male')"
 
+NAME_SEARCH_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS pattern_no, name, sex FROM passengers WHERE regexp_matches(name, '^(?:{p})')"
+    for i, p in enumerate(NAME_PATTERNS, start=1))
+
 NAME_PARTS_SQL = """
 WITH p AS (
   SELECT name, strpos(name, ',') AS c,

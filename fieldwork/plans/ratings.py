@@ -233,6 +233,22 @@ def zip_parts(raters: DataFrame) -> DataFrame:
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
 
+def cohort_retention(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Users by the month of their first rating, and how many of them rated in each later month.
+
+    Ratings are reduced to one row per user and month before anything is
+    ordered, so the busiest user has as many rows as months.
+    """
+    month = F.trunc(epoch_to_date(F.col("rated_at")), "month")
+    active = matched_ratings(ratings, movies).select("user_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    month_no = F.months_between("month", "cohort_month").cast("int")
+    users = (active.withColumn("cohort_month", first).groupBy("cohort_month", month_no.alias("month_no"))
+             .agg(F.count(F.lit(1)).alias("users")))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("users"))).over(Window.partitionBy("cohort_month"))
+    return users.withColumn("share", F.col("users") / size)
+
+
 def _rm(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "movies")
 
@@ -301,6 +317,11 @@ def popular_movies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_movies(*_rm(spark, data_dir))
 
 
+def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users keep rating in the months after their first rating."""
+    return cohort_retention(*_rm(spark, data_dir))
+
+
 def raters_zip_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_parts(load_table(spark, data_dir, "raters"))
 
@@ -440,6 +461,15 @@ SELECT movie_id, title, CAST(n AS BIGINT) AS n_approx, n / (SELECT sum(n) FROM c
 FROM c WHERE n >= 0.005 * (SELECT sum(n) FROM c)
 """
 
+COHORT_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', date) AS month FROM ({ENRICHED_RATINGS_SQL})),
+cohorts AS (SELECT user_id, min(month) AS cohort_month FROM active GROUP BY ALL)
+SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS month_no, CAST(count(*) AS BIGINT) AS users,
+       count(*) / (SELECT count(*) FROM cohorts k WHERE k.cohort_month = c.cohort_month) AS share
+FROM active a JOIN cohorts c ON a.user_id IS NOT DISTINCT FROM c.user_id GROUP BY c.cohort_month, a.month
+"""
+
 ZIP_PARTS_SQL = """
 SELECT user_id, zip_code,
        CASE WHEN strpos(zip_code, '-') > 0 THEN substr(zip_code, 1, strpos(zip_code, '-') - 1) ELSE zip_code END AS zip5,

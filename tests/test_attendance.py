@@ -28,6 +28,8 @@ CASES = [
     ("device_swipe_full_join", attendance.READER_SWIPE_FULL_SQL),
     ("swipe_global_numbering", attendance.GLOBAL_NUMBERING_SQL),
     ("device_hourly_traffic", attendance.HOURLY_TRAFFIC_SQL),
+    ("swipe_log_lines", attendance.SWIPE_LOG_SQL),
+    ("attendance_shift_time", attendance.SHIFT_TIME_SQL),
 ]
 
 

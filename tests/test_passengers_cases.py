@@ -12,6 +12,7 @@ from oracle import assert_same_rows
 
 CASES = [
     (passengers, "passenger_name_parts", passengers.NAME_PARTS_SQL),
+    (passengers, "passenger_name_search", passengers.NAME_SEARCH_SQL),
     (passengers, "passenger_fill_missing", passengers.FILL_MISSING_SQL),
     (passengers, "passenger_drop_incomplete", passengers.DROP_INCOMPLETE_SQL),
     (passengers, "passenger_column_profile", passengers.COLUMN_PROFILE_SQL),
@@ -20,6 +21,8 @@ CASES = [
     (cases, "case_counts_by_product", cases.PRODUCT_COUNTS_SQL),
     (cases, "case_opened_time_parse", cases.OPENED_TIME_PARSE_SQL),
     (cases, "case_resolution_days", cases.RESOLUTION_DAYS_SQL),
+    (cases, "case_backlog_by_month", cases.BACKLOG_SQL),
+    (cases, "case_change_log", cases.CHANGE_LOG_SQL),
     (cases, "case_latest_state_from_tables", cases.LATEST_STATE_SQL),
 ]
 
@@ -31,6 +34,14 @@ def test_matches_reference_sql(spark, request, folder, module, name, sql):
     assert_same_rows(getattr(module, name)(spark, data_dir), sql, data_dir)
 
 
+def test_cleaning_takes_names_with_dots(spark):
+    df = spark.createDataFrame([("a", None), (None, 1.0), ("b", float("nan"))], "`home.dest` string, `body.no` double")
+    filled = [r["home.dest"] for r in passengers.fill_missing_text(df).collect()]
+    assert filled == ["a", "unknown", "b"]
+    assert passengers.drop_incomplete(df, ["home.dest", "body.no"]).collect() == []
+    assert passengers.drop_incomplete(df, ["home.dest"]).count() == 2
+
+
 def test_male_filter_is_a_prefix_match(spark):
     df = spark.createDataFrame([("a", "male"), ("b", "female"), ("c", None), ("d", "Male "), ("e", "male ")],
                                "name string, sex string")

@@ -25,6 +25,7 @@ CASES = [
     ("ratings_by_rater_profile", ratings.RATER_PROFILE_SQL),
     ("movie_release_year_counts", ratings.RELEASE_YEAR_COUNTS_SQL),
     ("raters_zip_parts", ratings.ZIP_PARTS_SQL),
+    ("rater_cohort_retention", ratings.COHORT_RETENTION_SQL),
 ]
 
 

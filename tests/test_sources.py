@@ -55,6 +55,15 @@ def test_delimiters_are_detected_per_file(spark, tmp_path):
     assert got == {"a.csv": (",", 2, 2), "b.csv": ("\t", 3, 2), "c.csv": (";", 3, 3)}
 
 
+def test_one_column_uneven_and_multiline_files(spark, tmp_path):
+    one = _write(os.path.join(tmp_path, "one column.csv"), "name\nx\ny\n")
+    uneven = _write(os.path.join(tmp_path, "uneven.csv"), "a,b\n1,2,3\n4,5,6\n7,8,9\n")
+    broken = _write(os.path.join(tmp_path, "broken.csv"), 'a;b\n1;"x\ny"\n2;z\n3;w\n')
+    got = {r.file_name: (r.delimiter, r.columns, r.rows)
+           for r in intake.read_csv_auto(spark, [one, uneven, broken]).collect()}
+    assert got == {"one column.csv": (",", 1, 2), "uneven.csv": (",", 2, 3), "broken.csv": (";", 2, 3)}
+
+
 def test_json_schema_report(spark, tmp_path):
     path = _write(os.path.join(tmp_path, "p.json"), '{"pclass": 1, "age": 2.5, "name": "a"}\n{"pclass": 3}\n')
     report = {r.name: (r.type, r.nullable) for r in intake.describe_schema(read_json_records(spark, path)).collect()}
