@@ -30,6 +30,28 @@ def geojson_polygons(geometry_text: Column) -> Column:
     )
 
 
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def great_circle_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Column:
+    """Metres between two points given in degrees, on a sphere."""
+    half = (F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
+            + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lng2 - lng1) / 2), 2))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+
+
+def ring_length_m(ring: Column) -> Column:
+    """Metres along a ring of degrees, the closing edge included."""
+    n = F.size(ring)
+
+    def leg(i):
+        a, b = F.get(ring, F.pmod(i - 1, n)), F.get(ring, i)
+        return great_circle_m(a[0], a[1], b[0], b[1])
+
+    legs = F.transform(F.sequence(F.lit(0), n - 1), leg)
+    return F.when(n > 1, F.aggregate(legs, F.lit(0.0), lambda total, x: total + x)).otherwise(F.lit(0.0))
+
+
 def has_area(ring: Column) -> Column:
     """A ring needs three distinct vertices to enclose anything."""
     return F.coalesce(F.size(F.array_distinct(ring)) >= 3, F.lit(False))

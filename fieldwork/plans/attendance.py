@@ -312,9 +312,12 @@ def attendance_overtime_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # A reader-day below this share of the reader's median day is flagged.
 FAULT_SHARE = 0.2
+# Where fewer swipes than this are usual, a quiet day is chance and says nothing about the reader.
+FAULT_LEAST_USUAL = 10
 
 
-def reader_fault_days(valid: DataFrame, share: float = FAULT_SHARE) -> DataFrame:
+def reader_fault_days(valid: DataFrame, share: float = FAULT_SHARE,
+                      least_usual: int = FAULT_LEAST_USUAL) -> DataFrame:
     """Per reader and day: swipes, the reader's median for that weekday, their ratio, and whether it looks faulty.
 
     A reader has a row for every day since its first swipe on which any reader
@@ -334,7 +337,7 @@ def reader_fault_days(valid: DataFrame, share: float = FAULT_SHARE) -> DataFrame
              .agg(F.percentile_approx("n", 0.5, 10000).cast("bigint").alias("usual_n")))
     return (daily.join(usual, ["device_id", "_weekday"])
             .select("device_id", "work_date", "n", "usual_n", F.try_divide("n", "usual_n").alias("ratio"),
-                    (F.col("n") < F.lit(share) * F.col("usual_n")).alias("suspect")))
+                    ((F.col("usual_n") >= least_usual) & (F.col("n") < F.lit(share) * F.col("usual_n"))).alias("suspect")))
 
 
 def attendance_reader_fault_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,7 +540,7 @@ daily AS (
   FROM seen s JOIN (SELECT DISTINCT work_date FROM v) d ON d.work_date >= s.first_day),
 usual AS (SELECT device_id, isodow(work_date) AS weekday, quantile_disc(n, 0.5) AS usual_n FROM daily GROUP BY ALL)
 SELECT d.device_id, d.work_date, CAST(d.n AS BIGINT) AS n, CAST(u.usual_n AS BIGINT) AS usual_n,
-       d.n / nullif(u.usual_n, 0) AS ratio, d.n < 0.2 * u.usual_n AS suspect
+       d.n / nullif(u.usual_n, 0) AS ratio, u.usual_n >= 10 AND d.n < 0.2 * u.usual_n AS suspect
 FROM daily d JOIN usual u ON d.device_id = u.device_id AND isodow(d.work_date) = u.weekday
 """
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import is_ascii_digits
-from fieldwork.functions.time import parse_first_format
+from fieldwork.functions.time import parse_first_format, parse_wall_clock
+from fieldwork.sources.files import read_csv_with_header
 from fieldwork.tables import load_table
 
 OPENED_FORMATS = ["yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy HH:mm"]
@@ -113,6 +114,42 @@ def change_log(cases: DataFrame) -> DataFrame:
             .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
+# Columns of a support-case export, in export order (the tie-break order of versions).
+CASE_COLUMNS = [
+    "case_id", "product", "case_number", "account_site", "opened_at", "closed_at", "case_owner", "service_org",
+    "owner_company", "market", "serial_number", "material", "material_number", "equipment", "equipment_no",
+    "analyzer_type", "subject", "description", "analysis_steps", "workaround", "solution_proposal", "solution",
+    "language", "issue", "issue_description", "case_class", "component", "fault_condition", "error_code",
+    "opened_date", "opened_month", "opened_year", "days_open", "category",
+]
+# Headings that the export writes with a dot.
+DOTTED_HEADINGS = {"opened_date": "Opened.Date", "opened_month": "Opened.month", "opened_year": "Opened.year",
+                   "days_open": "days.open"}
+EXPORT_HEADINGS = [DOTTED_HEADINGS.get(c, c) for c in CASE_COLUMNS]
+
+
+def clean_exports(exports: DataFrame) -> DataFrame:
+    """Distinct exported rows with a tidy product name, a typed opening date and typed days open."""
+    product = F.upper(F.trim("product"))
+    opened, days = F.col("`Opened.Date`"), F.col("`days.open`")
+    cleaned = {"product": F.coalesce(F.nullif(product, F.lit("")), F.lit("unknown")),
+               "Opened.Date": F.to_date(parse_wall_clock(opened, "yyyy-MM-dd")),
+               "days.open": F.when(is_ascii_digits(days), days.try_cast("bigint"))}
+    return exports.distinct().select(*[cleaned.get(c, F.col(f"`{c}`")).alias(c) for c in exports.columns])
+
+
+def export_intake(spark: SparkSession, exports: str, out_path: str) -> DataFrame:
+    """Whole case intake: CSV exports in, one cleaned table under the original headings out.
+
+    Empty fields are null and quoted text may hold line breaks. Returns the
+    written table's main columns.
+    """
+    schema = ", ".join(f"`{c}` string" for c in EXPORT_HEADINGS)
+    clean_exports(read_csv_with_header(spark, exports, schema=schema, multiline=True)).write.parquet(out_path)
+    return spark.read.parquet(out_path).select("case_id", "product", F.col("`Opened.Date`").alias("opened_on"),
+                                               F.col("`days.open`").alias("days_open"), "description")
+
+
 def case_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open cases per product at the end of every month."""
     return backlog_by_month(load_table(spark, data_dir, "support_cases"))
@@ -171,14 +208,12 @@ WITH t AS (SELECT case_id, opened_at, {_case_time_sql("opened_at")} AS opened_ts
 SELECT case_id, opened_at, opened_ts, closed_ts, opened_ts IS NOT NULL AS ok FROM t
 """
 
-# Columns of a support-case export, in export order (the tie-break order of versions).
-CASE_COLUMNS = [
-    "case_id", "product", "case_number", "account_site", "opened_at", "closed_at", "case_owner", "service_org",
-    "owner_company", "market", "serial_number", "material", "material_number", "equipment", "equipment_no",
-    "analyzer_type", "subject", "description", "analysis_steps", "workaround", "solution_proposal", "solution",
-    "language", "issue", "issue_description", "case_class", "component", "fault_condition", "error_code",
-    "opened_date", "opened_month", "opened_year", "days_open", "category",
-]
+CLEAN_EXPORTS_SQL = f"""
+SELECT case_id, coalesce(nullif(upper(trim(product)), ''), 'unknown') AS product,
+       CASE WHEN regexp_full_match(opened_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(opened_date AS DATE) END AS opened_on,
+       CASE WHEN regexp_full_match(days_open, '[0-9]+') THEN TRY_CAST(days_open AS BIGINT) END AS days_open, description
+FROM (SELECT DISTINCT {", ".join(f"nullif({c}, '') AS {c}" for c in CASE_COLUMNS)} FROM support_cases)
+"""
 
 KEPT_VERSIONS_SQL = f"""
 WITH ranked AS (

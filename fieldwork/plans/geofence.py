@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import row_to_text
-from fieldwork.functions.geometry import geojson_polygons, ring_bounds, usable_point
+from fieldwork.functions.geometry import geojson_polygons, great_circle_m, has_area, ring_bounds, ring_length_m, \
+    usable_point
 from fieldwork.functions.time import micros_between, seconds_between
 from fieldwork.operators.sequence import fill_forward, time_chunks, with_neighbours
 from fieldwork.operators.spatial import ZoneIndex, build_zone_index, zone_matches, zones_containing
@@ -121,13 +122,51 @@ def dwell_quantiles(visit_rows: DataFrame) -> DataFrame:
                     F.col("_q")[1].cast("bigint").alias("p90_seconds")))
 
 
-def quarantine(pings: DataFrame) -> DataFrame:
-    """Rows whose coordinates cannot be used, with the first failing reason."""
+def coordinate_fault():
+    """Why a ping's coordinates cannot be used; null when they can."""
     lat, lng = F.col(LAT), F.col(LNG)
-    reason = (F.when(lat.isNull() | lng.isNull() | F.isnan(lat) | F.isnan(lng), "missing")
+    return (F.when(lat.isNull() | lng.isNull() | F.isnan(lat) | F.isnan(lng), "missing")
               .when((lat < -90) | (lat > 90) | (lng < -180) | (lng > 180), "out_of_range")
               .when((lat == 0) & (lng == 0), "null_island"))
-    return pings.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def quarantine(pings: DataFrame) -> DataFrame:
+    """Rows whose coordinates cannot be used, with the first failing reason."""
+    return pings.withColumn("reason", coordinate_fault()).filter(F.col("reason").isNotNull())
+
+
+def daily_distance(pings: DataFrame) -> DataFrame:
+    """Distance travelled and top speed per device and day, over distinct pings with usable coordinates.
+
+    A leg leads from a device's previous ping, however old, and counts for the day of the later one.
+    """
+    usable = pings.distinct().filter(coordinate_fault().isNull()).select("device_id", "event_time", LAT, LNG)
+    seq = with_neighbours(time_chunks(usable, ["device_id"], "event_time"), by=["device_id"], chunk="_chunk",
+                          order=["event_time", LAT, LNG], carry=[], prev="_prev", next=None)
+    prev = F.col("_prev")
+    meters = great_circle_m(prev[LNG], prev[LAT], F.col(LNG), F.col(LAT))
+    seconds = micros_between(prev["event_time"], F.col("event_time")) / F.lit(1e6)
+    return (seq.select("device_id", F.to_date("event_time").alias("day"), meters.alias("_m"), seconds.alias("_s"))
+            .groupBy("device_id", "day")
+            .agg(F.count(F.lit(1)).alias("pings"), F.coalesce(F.sum("_m"), F.lit(0.0)).alias("meters"),
+                 F.max(F.when(F.col("_s") > 0, F.col("_m") / F.col("_s") * 3.6)).alias("max_kmh")))
+
+
+def geometry_report(geofences: DataFrame) -> DataFrame:
+    """Per zone: why it cannot match anything (null if it can), its polygon parts, open rings and perimeter."""
+    polygons = geojson_polygons(F.col("geometry"))
+    rings = F.transform("_polygons", lambda p: F.coalesce(F.get(p, 0), F.array().cast("array<array<double>>")))
+    readable = F.col("_polygons").isNotNull() & ~F.exists("_polygons", lambda p: p.isNull())
+    problem = (F.when(F.col("geometry").isNull(), "missing").when(~readable, "unreadable")
+               .when(F.exists("_rings", lambda r: ~has_area(r)), "too_few_points"))
+    is_open = F.filter("_rings", lambda r: F.get(r, 0) != F.get(r, F.size(r) - 1))
+    length = F.aggregate("_rings", F.lit(0.0), lambda total, r: total + ring_length_m(r))
+    return (geofences.select("zone_id", "geometry", polygons.alias("_polygons"))
+            .withColumn("_rings", F.when(readable, rings))
+            .select("zone_id", problem.alias("problem"),
+                    *[F.coalesce(size.cast("bigint"), F.lit(0)).alias(name) for name, size in
+                      [("polygons", F.array_size("_rings")), ("open_rings", F.array_size(is_open))]],
+                    F.coalesce(length, F.lit(0.0)).alias("perimeter_m")))
 
 
 def dedup_pings(pings: DataFrame) -> DataFrame:
@@ -228,6 +267,16 @@ def zone_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dwell_quantiles(visits(pings, zone_index(zones)))
 
 
+def device_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement per device and day; impossible speeds point at broken trackers."""
+    return daily_distance(load_table(spark, data_dir, "location_pings"))
+
+
+def zone_geometry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometry check of every zone."""
+    return geometry_report(load_table(spark, data_dir, "geofences"))
+
+
 def ping_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(load_table(spark, data_dir, "location_pings"))
 
@@ -252,6 +301,24 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+def _great_circle_sql(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
+    return (f"12742000 * asin(least(1, sqrt(power(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) "
+            f"* cos(radians({lat2})) * power(sin(radians({lng2} - {lng1}) / 2), 2))))")
+
+
+DAILY_DISTANCE_SQL = f"""
+WITH p AS (SELECT device_id, event_time, device_location_lat AS lat, device_location_lng AS lng
+           FROM (SELECT DISTINCT * FROM location_pings)
+           WHERE abs(device_location_lat) <= 90 AND abs(device_location_lng) <= 180
+             AND NOT (device_location_lat = 0 AND device_location_lng = 0)),
+seq AS (SELECT *, lag(lat) OVER w AS lat0, lag(lng) OVER w AS lng0, lag(event_time) OVER w AS t0
+        FROM p WINDOW w AS (PARTITION BY device_id ORDER BY event_time, lat, lng)),
+legs AS (SELECT *, {_great_circle_sql("lng0", "lat0", "lng", "lat")} AS m, (epoch_us(event_time) - epoch_us(t0)) / 1e6 AS s FROM seq)
+SELECT device_id, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS pings, coalesce(sum(m), 0) AS meters,
+       max(m / s * 3.6) FILTER (WHERE s > 0) AS max_kmh
+FROM legs GROUP BY ALL
+"""
+
 PING_DEDUP_SQL = """
 SELECT device_id, event_time, received_at, device_location_lat, device_location_lng, accuracy_m, provider,
        CAST(count(*) AS BIGINT) AS copies

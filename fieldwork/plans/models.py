@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.operators.joins import broadcast_if_small
+from fieldwork.operators.sequence import with_global_row_number
 from fieldwork.plans.ratings import complete_movies, latest_per_pair
 from fieldwork.session import checkpoint_root
 
@@ -78,38 +80,70 @@ def survival_model_job(spark: SparkSession, passengers: DataFrame, model_path: s
 
 
 TOP_K = 10
+# Users are grouped around this many typical tastes to choose the movies worth scoring.
+TASTES = 32
+# Unrated movies scored per user; rated ones come on top.
+CANDIDATES = 100
+RATINGS_PER_BLOCK = 1_000_000
+
+
+def numbered(df: DataFrame, column: str, out: str) -> DataFrame:
+    """The distinct values of a column, each with an integer of its own as the ALS model needs them."""
+    return with_global_row_number(df.select(column).distinct(), [column], out).withColumn(out, F.col(out).cast("int"))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def candidate_movies(users: DataFrame, movies: DataFrame, rated: DataFrame, tastes: int, candidates: int,
+                     seed: int) -> DataFrame:
+    """(user, movie) pairs worth scoring, as many per user as they rated plus ``candidates``.
+
+    Users are clustered by their factors, and each cluster centre ranks all
+    movies. A user takes the head of the centre's list, long enough that
+    ``candidates`` movies remain without the rated ones. The pairs grow with
+    ratings and users, not with users times movies.
+    """
+    vectors = users.select("id", "features", array_to_vector("features").alias("_vector"))
+    clusters = KMeans(k=tastes, seed=seed, featuresCol="_vector", predictionCol="taste").fit(vectors)
+    centres = F.array(*[F.struct(F.lit(i).alias("taste"), F.lit([float(x) for x in c]).alias("centre"))
+                        for i, c in enumerate(clusters.clusterCenters())])
+    best_first = Window.partitionBy("taste").orderBy(F.col("_liking").desc(), "movie")
+    lists = (movies.select(F.col("id").alias("movie"), F.col("features").alias("movie_features"), F.inline(centres))
+             .withColumn("_liking", _dot(F.col("centre"), F.col("movie_features")))
+             .select("taste", F.row_number().over(best_first).alias("place"), "movie", "movie_features"))
+    length = F.sequence(F.lit(1), (F.col("_rated") + candidates).cast("int"))
+    wanted = (clusters.transform(vectors).join(rated.groupBy(F.col("user").alias("id")).agg(
+        F.count(F.lit(1)).alias("_rated")), "id")
+              .select(F.col("id").alias("user"), F.col("features").alias("user_features"), "taste",
+                      F.explode(length).alias("place")))
+    return wanted.join(lists, ["taste", "place"]).join(rated, ["user", "movie"], "left_anti")
 
 
 def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank: int = 12, max_iter: int = 10,
-                     reg: float = 0.1, seed: int = SEED) -> DataFrame:
-    """ALS factors from each user's current rating per movie; ``k`` unrated movies per user.
+                     reg: float = 0.1, tastes: int = TASTES, candidates: int = CANDIDATES,
+                     seed: int = SEED) -> DataFrame:
+    """``k`` unrated movies per user by ALS factors, learned from each user's current rating per movie.
 
-    Users are grouped by how many movies they rated, in powers of two; each
-    group asks the model for ``k`` plus the group's bound, so after removing
-    rated movies at least ``k`` remain whenever the catalogue allows. The number
-    of groups is logarithmic in the catalogue size.
+    Every user gets ``k`` movies if the catalogue holds that many unrated ones.
     """
     checkpoint_root(ratings.sparkSession)
     ids = broadcast_if_small(complete_movies(movies).select("movie_id"))
-    current = (latest_per_pair(ratings).join(ids, "movie_id", "left_semi")
-               .select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"), F.col("rating").cast("float"))
-               .checkpoint(eager=True))
-    model = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank, maxIter=max_iter,
-                regParam=reg, seed=seed, nonnegative=True, coldStartStrategy="drop").fit(current)
-    rated = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-    grouped = rated.withColumn("_group", F.ceil(F.log2(F.col("_rated") + 1)).cast("int"))
-    groups = sorted(r[0] for r in grouped.select("_group").distinct().collect())
-    picks = None
-    for g in groups:
-        users = grouped.filter(F.col("_group") == g).select("user_id")
-        recs = (model.recommendForUserSubset(users, k + 2 ** g)
-                .select("user_id", F.explode("recommendations").alias("r"))
-                .select("user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("score")))
-        picks = recs if picks is None else picks.unionByName(recs)
-    unrated = picks.join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
-    return (unrated.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"), "score"))
+    kept = latest_per_pair(ratings).join(ids, "movie_id", "left_semi").filter("user_id IS NOT NULL")
+    user_numbers, movie_numbers = numbered(kept, "user_id", "user"), numbered(kept, "movie_id", "movie")
+    current = (kept.join(user_numbers, "user_id").join(movie_numbers, "movie_id")
+               .select("user", "movie", F.col("rating").cast("float")).checkpoint(eager=True))
+    blocks = max(10, current.count() // RATINGS_PER_BLOCK)
+    model = ALS(userCol="user", itemCol="movie", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
+                seed=seed, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks).fit(current)
+    pairs = candidate_movies(model.userFactors, model.itemFactors, current.select("user", "movie"), tastes,
+                             max(k, candidates), seed)
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("movie"))
+    return (pairs.select("user", "movie", _dot(F.col("user_features"), F.col("movie_features")).alias("score"))
+            .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .join(user_numbers, "user").join(movie_numbers, "movie")
+            .select("user_id", "rank", "movie_id", "score"))
 
 
 def passenger_survival_model(spark: SparkSession, data_dir: str, model_path: str | None = None,

@@ -103,14 +103,20 @@ def class_counts(passengers: DataFrame) -> DataFrame:
     return passengers.groupBy("pclass").agg(F.count(F.lit(1)).alias("n"))
 
 
-def sheet_intake(spark: SparkSession, workbooks: str) -> dict[str, DataFrame]:
-    """Whole spreadsheet intake: load every workbook, report the schema, list classes, count per class."""
+def sheet_intake(spark: SparkSession, workbooks: str, out_dir: str) -> DataFrame:
+    """Whole spreadsheet intake: load every workbook, report the schema, list classes, count per class.
+
+    Writes ``schema``, ``classes`` and ``class_counts`` under ``out_dir`` and returns the counts.
+    """
     from fieldwork.plans.intake import describe_schema
     from fieldwork.sources.workbook import read_workbooks
 
     table = read_workbooks(spark, workbooks)
-    return {"table": table, "schema": describe_schema(table),
-            "classes": table.select("pclass").distinct(), "class_counts": class_counts(table)}
+    reports = {"schema": describe_schema(table), "classes": table.select("pclass").distinct(),
+               "class_counts": class_counts(table)}
+    for name, report in reports.items():
+        report.write.parquet(f"{out_dir.rstrip('/')}/{name}")
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/class_counts")
 
 
 # ---------------------------------------------------------------------------

@@ -3,8 +3,7 @@
 Workbooks are read as binary files, one task per workbook, and decoded with
 the standard library (an ``.xlsx`` file is a zip of XML parts). Every cell is
 kept as text; the header row names the columns, empty cells are null, and
-column types are then inferred by Spark with one ``try_cast`` aggregate over
-all rows: int, then bigint, then double, else string. The legacy binary
+column types are then inferred by Spark over all rows. The legacy binary
 ``.xls`` format is not decoded; pass another ``decode`` function for it.
 """
 
@@ -20,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.session import checkpoint_root
+from fieldwork.sources.inference import typed_by_content
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -88,31 +90,13 @@ def workbook_cells(spark: SparkSession, path: str, decode: Callable[[bytes], lis
     return spread.mapInPandas(_decode_batches(decode), CELLS_SCHEMA)
 
 
-_CANDIDATE_TYPES = ("int", "bigint", "double")
-
-
-def _infer(column) -> list:
-    """Aggregates: any value present, then whether every present value casts to each candidate type."""
-    present = column.isNotNull()
-    return [F.bool_or(present)] + [F.bool_and(~present | column.try_cast(t).isNotNull()) for t in _CANDIDATE_TYPES]
-
-
 def read_workbooks(spark: SparkSession, path: str,
                    decode: Callable[[bytes], list[list[str | None]]] = decode_xlsx) -> DataFrame:
     """All workbooks as one table: header from the first row, empty cells null, types inferred."""
-    cells = workbook_cells(spark, path, decode)
-    # Column names come from the header rows: one short list per workbook.
-    headers = {tuple(r["cells"]) for r in cells.filter(F.col("row_index") == 0).select("cells").collect()}
+    checkpoint_root(spark)
+    cells = workbook_cells(spark, path, decode).checkpoint(eager=True)  # each workbook is decoded once
+    headers = [r["cells"] for r in cells.filter(F.col("row_index") == 0).select("cells").distinct().limit(2).collect()]
     if len(headers) != 1:
-        raise ValueError(f"workbooks disagree on their header rows: {sorted(headers)[:2]}")
-    names = list(next(iter(headers)))
-    body = cells.filter(F.col("row_index") > 0).select(
-        *[F.get(F.col("cells"), i).alias(name) for i, name in enumerate(names)])
-    checks = body.agg(*[c for name in names for c in _infer(F.col(f"`{name}`"))]).first()
-    width = 1 + len(_CANDIDATE_TYPES)
-    typed = []
-    for i, name in enumerate(names):
-        present, *fits = checks[width * i: width * (i + 1)]
-        kind = next((t for t, ok in zip(_CANDIDATE_TYPES, fits) if present and ok), "string")
-        typed.append(F.col(f"`{name}`").try_cast(kind).alias(name))
-    return body.select(*typed)
+        raise ValueError(f"workbooks must share one header row, found: {headers}")
+    return typed_by_content(cells.filter(F.col("row_index") > 0).select(
+        *[F.get(F.col("cells"), i).alias(name) for i, name in enumerate(headers[0])]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 
 import pandas as pd
@@ -78,7 +79,27 @@ def test_zone_rings_keep_every_part(spark):
     assert rows[(1, 1)].min_lng == 5.0 and rows[(4, 0)].ring == [[0.0, 0.0], [2.0, 0.0], [2.0, 2.0]]
 
 
+def test_geometry_report(spark):
+    square = [[0, 0], [1, 0], [1, 1], [0, 1]]
+    shapes = [
+        None, "no json", {"type": "Point", "coordinates": [1, 2]}, {"type": "Polygon", "coordinates": [square]},
+        {"type": "Polygon", "coordinates": [[*reversed(square), square[-1]]]},
+        {"type": "MultiPolygon", "coordinates": [[square], [[[0, 0], [1, 0], [0, 0]]]]},
+        {"type": "Polygon", "coordinates": [[]]},
+    ]
+    rows = [(i, s if s is None or isinstance(s, str) else json.dumps(s)) for i, s in enumerate(shapes)]
+    report = geofence.geometry_report(spark.createDataFrame(rows, "zone_id bigint, geometry string"))
+    got = {r.zone_id: (r.problem, r.polygons, r.open_rings, round(r.perimeter_m)) for r in report.collect()}
+    degree = 6_371_000 * math.pi / 180
+    top = 2 * 6_371_000 * math.asin(math.cos(math.radians(1)) * math.sin(math.radians(0.5)))
+    around = round(3 * degree + top)
+    assert got == {0: ("missing", 0, 0, 0), 1: ("unreadable", 0, 0, 0), 2: ("unreadable", 0, 0, 0),
+                   3: (None, 1, 1, around), 4: (None, 1, 0, around),
+                   5: ("too_few_points", 2, 1, round(5 * degree + top)), 6: ("too_few_points", 1, 0, 0)}
+
+
 @pytest.mark.parametrize("name,sql", [("ping_quarantine", geofence.PING_QUARANTINE_SQL),
+                                      ("device_daily_distance", geofence.DAILY_DISTANCE_SQL),
                                       ("ping_dedup", geofence.PING_DEDUP_SQL)])
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 def test_location_cleaning(spark, request, folder, name, sql):
@@ -154,8 +175,6 @@ def test_zone_counts_and_daily_devices(spark, tiny):
 
 
 def test_dwell_quantiles_follow_the_visits(spark, tiny):
-    import math
-
     visits = pd.DataFrame(_visits_by_hand(tiny), columns=["device_id", "zone_id", "start", "end", "pings"])
     visits["seconds"] = [int((e - s).total_seconds()) for s, e in zip(visits.start, visits.end)]
     got = {r.zone_id: r for r in geofence.zone_dwell_quantiles(spark, tiny).collect()}

@@ -6,6 +6,7 @@ import os
 
 from fieldwork.plans import intake
 from fieldwork.sinks.files import write_csv, write_report
+from fieldwork.sources.inference import typed_by_content
 from fieldwork.sources.files import read_csv_positional, read_csv_with_header, read_gzip_csv_folder, \
     read_json_records, read_lines
 
@@ -28,6 +29,13 @@ def test_header_csv_keeps_quoted_commas_and_nulls(spark, tmp_path):
     assert typed == {"pclass": "int", "name": "string", "sex": "string", "home_dest": "string"}
 
 
+def test_types_follow_all_values(spark):
+    rows = [("1", "2147483648", "1.5", "x", None, "true", "2024-01-01", "7"), ("-2", "1", "3", "4", "", "", "", "")]
+    typed = typed_by_content(spark.createDataFrame(rows, "a string, `b.c` string, d string, e string, f string, "
+                                                         "g string, h string, i string"))
+    assert [t for _, t in typed.dtypes] == ["int", "bigint", "double", "string", "string", "string", "string", "int"]
+
+
 def test_headerless_csv_round_trip_keeps_blanks(spark, tmp_path):
     df = spark.createDataFrame([(1, "in", " lobby, east "), (2, None, 'say "hi"'), (3, "out ", "")],
                                "device_id bigint, status string, location string")
