@@ -26,15 +26,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     """Mark ``df`` for broadcast only when its size is known to be small.
 
     First the planned size is checked (no job runs); when that estimate is
-    missing or large, at most ``max_rows + 1`` rows are counted, so the check
-    stays cheap even when the table turns out to be large. Large tables are
-    returned unmarked and joined by shuffling.
+    missing or large, at most ``max_rows + 1`` rows are counted and measured, so
+    the check stays cheap even when the table turns out to be large. Large
+    tables are returned unmarked and joined by shuffling.
     """
     estimate = planned_bytes(df)
     if estimate is not None and estimate <= max_bytes:
         return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(8))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width.cast("bigint"))).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
 
 
 def zip_by_rank(left: DataFrame, right: DataFrame, rank_col: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldwork.functions.text import is_ascii_digits
 from fieldwork.functions.time import parse_first_format, parse_wall_clock
@@ -45,13 +46,17 @@ def preference(columns: list[str]) -> Column:
                     *[F.col(f"`{c}`").cast("string").alias(f"_k{i}") for i, c in enumerate(columns)])
 
 
+def preferred_row(best: Column, schema: StructType) -> list[Column]:
+    """The columns of the version that holds the greatest :func:`preference`."""
+    return [best[f"_k{i}"].cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+
+
 def kept_versions(cases: DataFrame) -> DataFrame:
     """One row per case id: its preferred version (all columns) and the number of distinct versions."""
-    cols = cases.columns
-    best = F.max(F.struct(preference(cols).alias("_pref"), F.struct(*[F.col(f"`{c}`") for c in cols]).alias("_row")))
     return (cases.groupBy("case_id")
-            .agg(best.alias("_best"), F.count_distinct(version_id(cols)).alias("versions"))
-            .select(*[F.col("_best._row")[c].alias(c) for c in cols], "versions"))
+            .agg(F.max(preference(cases.columns)).alias("_best"),
+                 F.count_distinct(version_id(cases.columns)).alias("versions"))
+            .select(*preferred_row(F.col("_best"), cases.schema), "versions"))
 
 
 def resolution_days(cases: DataFrame) -> DataFrame:

@@ -80,6 +80,9 @@ def column_profile(df: DataFrame) -> DataFrame:
     ])
     per_value = (df.select(F.inline(cells))
                  .groupBy("column_name", "value", "missing").agg(F.count(F.lit(1)).alias("n")))
+    # Every column has a row, also in an empty table.
+    none = df.sparkSession.createDataFrame([(c, None, True, 0) for c in df.columns], per_value.schema)
+    per_value = per_value.unionByName(none)
     return (per_value.groupBy("column_name")
             .agg(F.sum("n").cast("bigint").alias("rows"),
                  F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fieldwork.functions.time import micros_between
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.spatial import ZoneIndex, zones_containing
-from fieldwork.plans.cases import preference, version_id
+from fieldwork.plans.cases import preference, preferred_row, version_id
 from fieldwork.streaming.tables import keep_greatest, latest_snapshot, merge_into, read_keyed_table, snapshot_writer
 
 # ---------------------------------------------------------------------------
@@ -93,9 +93,8 @@ SNAPSHOT_NULL = "\\N"
 
 
 def _resolve_case_versions(rows: DataFrame) -> DataFrame:
-    columns = [F.col(f"`{c}`") for c in rows.columns]
-    best = F.max(F.struct(preference(rows.columns).alias("_pref"), F.struct(*columns).alias("_row")))
-    return rows.groupBy("case_id").agg(best.alias("_best")).select("_best._row.*")
+    best = rows.groupBy("case_id").agg(F.max(preference(rows.columns)).alias("_best"))
+    return best.select(*preferred_row(F.col("_best"), rows.schema))
 
 
 def case_latest_state_job(spark: SparkSession, input_dir: str, schema: str, target_dir: str,

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fieldwork.operators import joins
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.sequence import fill_forward, with_global_row_number, with_neighbours
 
@@ -56,12 +57,14 @@ def _marked(df) -> bool:
     return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
 
 
-def test_broadcast_only_below_the_limit(spark):
+def test_broadcast_only_below_the_limit(spark, monkeypatch):
     small = spark.range(10)
     assert _marked(broadcast_if_small(small))
-    # With the size estimate ruled out, the bounded row count decides.
-    assert _marked(broadcast_if_small(small, max_rows=100, max_bytes=0))
-    assert not _marked(broadcast_if_small(small, max_rows=5, max_bytes=0))
+    # Without an estimate, the measured rows and bytes decide.
+    monkeypatch.setattr(joins, "planned_bytes", lambda df: None)
+    assert _marked(broadcast_if_small(small, max_rows=100, max_bytes=1000))
+    assert not _marked(broadcast_if_small(small, max_rows=5, max_bytes=1000))
+    assert not _marked(broadcast_if_small(small, max_rows=100, max_bytes=20))
 
 
 def test_busy_entities_get_minute_chunks_with_the_same_answer(spark):

@@ -42,6 +42,11 @@ def test_cleaning_takes_names_with_dots(spark):
     assert passengers.drop_incomplete(df, ["home.dest"]).count() == 2
 
 
+def test_profile_of_an_empty_table_lists_its_columns(spark):
+    rows = passengers.column_profile(spark.createDataFrame([], "a string, b double")).collect()
+    assert sorted(map(tuple, rows)) == [("a", 0, 0, 0), ("b", 0, 0, 0)]
+
+
 def test_male_filter_is_a_prefix_match(spark):
     df = spark.createDataFrame([("a", "male"), ("b", "female"), ("c", None), ("d", "Male "), ("e", "male ")],
                                "name string, sex string")
