@@ -1,8 +1,9 @@
 """Benchmark items in a corpus, word for word or reworded, by latent semantic search.
 
-The benchmark's TF-IDF vectors span a latent space, found by a randomised SVD
-whose products are summed over the cluster. Windows of each document are folded
-into that space; those near an item are compared with it word by word.
+Items are cut into passages that fit in a window. The passages' TF-IDF vectors
+span a latent space, found by a randomised SVD whose products are summed over
+the cluster. Windows of each document are folded into that space; those near a
+passage are compared with its whole item word by word.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ RANK = 256
 POWER_STEPS = 3
 STRIDE = 16  # words from one window to the next; a window has two strides
 LEAST_COSINE = 0.45
-LEAST_WEIGHT = 0.6  # of the lightest item's squared length, for a window worth comparing
+LEAST_WEIGHT = 0.4  # of the lightest passage's squared length, for a window worth comparing
 CERTAIN = 0.8  # share of an item's words found in order that needs no more proof
 REWORDED = 0.6  # share that counts if the answer is there too
 BLOCK_BYTES = 8 << 20  # benchmark text compared at a time
@@ -40,6 +41,12 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def passages(words: list[str]) -> list[list[str]]:
+    """``words`` cut evenly into as few pieces as fit in a window each."""
+    pieces = -(-len(words) // (2 * STRIDE))
+    return [words[len(words) * k // pieces:len(words) * (k + 1) // pieces] for k in range(pieces)]
+
+
 def common_words(masks: dict[str, int], size: int, words: Iterable[str]) -> int:
     """Length of the longest common subsequence of ``words`` and a sequence of ``size`` words.
 
@@ -68,7 +75,9 @@ class Index:
     numbers: dict[str, int]  # of the items' words; the last row of the arrays below stands for all others
     weights: np.ndarray  # squared length that each word adds to a window
     directions: np.ndarray  # each word's weighted place in the latent space
-    items: np.ndarray  # the items in it, scaled so that a window's product with one estimates their full cosine
+    passages: np.ndarray  # the items' passages in it, scaled so that a window's product with one estimates the full one
+    lengths: np.ndarray  # of the passages' full vectors
+    firsts: list[int]  # each item's first passage
     ids: list[int]
     texts: list[list[str]]
     answers: list[list[str]]
@@ -93,17 +102,17 @@ def document_frequencies(docs: DataFrame, text_col: str, vocabulary: set[str]) -
 
 
 def latent_basis(items: DataFrame, numbers: dict[str, int], idf: np.ndarray, rank: int) -> np.ndarray:
-    """Main directions of the items' TF-IDF vectors, one column each, by a randomised SVD.
+    """Main directions of the passages' TF-IDF vectors, one column each, by a randomised SVD.
 
-    Each step multiplies a thin matrix by the items' vectors and back. The tasks
+    Each step multiplies a thin matrix by the passages' vectors and back. The tasks
     hold the vectors; only sums of the size of the thin matrix leave them.
     """
     def product(basis: np.ndarray) -> np.ndarray:
         def partial(rows: Iterable) -> Iterator[np.ndarray]:
             total = np.zeros_like(basis)
             for row in rows:
-                counts = Counter(numbers[word] for word in words_of(row[0]))
-                if counts:
+                for passage in passages(words_of(row[0])):
+                    counts = Counter(numbers[word] for word in passage)
                     places, times = np.array(list(counts)), np.array(list(counts.values()))
                     vector = times * idf[places]
                     vector /= np.linalg.norm(vector)
@@ -129,17 +138,18 @@ def build_index(docs: DataFrame, items: DataFrame, *, text_col: str = "text", ra
     numbers = {word: k for k, word in enumerate(sorted({word for words in texts for word in words}))}
     frequency, documents = document_frequencies(docs, text_col, set(numbers))
     idf = np.array([np.log1p((documents + 1) / (frequency[word] + 1)) for word in numbers])
-    basis = latent_basis(items, numbers, idf, min(rank, len(rows), len(numbers)))
+    cut = [passages(words) for words in texts]
+    places = [np.array([numbers[word] for word in passage]) for pieces in cut for passage in pieces]
+    basis = latent_basis(items, numbers, idf, min(rank, len(places), len(numbers)))
     directions = np.vstack([basis * idf[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
     weights = np.append(idf**2, 0.0).astype(np.float32)
-    places = [np.array([numbers[word] for word in words]) for words in texts]
     vectors = np.array([directions[k].sum(axis=0) for k in places])
-    # Dividing by the share of an item that the space keeps makes up for what it loses, and a window
-    # can hold only so much of a long item.
-    length = np.array([np.sqrt(weights[k].sum() * min(1.0, 2 * STRIDE / len(k))) for k in places])
-    vectors *= (length / np.maximum((vectors**2).sum(axis=1), 1e-9))[:, None]
-    return Index(numbers, weights, directions, vectors, [row["item_id"] for row in rows], texts, answers,
-                 LEAST_WEIGHT * float(min(weights[k[:2 * STRIDE]].sum() for k in places)))
+    # Dividing by the share of a passage that the space keeps makes up for what it loses.
+    lengths = np.sqrt([weights[k].sum() for k in places])
+    vectors *= (lengths / np.maximum((vectors**2).sum(axis=1), 1e-9))[:, None]
+    firsts = np.cumsum([0, *map(len, cut[:-1])]).tolist()
+    return Index(numbers, weights, directions, vectors, lengths, firsts, [row["item_id"] for row in rows], texts,
+                 answers, LEAST_WEIGHT * float(min(lengths)**2))
 
 
 def search(texts: list[list[str]], index: Index, masks: list[tuple[dict[str, int], dict[str, int]]]) -> list[list[dict]]:
@@ -165,12 +175,17 @@ def search(texts: list[list[str]], index: Index, masks: list[tuple[dict[str, int
     for some in np.array_split(heavy, -(-len(heavy) // BATCH) or 1):
         vectors = folded[some]
         vectors[follows[some]] += folded[some[follows[some]] + 1]
-        near = vectors @ index.items.T >= LEAST_COSINE * np.sqrt(weights[some])[:, None]
-        for row, item in zip(*np.nonzero(near), strict=True):
+        # Against the lighter of the two, so that other words around a short item do not hide it.
+        near = vectors @ index.passages.T >= LEAST_COSINE * np.minimum(np.sqrt(weights[some])[:, None], index.lengths)
+        for row, item in zip(*np.nonzero(np.logical_or.reduceat(near, index.firsts, axis=1)), strict=True):
             text, size = owner[some[row]], len(index.texts[item])
             begin = max(0, int(some[row] - starts[text]) * STRIDE - size)
             region = texts[text][begin:begin + 2 * size + 2 * STRIDE]
             overlap = common_words(masks[item][0], size, region) / size
+            if overlap >= REWORDED and size < STRIDE:  # the region has room for so few words to lie far apart
+                overlap, begin = max((common_words(masks[item][0], size, texts[text][k:k + 2 * size]) / size, k)
+                                     for k in range(begin, begin + len(region), max(1, size // 4)))
+                region = texts[text][begin:begin + 2 * size]
             best = found[text].get(item, {"overlap": 0.0})["overlap"]
             if overlap <= max(best, REWORDED - 1e-9):
                 continue
