@@ -7,8 +7,10 @@ elements say they are.
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -31,15 +33,21 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CONTAINERS = frozenset("article aside body details dialog div dl fieldset figure footer form head header main menu nav "
                        "ol section table ul".split())
 ARTICLE = frozenset(("article", "main"))
-ASIDE = frozenset("aside dialog footer form head menu nav".split())
+ASIDE = frozenset("aside dialog footer head menu nav".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-# Words in class, id or role that mark what is not the article.
+# Names in class, id or role that mark what is not the article, also when joined with each other or with plain words.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice overlay "
     "pagination popup promo promotion recommended related replies reply search share sharing sidebar signup skip "
     "social sponsor sponsored subscribe toolbar widget".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
+REPLY_NAMES = frozenset("comment comments disqus recommended related replies reply".split())
+PLAIN_NAMES = frozenset("area bar block body bottom box buttons container inner items left links list posts primary right "
+                        "secondary section site top wrapper".split())
+# Share of its own text that must stand outside of asides, or else a named element or form is the page's frame.
+# Discussions are often longer than the article.
+LEAST_OUTSIDE = {"wrapper": 0.25, "replies": 0.05}
 
 # Hand-labelled blocks of made-up pages: words and link density of the block, of the one before and of the one after;
 # 1 inside an article, -1 inside an element that says it is something else, 0 otherwise; 1 for main text.
@@ -91,34 +99,83 @@ def block_model() -> Trees:
                      trees=1, depth=5, rate=1.0, least=20.0)
 
 
-def kind_of(tag: str, attributes: str, inside: int) -> int:
-    """1 if an element holds the article, -1 if it holds something else, else what encloses it."""
-    if inside < 0 or tag in ASIDE or (tag == "header" and inside == 0):
-        return -1
-    names = {word for text in NAMES.findall(attributes) for word in re.findall(r"[a-z]+", text.lower())}
-    if names & ASIDE_NAMES or (names & HEADER_NAMES and inside == 0):
-        return -1 if tag not in ("article", "main", "body") else inside
-    return 1 if tag in ARTICLE else inside
+def part_of(tag: str, attributes: str, in_article: bool) -> str:
+    """What an element says it holds: "main", "article", "aside", or "wrapper" or "replies" if only its name says so."""
+    if tag in ASIDE or (tag == "header" and not in_article):
+        return "aside"
+    listed = ASIDE_NAMES if in_article else ASIDE_NAMES | HEADER_NAMES
+    for text in NAMES.findall(attributes):
+        for name in text.strip("\"'").lower().split():
+            parts = set(re.findall(r"[a-z]+", name))
+            if parts & listed and parts <= listed | PLAIN_NAMES:
+                return "" if tag in ("article", "main", "body") else "replies" if parts & REPLY_NAMES else "wrapper"
+    return tag if tag in ARTICLE else "wrapper" if tag == "form" else ""
+
+
+def enclosures(parents: list[int], parts: list[str], words: list[float]) -> list[int]:
+    """For each element 1 if it is in the article, -1 if in something else, 0 if nothing tells.
+
+    ``words`` counts each element's own words outside of links. Element 0 is the
+    page; parents come before their children. Wrappers are opened, the largest
+    first, as long as too little text stands outside of asides. In an aside, a
+    main element still counts, and so does an article longer than what it competes with.
+    """
+    total = words.copy()
+    for k in range(len(parents) - 1, 0, -1):
+        total[parents[k]] += total[k]
+    holder, free, within = [0] * len(parents), words[:1] + [0.0] * (len(parents) - 1), defaultdict(list)
+    for k in range(1, len(parents)):
+        holder[k] = above = holder[parents[k]]
+        if above < 0 or parts[k] == "aside":
+            holder[k] = -1
+            continue
+        if parts[k] in LEAST_OUTSIDE:
+            within[above].append((-total[k] * LEAST_OUTSIDE[parts[k]], k))
+            holder[k] = k
+        free[holder[k]] += words[k]
+    outside, closed, opened = free[0], within[0], set()
+    heapq.heapify(closed)
+    while closed and outside < -closed[0][0]:
+        k = heapq.heappop(closed)[1]
+        opened.add(k)
+        outside += free[k]
+        for inner in within[k]:
+            heapq.heappush(closed, inner)
+
+    def marked(rivals: dict[int, float]) -> list[int]:
+        inside = [0] * len(parents)  # -2 in an aside or replies, -1 in another wrapper
+        for k in range(1, len(parents)):
+            inside[k] = above = inside[parents[k]]
+            if parts[k] == "main" or (parts[k] == "article" and (above >= 0 or total[k] > rivals[above])):
+                inside[k] = 1
+            elif parts[k] == "aside" or (parts[k] in LEAST_OUTSIDE and k not in opened):
+                inside[k] = -1 if parts[k] == "wrapper" and above > -2 else -2
+        return inside
+
+    told = sum(count for count, inside in zip(words, marked({-1: np.inf, -2: np.inf}), strict=True) if inside == 1)
+    return [max(inside, -1) for inside in marked({-1: told, -2: outside})]
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """The page's blocks with text, in order: text, link density and what encloses them."""
-    blocks, parts, linked, in_link = [], [], 0, False
-    open_elements: list[tuple[str, int]] = []
-    inside, at = 0, 0
+    blocks, pieces, linked, in_link = [], [], 0, False
+    parents, parts, words = [0], [""], [0.0]  # of the page and its containers
+    open_elements: list[tuple[str, int, bool]] = []  # with what encloses each
+    inside, in_article, at = 0, False, 0
 
     def add(text: str) -> None:
         nonlocal linked
         if text:
-            parts.append(text)
+            pieces.append(text)
             linked += len(text.split()) if in_link else 0
 
     def close() -> None:
-        nonlocal parts, linked
-        words = html.unescape("".join(parts)).split()
-        if words:
-            blocks.append((" ".join(words), min(1.0, linked / len(words)), inside))
-        parts, linked = [], 0
+        nonlocal pieces, linked
+        found = html.unescape("".join(pieces)).split()
+        if found:
+            blocks.append((" ".join(found), min(1.0, linked / len(found)), inside))
+            words[inside] += max(0, len(found) - linked)
+        pieces, linked = [], 0
 
     for found in MARKUP.finditer(page):
         add(page[at:found.start()])
@@ -130,16 +187,20 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
             close()
             if tag in CONTAINERS and not ending:
                 if tag == "body":  # ends a head that was left open
-                    open_elements, inside = [], 0
-                open_elements.append((tag, inside))
-                inside = kind_of(tag, found[4], inside)
-            elif tag in CONTAINERS and any(name == tag for name, _ in open_elements):
+                    open_elements, inside, in_article = [], 0, False
+                open_elements.append((tag, inside, in_article))
+                parents.append(inside)
+                parts.append(part_of(tag, found[4], in_article))
+                words.append(0.0)
+                inside, in_article = len(parents) - 1, in_article or tag in ARTICLE
+            elif tag in CONTAINERS and any(name == tag for name, *_ in open_elements):
                 while (last := open_elements.pop())[0] != tag:
                     pass
-                inside = last[1]
+                _, inside, in_article = last
     add(page[at:])
     close()
-    return blocks
+    marks = enclosures(parents, parts, words)
+    return [(text, density, marks[element]) for text, density, element in blocks]
 
 
 def main_text_of(page: str | None, model: Trees) -> str:

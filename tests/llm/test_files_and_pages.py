@@ -73,3 +73,31 @@ LONG = "This paragraph has enough words of its own to be taken for the text of a
 ])
 def test_main_text(page, text):
     assert main_text.main_text_of(page, main_text.block_model()) == text
+
+
+STORY = f"<p>{LONG}</p><p>{LONG}</p>"
+TOLD = f"{LONG} {LONG}"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='layout no-sidebar'>{STORY}</div>",
+    f"<div class='has-comments'>{STORY}</div><footer>{LONG}</footer>",
+    f"<div class='elementor-widget'>{STORY}</div>",
+    f"<form id=aspnetForm><nav><a href='/'>Home</a></nav><div>{STORY}</div><div class=cookies>{LONG}</div></form>",
+    f"<div class=widget><div class=sidebar>{STORY}</div></div><div>Short line outside</div>",
+    f"<div class=widget><article>{STORY}</article></div>",
+    f"<header><main>{STORY}</main></header>",
+])
+def test_frames_do_not_hide_the_article(page):
+    assert main_text.main_text_of(page, main_text.block_model()) == TOLD
+
+
+@pytest.mark.parametrize("rest", [
+    f"<div class='comments-area'>{STORY * 5}</div>", f"<section id=comments><article class=comment>{STORY * 2}</article></section>",
+    f"<div class=related><article>{LONG}</article></div>", f"<aside><article>{LONG}</article></aside>",
+    f"<div id=cookie-banner>{STORY * 2}</div>", f"<form class=newsletter>{LONG}</form>",
+])
+@pytest.mark.parametrize("frame", ["div", "article"])
+def test_asides_stay_out(rest, frame):
+    page = f"<body class='single has-sidebar'><{frame}>{STORY}</{frame}>{rest}</body>"
+    assert main_text.main_text_of(page, main_text.block_model()) == TOLD
