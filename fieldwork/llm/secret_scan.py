@@ -28,6 +28,7 @@ ALPHABETS = {"hex": "0123456789abcdef", "base32": f"{CAPITALS}234567",
              "base64": f"{CAPITALS}{CAPITALS.lower()}0123456789+/"}
 FALSE_SHARE = 0.05
 STEPS = 20  # thresholds to choose from, between 0 and 1
+FEW = 10  # strings above one half; with fewer, a band's own counts do not tell how many random ones it has
 SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -97,7 +98,7 @@ def randomness(value: Column, alphabet: str) -> Column:
 
 
 def random_strings(text: Column) -> Column:
-    """Candidate strings with their encoding, a length band (doubling every two bands) and their randomness."""
+    """Candidate strings with a hash, their encoding, a length band (doubling every two bands) and their randomness."""
     def judged(span: Column) -> Column:
         value = F.translate(span["value"], "-_", "+/")
         encoding = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(
@@ -106,8 +107,8 @@ def random_strings(text: Column) -> Column:
             encoding == "base32", randomness(value, ALPHABETS["base32"])).otherwise(
             randomness(value, ALPHABETS["base64"]))
         band = F.floor(2 * F.log2(F.length(value).cast("double"))).cast("int")
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), encoding.alias("encoding"),
-                        band.alias("band"), chance.alias("chance"))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), F.xxhash64(value).alias("hash"),
+                        encoding.alias("encoding"), band.alias("band"), chance.alias("chance"))
 
     return F.transform(spans(text, CANDIDATE), judged)
 
@@ -119,23 +120,33 @@ def thresholds(candidates: DataFrame, false_share: float = FALSE_SHARE) -> dict[
     the strings above one half tell how many random ones there are. What exceeds
     their even share above a threshold is ordinary text; the lowest threshold
     where that is at most ``false_share`` of the strings is taken. Bands without
-    such a threshold report nothing. Only counts reach the driver: at most
-    ``STEPS`` for each encoding and band.
+    such a threshold report nothing. Copies of a string count once. A band with
+    few strings above one half may have up to ``FEW`` random ones, and starts from
+    the threshold of the nearest length of its encoding that has more. Only counts
+    reach the driver: at most ``STEPS`` for each encoding and band.
     """
     steps = F.least(F.floor(F.col("one.chance") * STEPS), F.lit(STEPS - 1)).cast("int")
     counts: dict[tuple[str, int], list[int]] = {}
     for row in (candidates.select(F.explode("candidates").alias("one"))
-                .groupBy("one.encoding", "one.band", steps.alias("step")).count().collect()):
+                .select("one.encoding", "one.band", "one.hash", steps.alias("step")).distinct()
+                .groupBy("encoding", "band", "step").count().collect()):
         counts.setdefault((row["encoding"], row["band"]), [0] * STEPS)[row["step"]] = row["count"]
-    chosen = {}
-    for stratum, tally in counts.items():
-        random = 2 * sum(tally[STEPS // 2:])
-        for step in range(1, STEPS // 2 + 1):
+
+    def lowest(tally: list[int], random: int, first: int = 1) -> int | None:
+        for step in range(first, STEPS // 2 + 1):
             above = sum(tally[step:])
             if above and above - random * (1 - step / STEPS) <= false_share * above:
-                chosen[stratum] = step / STEPS
-                break
-    return chosen
+                return step
+        return None
+
+    high = {stratum: sum(tally[STEPS // 2:]) for stratum, tally in counts.items()}
+    chosen = {stratum: lowest(tally, 2 * high[stratum]) for stratum, tally in counts.items() if high[stratum] >= FEW}
+    known = list(chosen.items())
+    for (encoding, band), tally in counts.items():
+        if high[encoding, band] < FEW:
+            near = [(abs(other - band), step) for (name, other), step in known if name == encoding]
+            chosen[encoding, band] = lowest(tally, max(FEW, 2 * high[encoding, band]), min(near)[1] if near else 1)
+    return {stratum: step / STEPS for stratum, step in chosen.items() if step}
 
 
 def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
