@@ -82,8 +82,10 @@ def survival_model_job(spark: SparkSession, passengers: DataFrame, model_path: s
 TOP_K = 10
 # Users are grouped around this many typical tastes to choose the movies worth scoring.
 TASTES = 32
-# Unrated movies scored per user; rated ones come on top.
+# Unrated movies scored per user at first; rated ones come on top.
 CANDIDATES = 100
+# Movies that are read or passed over together after that.
+MOVIES_PER_BLOCK = 64
 RATINGS_PER_BLOCK = 1_000_000
 
 
@@ -96,14 +98,20 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
 
-def candidate_movies(users: DataFrame, movies: DataFrame, rated: DataFrame, tastes: int, candidates: int,
-                     seed: int) -> DataFrame:
-    """(user, movie) pairs worth scoring, as many per user as they rated plus ``candidates``.
+def _norm(a: Column) -> Column:
+    return F.sqrt(_dot(a, a))
+
+
+def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int, tastes: int, candidates: int,
+                 seed: int) -> DataFrame:
+    """``user``, ``movie``, ``score`` and ``rank`` of each user's ``k`` unrated movies with the highest scores.
 
     Users are clustered by their factors, and each cluster centre ranks all
-    movies. A user takes the head of the centre's list, long enough that
-    ``candidates`` movies remain without the rated ones. The pairs grow with
-    ratings and users, not with users times movies.
+    movies. A user first takes the head of the centre's list, long enough that
+    ``candidates`` movies remain without the rated ones. The ``k``-th score there
+    is one to beat: a movie scores at most the centre's score plus the user's
+    distance from the centre times the movie's length, so only blocks of the
+    list where that reaches it are read. The result is that of scoring all movies.
     """
     vectors = users.select("id", "features", array_to_vector("features").alias("_vector"))
     clusters = KMeans(k=tastes, seed=seed, featuresCol="_vector", predictionCol="taste").fit(vectors)
@@ -112,13 +120,37 @@ def candidate_movies(users: DataFrame, movies: DataFrame, rated: DataFrame, tast
     best_first = Window.partitionBy("taste").orderBy(F.col("_liking").desc(), "movie")
     lists = (movies.select(F.col("id").alias("movie"), F.col("features").alias("movie_features"), F.inline(centres))
              .withColumn("_liking", _dot(F.col("centre"), F.col("movie_features")))
-             .select("taste", F.row_number().over(best_first).alias("place"), "movie", "movie_features"))
-    length = F.sequence(F.lit(1), (F.col("_rated") + candidates).cast("int"))
-    wanted = (clusters.transform(vectors).join(rated.groupBy(F.col("user").alias("id")).agg(
+             .select("taste", F.row_number().over(best_first).alias("place"), "movie", "movie_features", "_liking")
+             .checkpoint())
+    members = (clusters.transform(vectors).join(rated.groupBy(F.col("user").alias("id")).agg(
         F.count(F.lit(1)).alias("_rated")), "id")
-              .select(F.col("id").alias("user"), F.col("features").alias("user_features"), "taste",
-                      F.explode(length).alias("place")))
-    return wanted.join(lists, ["taste", "place"]).join(rated, ["user", "movie"], "left_anti")
+               .select(F.col("id").alias("user"), F.col("features").alias("user_features"), "taste", "_rated",
+                       _norm(F.zip_with("features", F.element_at(centres, F.col("taste") + 1)["centre"],
+                                        lambda x, y: x - y)).alias("_distance")).checkpoint())
+    score = _dot(F.col("user_features"), F.col("movie_features")).alias("score")
+    ranked = F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "movie")).alias("rank")
+
+    def top(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(rated, ["user", "movie"], "left_anti").select("user", "movie", "score", ranked)
+                .filter(F.col("rank") <= k))
+
+    length = F.sequence(F.lit(1), (F.col("_rated") + candidates).cast("int"))
+    heads = (members.select("user", "user_features", "taste", F.explode(length).alias("place"))
+             .join(lists, ["taste", "place"]).select("user", "movie", score))
+    # With fewer than k, the head was the whole list and every movie in it counts.
+    to_beat = top(heads).groupBy("user").agg(
+        F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(F.lit(float("-inf"))).alias("_to_beat"))
+
+    block = F.floor((F.col("place") - 1) / MOVIES_PER_BLOCK).alias("block")
+    blocks = lists.groupBy("taste", block).agg(
+        F.max("_liking").alias("_liking"), F.max(_norm(F.col("movie_features"))).alias("_length"),
+        F.collect_list(F.struct("movie", "movie_features")).alias("held")).checkpoint()
+    reach = F.col("_liking") + F.col("_distance") * F.col("_length") + 1e-6  # for rounding
+    wanted = (members.join(to_beat, "user").join(broadcast_if_small(blocks.drop("held")), "taste")
+              .filter(reach >= F.col("_to_beat")).select("user", "user_features", "_to_beat", "taste", "block"))
+    return top(wanted.join(blocks.select("taste", "block", "held"), ["taste", "block"])
+               .select("user", "user_features", "_to_beat", F.inline("held"))
+               .select("user", "movie", "_to_beat", score).filter("score >= _to_beat"))
 
 
 def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank: int = 12, max_iter: int = 10,
@@ -137,12 +169,9 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank
     blocks = max(10, current.count() // RATINGS_PER_BLOCK)
     model = ALS(userCol="user", itemCol="movie", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
                 seed=seed, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks).fit(current)
-    pairs = candidate_movies(model.userFactors, model.itemFactors, current.select("user", "movie"), tastes,
-                             max(k, candidates), seed)
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("movie"))
-    return (pairs.select("user", "movie", _dot(F.col("user_features"), F.col("movie_features")).alias("score"))
-            .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .join(user_numbers, "user").join(movie_numbers, "movie")
+    best = best_unrated(model.userFactors, model.itemFactors, current.select("user", "movie"), k, tastes,
+                        max(k, candidates), seed)
+    return (best.join(user_numbers, "user").join(movie_numbers, "movie")
             .select("user_id", "rank", "movie_id", "score"))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
 from fieldwork.plans.models import recommend_movies
 
 LARGE = 5_000_000_000  # ids beyond 32 bits
@@ -25,3 +28,14 @@ def test_every_user_gets_ten_unrated_movies_where_they_exist(spark):
         unrated = len(known) - sum(u == user for u, _ in seen)
         picks = sorted(got[user])
         assert len(picks) == min(10, unrated) and [p[1] for p in picks] == sorted(p[1] for p in picks)
+
+
+def test_recommendations_equal_full_scoring(spark):
+    random = np.random.default_rng(3)
+    rated = [(u, int(m), int(random.integers(1, 6)), 1) for u in range(60) for m in random.choice(300, 25, replace=False)]
+    ratings = spark.createDataFrame(rated, "user_id bigint, movie_id bigint, rating int, rated_at bigint").cache()
+    movies = spark.createDataFrame([(m, f"Movie {m}", "Drama") for m in range(300)],
+                                   "movie_id bigint, title string, genres string")
+    short, full = ({(r.user_id, r.rank): r.score for r in recommend_movies(
+        ratings, movies, tastes=2, candidates=candidates).collect()} for candidates in (10, 300))
+    assert len(short) == 600 and short == pytest.approx(full, abs=1e-3)
