@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -100,15 +101,39 @@ def edited_fingerprint(fingerprint: Column, added: Column, removed: Column) -> C
     return _edited(fingerprint, added, removed)
 
 
+def shared_part(one: Sequence[str], other: Sequence[str]) -> np.ndarray:
+    """How alike pairs of fingerprinted texts are, see :func:`likeness`."""
+    if not len(one):
+        return np.zeros(0)
+    left, right = (np.stack([from_text(x)[1].view("<i2") for x in side]).astype(float) for side in (one, other))
+    sizes = (left * left).sum(axis=1) + (right * right).sum(axis=1)
+    shared = 2 * (left * right).sum(axis=1) / np.maximum(sizes, 1)
+    return np.where(np.array(one, object) == np.array(other, object), 1.0, shared.clip(0, 1))
+
+
 @F.pandas_udf(DoubleType())
 def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """How alike two fingerprinted texts are, from 0 to 1: the estimated share of three-word sequences in common.
 
     Equal fingerprints give 1. The estimate's standard error is about 0.06 at most.
     """
-    if one.empty:
-        return pd.Series([], dtype=float)
-    left, right = (np.stack([from_text(x)[1].view("<i2") for x in side]).astype(float) for side in (one, other))
-    sizes = (left * left).sum(axis=1) + (right * right).sum(axis=1)
-    shared = 2 * (left * right).sum(axis=1) / np.maximum(sizes, 1)
-    return pd.Series(np.where(one.to_numpy() == other.to_numpy(), 1.0, shared.clip(0, 1)))
+    return pd.Series(shared_part(one.tolist(), other.tolist()))
+
+
+def compare_texts(batches: Iterable[pa.RecordBatch], text: str, others: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Replace text columns by their fingerprints, and add how alike each of ``others`` is to ``text``.
+
+    For ``mapInArrow``, alone or after a step that makes the texts in the same
+    task, so that these never leave it. The new columns come last: ``fingerprint``,
+    then ``<other>_fingerprint`` and ``near_<other>`` for each other text.
+    """
+    for batch in batches:
+        names, rows = [text, *others], batch.num_rows
+        every = fingerprints_of(x and x.encode() for name in names for x in batch.column(name).to_pylist())
+        found = {name: every[k * rows:(k + 1) * rows] for k, name in enumerate(names)}
+        columns = {name: batch.column(name) for name in batch.schema.names if name not in found}
+        columns["fingerprint"] = pa.array(found[text], pa.string())
+        for name in others:
+            columns[f"{name}_fingerprint"] = pa.array(found[name], pa.string())
+            columns[f"near_{name}"] = pa.array(shared_part(found[text], found[name]), pa.float64())
+        yield pa.RecordBatch.from_pydict(columns)

@@ -46,3 +46,12 @@ def test_odd_texts(spark):
     got = [row[0] for row in df.orderBy("k").select(prints.fingerprint(F.col("text"))).collect()]
     assert got[0] == got[1] and got[3] == got[5] and len(set(got)) == 4
     assert df.filter("k < 0").select(prints.likeness(prints.fingerprint(F.col("text")), F.lit("x"))).count() == 0
+
+
+def test_comparison_within_a_task(spark):
+    df = spark.createDataFrame([(1, "a b c d", "a b c d", None), (2, None, "x", "")], "k long, text string, b string, c string")
+    schema = "k long, fingerprint string, b_fingerprint string, near_b double, c_fingerprint string, near_c double"
+    rows = df.mapInArrow(lambda batches: prints.compare_texts(batches, "text", ["b", "c"]), schema).collect()
+    assert [(row["k"], row["near_b"], row["near_c"]) for row in sorted(rows)] == [(1, 1.0, 0.0), (2, 0.0, 1.0)]
+    whole = df.select("k", prints.fingerprint(F.col("text"))).collect()
+    assert sorted(map(tuple, whole)) == sorted((row["k"], row["fingerprint"]) for row in rows)
