@@ -20,7 +20,8 @@ from fieldwork.functions.time import micros_between
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.spatial import ZoneIndex, zones_containing
 from fieldwork.plans.cases import preference, preferred_row, version_id
-from fieldwork.streaming.tables import keep_greatest, latest_snapshot, merge_into, read_keyed_table, snapshot_writer
+from fieldwork.streaming.tables import (keep_greatest, latest_snapshot, merge_into, query_id, read_keyed_table,
+                                        snapshot_writer)
 
 # ---------------------------------------------------------------------------
 # sources
@@ -113,11 +114,11 @@ def case_latest_state_job(spark: SparkSession, input_dir: str, schema: str, targ
     current_dir, versions_dir = f"{target_dir.rstrip('/')}/current", f"{target_dir.rstrip('/')}/versions"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, query = batch.persist(), query_id(spark, checkpoint_dir)
         try:
             merge_into(batch.select("case_id", version_id(batch.columns).alias("_version")), batch_id, versions_dir,
-                       DataFrame.distinct)
-            merge_into(batch, batch_id, current_dir, _resolve_case_versions)
+                       DataFrame.distinct, query)
+            merge_into(batch, batch_id, current_dir, _resolve_case_versions, query)
         finally:
             batch.unpersist()
 
@@ -134,12 +135,13 @@ def upserted_aggregate_job(spark: SparkSession, aggregated: DataFrame, keys: Seq
 
     ``monotone`` is a column that only grows for a key across batches (a
     running count), so the merge keeps the row with the largest value and a
-    replayed batch changes nothing.
+    replayed batch changes nothing. A new checkpoint folder counts all files in
+    the input again, so these must still be there.
     """
     newest = keep_greatest([monotone], keys)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, batch_id, target_dir, newest)
+        merge_into(batch, batch_id, target_dir, newest, query_id(spark, checkpoint_dir))
 
     run_until_idle(aggregated.writeStream.outputMode("update").foreachBatch(upsert), name, checkpoint_dir)
     return read_keyed_table(spark, target_dir, aggregated.schema, newest)

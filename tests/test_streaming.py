@@ -49,7 +49,7 @@ def test_merge_is_idempotent_and_keyed(spark, tmp_path, compact_after):
     target = os.path.join(tmp_path, "table")
     assert _numbers(spark, target) == []
     for batch_id, rows in [(0, [(1, 5), (2, 3)]), (0, [(1, 5), (2, 3)]), (1, [(1, 7), (3, 1)]), (2, [(2, 1)])]:
-        merge_into(_batch(spark, *rows), batch_id, target, NEWEST, compact_after)
+        merge_into(_batch(spark, *rows), batch_id, target, NEWEST, compact_after=compact_after)
     assert _numbers(spark, target) == [(1, 7), (2, 3), (3, 1)]
 
 
@@ -123,6 +123,57 @@ def test_windowed_counts_use_event_time(spark, tmp_path):
     assert got == [(1, "2025-03-01 10:00:00", 2)]
 
 
+def _interrupt(checkpoint: str) -> None:
+    """Leave the checkpoint as a stop right after the last batch's output does: that batch is not noted as done."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+@pytest.mark.parametrize("new_checkpoint", [False, True])
+def test_presence_board_restarts(spark, tmp_path, new_checkpoint):
+    folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
+    devices = spark.createDataFrame([(1, "in"), (2, "out")], "device_id bigint, status string")
+    rows = [[(7, "a", 1, "2024-03-15 08:00:00")], [(7, "a", 2, "2024-03-15 12:00:00"), (8, "b", 1, "2024-03-15 09:00:00")],
+            [(8, "b", 2, "2024-03-15 18:00:00"), (9, "c", 1, "2024-03-15 18:00:00")]]
+    for part in rows:
+        if part is rows[-1]:
+            _interrupt(cp)
+            cp = cp + "-new" if new_checkpoint else cp
+        spark.createDataFrame(part, jobs.SWIPE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        board = jobs.presence_board_job(spark, folder, devices, target, cp)
+    assert {r.emp_id: (r.inside, r.swipes) for r in board.collect()} == {7: (False, 2), 8: (False, 2), 9: (True, 1)}
+
+
+@pytest.mark.parametrize("new_checkpoint", [False, True])
+def test_zone_counts_restart(spark, tmp_path, new_checkpoint):
+    from fieldwork.plans.geofence import zone_index
+    folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
+    index = zone_index(spark.createDataFrame(
+        [(1, '{"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 4]]]}')], "zone_id bigint, geometry string"))
+    for minute in (5, 20, 35):
+        if minute == 35:
+            _interrupt(cp)
+            cp = cp + "-new" if new_checkpoint else cp
+        time = f"2025-03-01 10:{minute:02d}:00"
+        spark.createDataFrame([("d", time, time, 1.0, 1.0, None, None)] * 2, "a string, b string, c string, d double, "
+                              "e double, f double, g string").coalesce(1).write.mode("append").csv(folder)
+        counts = jobs.zone_hourly_counts_job(spark, folder, index, target, cp)
+    assert [r.n for r in counts.collect()] == [6]
+
+
+def test_a_new_checkpoint_loses_no_case(spark, tmp_path):
+    folder, target = (os.path.join(tmp_path, p) for p in ("in", "table"))
+    for number in ("1", "2", "3"):
+        (spark.createDataFrame([(f"c{number}", None)], "case_id string, closed_at string").coalesce(1)
+         .write.mode("append").option("header", True).csv(folder))
+        table = jobs.case_latest_state_job(spark, folder, "case_id string, closed_at string", target,
+                                           os.path.join(tmp_path, f"cp{number}"))
+    assert sorted((r.case_id, r.versions) for r in table.collect()) == [("c1", 1), ("c2", 1), ("c3", 1)]
+
+
 products = st.lists(st.sampled_from(["ABC-1", "abc-1 ", "", None, "Ω-9"]), min_size=1, max_size=12)
 
 
