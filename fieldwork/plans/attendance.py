@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import remove_pattern, row_to_text, split_item
@@ -396,6 +396,34 @@ def attendance_shift_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return shift_time(pair_sessions(_valid(spark, data_dir)))
 
 
+def peak_headcount(sessions: DataFrame) -> DataFrame:
+    """Per day with new sessions: people who came in, most people inside at one moment, and the first such moment.
+
+    Arrivals and departures are summed per second, so a day has at most 86,400 rows
+    to put in order. Who stays overnight is carried over by each day's net change, a
+    table with one row per calendar day.
+    """
+    starts = sessions.select("work_date", "emp_id", F.col("work_date").cast("timestamp_ntz").alias("at")).distinct()
+    visitors = starts.groupBy("work_date").agg(F.count("*").alias("visitors"))
+    moves = (sessions.select(F.col("in_ts").alias("at"), F.lit(1).alias("change"))
+             .unionByName(sessions.select(F.col("out_ts").alias("at"), F.lit(-1).alias("change")))
+             .unionByName(starts.select("at", F.lit(0).alias("change"))))
+    moves = moves.groupBy("at").agg(F.sum("change").alias("change")).withColumn("day", F.to_date("at"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    overnight = moves.groupBy("day").agg(F.sum("change").alias("net")).select(
+        "day", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    inside = moves.withColumn("inside", F.sum("change").over(so_far)).join(F.broadcast(overnight), "day")
+    peak = F.min(F.struct((-F.col("inside") - F.col("before")).alias("fewer"), "at"))
+    return (inside.groupBy("day").agg(peak.alias("peak")).join(visitors, F.col("day") == F.col("work_date"))
+            .select("work_date", "visitors", (-F.col("peak.fewer")).alias("peak"), F.col("peak.at").alias("peak_ts")))
+
+
+def attendance_peak_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most people inside at the same moment per day, for fire safety and desk planning."""
+    return peak_headcount(pair_sessions(_valid(spark, data_dir)))
+
+
 def session_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile session length per person (mergeable sketch)."""
     q = F.percentile_approx("seconds", [0.5, 0.9], 10000)
@@ -527,6 +555,20 @@ SELECT CAST(row_number() OVER (ORDER BY ts, emp_id, device_id, status NULLS FIRS
 FROM ({VALID_SWIPES_SQL})
 """
 
+# Compares every moment at which somebody comes in, and midnight, with all sessions.
+PEAK_HEADCOUNT_SQL = f"""
+WITH s AS MATERIALIZED ({SESSIONS_SQL}),
+moments AS (
+  SELECT DISTINCT work_date, in_ts AS instant FROM s
+  UNION SELECT work_date, CAST(work_date AS TIMESTAMP) FROM s
+  UNION SELECT CAST(in_ts AS DATE), in_ts FROM s),
+counts AS (
+  SELECT m.work_date, m.instant, (SELECT count(*) FROM s WHERE s.in_ts <= m.instant AND m.instant < s.out_ts) AS inside FROM moments m),
+peaks AS (SELECT work_date, max(inside) AS peak, arg_min(instant, (-inside, instant)) AS peak_ts FROM counts GROUP BY work_date)
+SELECT work_date, count(DISTINCT emp_id) AS visitors, any_value(peak) AS peak, any_value(peak_ts) AS peak_ts
+FROM s JOIN peaks USING (work_date) GROUP BY work_date
+"""
+
 OVERTIME_DAYS_SQL = f"""
 SELECT emp_id, name, work_date, inside_seconds, inside_seconds - 28800 AS overtime_seconds
 FROM ({ATTENDANCE_REPORT_SQL}) WHERE inside_seconds > 28800

@@ -347,7 +347,7 @@ FROM parts WHERE len(poly) > 0 AND poly[1] IS NOT NULL AND len(poly[1]) > 0
 """
 
 
-def _containment_sql(ring_filter: str = "TRUE", pings: str = "location_pings") -> str:
+def containment_sql(ring_filter: str = "TRUE", pings: str = "location_pings") -> str:
     """Pings (numbered, copies kept) and the (ping, zone) pairs whose ring strictly contains the ping.
 
     Written as a bounding-box join followed by per-edge crossing counts, an
@@ -383,18 +383,18 @@ hits AS (SELECT DISTINCT rid, zone_id FROM tested WHERE crossings % 2 = 1 AND NO
 """
 
 
-POINT_ZONE_MATCHES_SQL = _containment_sql() + """
+POINT_ZONE_MATCHES_SQL = containment_sql() + """
 SELECT p.device_id, p.event_time, p.x AS device_location_lng, p.y AS device_location_lat, h.zone_id
 FROM hits h JOIN pts p USING (rid)
 """
 
-POINT_STATUS_SQL = _containment_sql() + """
+POINT_STATUS_SQL = containment_sql() + """
 SELECT device_id, event_time, y AS device_location_lat, x AS device_location_lng,
        rid IN (SELECT rid FROM hits) AS status
 FROM pts
 """
 
-SQUARE_ZONE_SQL = _containment_sql("zone_id = 1 AND part = 0") + """
+SQUARE_ZONE_SQL = containment_sql("zone_id = 1 AND part = 0") + """
 SELECT device_id, event_time, x AS device_location_lng, y AS device_location_lat,
        rid IN (SELECT rid FROM hits) AS inside
 FROM pts
@@ -415,7 +415,7 @@ SELECT zone_id, CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS pin
 FROM ({POINT_ZONE_MATCHES_SQL}) GROUP BY zone_id, CAST(event_time AS DATE)
 """
 
-ZONE_VISITS_SQL = _containment_sql(pings="""(
+ZONE_VISITS_SQL = containment_sql(pings="""(
   SELECT DISTINCT * FROM location_pings
   WHERE device_location_lat IS NOT NULL AND device_location_lng IS NOT NULL
     AND NOT isnan(device_location_lat) AND NOT isnan(device_location_lng))""") + """,

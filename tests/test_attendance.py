@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from datetime import datetime, time, timedelta
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fieldwork.plans import attendance
 from oracle import assert_same_rows
@@ -141,3 +144,29 @@ def test_reader_fault_days(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(attendance.attendance_reader_fault_days(spark, data_dir), attendance.READER_FAULT_DAYS_SQL,
                      data_dir)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_peak_headcount_matches_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same_rows(attendance.attendance_peak_headcount(spark, data), attendance.PEAK_HEADCOUNT_SQL, data)
+
+
+def test_peak_headcount_equals_a_count_minute_by_minute(spark):
+    random, start, rows = np.random.default_rng(2), datetime(2025, 3, 1), []
+    for person in range(40):
+        minute = int(random.integers(0, 600))
+        while minute < 5 * 1440:
+            stay = int(random.choice([0, 30, 500, 3_000]))
+            rows.append((person, start + timedelta(minutes=minute), start + timedelta(minutes=minute + stay)))
+            minute += stay + int(random.integers(0, 900))
+    sessions = spark.createDataFrame(rows, "emp_id long, in_ts timestamp_ntz, out_ts timestamp_ntz").withColumn(
+        "work_date", F.to_date("in_ts"))
+    expected = {}
+    for day in {came.date() for _, came, _ in rows}:
+        minutes = [datetime.combine(day, time()) + timedelta(minutes=k) for k in range(1440)]
+        inside = [sum(came <= at < left for _, came, left in rows) for at in minutes]
+        visitors = len({person for person, came, _ in rows if came.date() == day})
+        expected[day] = (visitors, max(inside), minutes[inside.index(max(inside))])
+    got = {row.work_date: (row.visitors, row.peak, row.peak_ts) for row in attendance.peak_headcount(sessions).collect()}
+    assert got == expected
