@@ -104,13 +104,14 @@ def _crossing(e: Column, x: Column, y: Column) -> Column:
     return F.when(straddles & F.when(e["dy"] > 0, lhs < rhs).otherwise(lhs > rhs), 1).otherwise(0)
 
 
-def inside_edges(edges: Column, x: Column, y: Column) -> Column:
+def inside_edges(edges: Column, x: Column, y: Column, crossed: Column | None = None) -> Column:
     """Strictly inside the ring given by ``edges`` (even-odd rule, boundary outside).
 
-    The boundary scan only runs when the crossing count is odd, since an even
+    ``crossed`` counts edges that are known to be crossed and left out. The boundary scan only runs when the crossing count is odd, since an even
     count is outside anyway.
     """
-    crossings = F.aggregate(edges, F.lit(0), lambda acc, e: acc + _crossing(e, x, y))
+    first = F.lit(0) if crossed is None else crossed
+    crossings = F.aggregate(edges, first, lambda acc, e: acc + _crossing(e, x, y))
     return (crossings % 2 == 1) & ~F.exists(edges, lambda e: _on_edge(e, x, y))
 
 

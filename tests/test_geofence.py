@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from brute import exterior_rings, inside, zones_of
-from fieldwork.functions.geometry import inside_ring
+from fieldwork.functions.geometry import inside_ring, ring_bounds
 from fieldwork.plans import geofence
 from oracle import assert_same_rows
 
@@ -221,3 +222,31 @@ def test_plans_have_no_python_evaluation(spark, tiny):
                ratings.ratings_top_users_per_star(spark, tiny), ratings.ratings_enriched_from_tables(spark, tiny)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_zones_crowded_into_one_cell_are_divided(spark):
+    from fieldwork.operators import spatial
+
+    side, count = 0.004 / 200, 200
+    corner = lambda name: (F.floor("id") % count if name == "x" else F.floor(F.col("id") / count)) * F.lit(side)
+    vertex = lambda dx, dy: F.array(corner("x") + dx * 0.9 * side, corner("y") + dy * 0.9 * side)
+    zones = spark.range(count * count).select(F.col("id").alias("zone_id"), F.array(
+        vertex(0, 0), vertex(1, 0), vertex(1, 1), vertex(0, 1)).alias("ring"))
+    large = spark.createDataFrame([(-1, [[-1.0, -1.0], [2.0, -1.0], [2.0, 2.0], [-1.0, 2.0]])],
+                                  "zone_id bigint, ring array<array<double>>")
+    rings = zones.unionByName(large)
+    rings = rings.select("*", *[bound.alias(name) for name, bound in ring_bounds(F.col("ring")).items()])
+    index = spatial.build_zone_index(rings)
+    most = index.cells.groupBy(*spatial.CELL).agg(F.count("*").alias("zones")).agg(F.max("zones")).first()[0]
+    assert most < 200
+    points = spark.range(3_000).select("id", (F.rand(1) * 0.005).alias("x"), (F.rand(2) * 0.005).alias("y")).checkpoint()
+    expected = set()
+    for row in points.collect():
+        expected.add((row.id, -1))
+        i, j = int(row.x / side), int(row.y / side)
+        if i < count and j < count and row.x - i * side < 0.9 * side and row.y - j * side < 0.9 * side:
+            expected.add((row.id, j * count + i))
+    matches = spatial.zone_matches(points, index, F.col("x"), F.col("y")).select("id", "zone_id").collect()
+    assert sorted(map(tuple, matches)) == sorted(expected)
+    located = spatial.zones_containing(points, index, F.col("x"), F.col("y")).select("id", F.explode("zones")).collect()
+    assert sorted(map(tuple, located)) == sorted(expected)
