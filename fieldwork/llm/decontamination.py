@@ -29,6 +29,7 @@ POWER_STEPS = 3
 STRIDE = 16  # words from one window to the next; a window has two strides
 LEAST_COSINE = 0.45
 LEAST_WEIGHT = 0.4  # of the lightest passage's squared length, for a window worth comparing
+LEAST_WORDS = 4  # a shorter item is an everyday phrase and proves nothing
 CERTAIN = 0.8  # share of an item's words found in order that needs no more proof
 REWORDED = 0.6  # share that counts if the answer is there too
 BLOCK_BYTES = 8 << 20  # benchmark text compared at a time
@@ -111,7 +112,8 @@ def latent_basis(items: DataFrame, numbers: dict[str, int], idf: np.ndarray, ran
         def partial(rows: Iterable) -> Iterator[np.ndarray]:
             total = np.zeros_like(basis)
             for row in rows:
-                for passage in passages(words_of(row[0])):
+                words = words_of(row[0])
+                for passage in passages(words) if len(words) >= LEAST_WORDS else ():
                     counts = Counter(numbers[word] for word in passage)
                     places, times = np.array(list(counts)), np.array(list(counts.values()))
                     vector = times * idf[places]
@@ -128,8 +130,8 @@ def latent_basis(items: DataFrame, numbers: dict[str, int], idf: np.ndarray, ran
 
 
 def build_index(docs: DataFrame, items: DataFrame, *, text_col: str = "text", rank: int = RANK) -> Index | None:
-    """Index a block of ``items`` (``item_id``, ``text``, ``answer``) for a search of ``docs``; None if it has no words."""
-    rows = [row for row in items.orderBy("item_id", "text").collect() if words_of(row["text"])]
+    """Index a block of ``items`` (``item_id``, ``text``, ``answer``) for a search of ``docs``; None if all are too short."""
+    rows = [row for row in items.orderBy("item_id", "text").collect() if len(words_of(row["text"])) >= LEAST_WORDS]
     if not rows:
         return None
     texts = [words_of(row["text"]) for row in rows]
@@ -218,9 +220,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str, *, text_col: st
 
     An item counts if four fifths of its words occur in order in one place, or
     three fifths if most of its answer is there too. Without ``answer_col`` the
-    last quarter of an item stands for its answer. Items without words are never
-    found. The benchmark is searched for in blocks of a few megabytes, each with
-    an index of its own, in one pass over the documents.
+    last quarter of an item stands for its answer. Items of fewer than
+    ``LEAST_WORDS`` words are never found. The benchmark is searched for in blocks of
+    a few megabytes, each with an index of its own. Counting words takes one pass
+    over the documents for each block, and one more pass searches for all blocks.
     """
     answer = col(answer_col) if answer_col else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.llm.columns import WORD_PATTERN, col, unused_name
+from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.session import checkpoint_root
 from fieldwork.tables import load_table
 
@@ -114,8 +115,9 @@ def balanced_copies(units: DataFrame, *, block_rows: int = BLOCK_ROWS) -> DataFr
     left = units
     while True:
         counts = left.groupBy("number").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        dealt = (left.join(counts, "number").withColumn("place", F.xxhash64("doc_id", "words", F.lit(turn)))
+        dealt = (left.join(broadcast_if_small(counts), "number").withColumn("place", F.xxhash64("doc_id", "words", F.lit(turn)))
                  .withColumns({"part": F.pmod("place", "blocks"), "last": (F.col("blocks") == 1).cast("int")}))
+        dealt = dealt.repartition("number", "part")  # blocks of one source go to many tasks
         done = dealt.groupBy("number", "part", "last").applyInPandas(settle, schema).checkpoint()
         closed = done.filter("chance in (0, 1)")
         settled = closed if settled is None else settled.unionByName(closed)

@@ -29,18 +29,21 @@ ALPHABETS = {"hex": "0123456789abcdef", "base32": f"{CAPITALS}234567",
 FALSE_SHARE = 0.05
 STEPS = 20  # thresholds to choose from, between 0 and 1
 FEW = 10  # strings above one half; with fewer, a band's own counts do not tell how many random ones it has
+MATCH_BLOCK = 64
 SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
 def spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost matches of ``pattern`` that do not overlap: start, end (excluded) and the text of ``group``.
 
-    The text between matches gives their places, counted in characters.
+    The text between matches gives their places, counted in characters. Matches
+    are placed in blocks, then the blocks, so the time grows with their number.
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found"))
 
     def add(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["gap"])
@@ -48,7 +51,19 @@ def spans(text: Column, pattern: str, group: int = 0) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    found = F.aggregate(pieces, start, add, lambda state: state["found"])
+    def shift(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["value"].alias("value"))
+
+    def follow(state: Column, block: Column) -> Column:
+        placed = F.transform(block["found"], lambda span: shift(span, state["at"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(placed)).alias("found"))
+
+    def placed(pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(MATCH_BLOCK)),
+                             lambda k: F.aggregate(F.slice(pieces, k, MATCH_BLOCK), start, add))
+        return F.aggregate(blocks, first, follow, lambda state: F.flatten(state["found"]))
+
+    found = F.transform(F.array(pieces), placed)[0]  # the array is made once and named by the function
     found = F.filter(found, lambda span: span["value"].isNotNull())  # the gap after the last match
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fieldwork.llm.columns import col
-from fieldwork.llm.components import component_roots
-from fieldwork.session import checkpoint_root
+from fieldwork.llm.columns import col, unused_name
+from fieldwork.operators.components import component_roots
+from fieldwork.session import checkpoint_root, scratch_path
 from fieldwork.tables import load_table
 
 SHINGLE_WORDS = 3
@@ -54,7 +54,9 @@ def near_fingerprints(fingerprints: DataFrame, *, crowd: int = CROWD) -> DataFra
     lie within three bits, so these are cut and matched in the same way, down to
     pieces so short that few distinct fingerprints can share all the rest.
     """
-    checkpoint_root(fingerprints.sparkSession)
+    spark = fingerprints.sparkSession
+    checkpoint_root(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     members = fingerprints.select(F.lit(0).cast("long").alias("crowd"), "bits", F.col("bits").alias("rest"))
     half, found = 32, []
     while True:
@@ -66,7 +68,8 @@ def near_fingerprints(fingerprints: DataFrame, *, crowd: int = CROWD) -> DataFra
         members = members.select("crowd", "bits", "cut.*")
         segments = members.groupBy("crowd", "side", "segment").agg(F.count("*").alias("size"))
         deleted = F.expr("segment & ~shiftleft(1L, bit)")
-        neighbours = (segments.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(half - 1))))
+        # Few bytes become many rows here, so the number of tasks is set and not taken from the bytes.
+        neighbours = (segments.repartition(tasks, "crowd", "side", "segment").withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(half - 1))))
                       .groupBy("crowd", "side", "bit", deleted.alias("variant"))
                       .agg(F.min("segment").alias("one"), F.max("segment").alias("other"), F.sum("size").alias("size"))
                       .filter("one < other").select("crowd", "side", "one", "other", "size"))
@@ -88,6 +91,12 @@ def near_fingerprints(fingerprints: DataFrame, *, crowd: int = CROWD) -> DataFra
         half //= 2
 
 
+def fingerprint_classes(fingerprints: DataFrame) -> DataFrame:
+    """``bits`` and ``root``, the same for all of the distinct fingerprints that links connect."""
+    roots = component_roots(near_fingerprints(fingerprints)).withColumnRenamed("node", "bits")
+    return fingerprints.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
@@ -100,9 +109,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     checkpoint_root(docs.sparkSession)
     prints = docs.select(col(id_col).cast("long").alias("doc_id"),
                          fingerprint(col(text_col).cast("binary")).alias("bits")).checkpoint()
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = component_roots(near_fingerprints(distinct)).withColumnRenamed("node", "bits")
-    groups = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    groups = fingerprint_classes(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint())
     smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = groups.join(smallest, "root").select("bits", "component_id")
     return prints.join(classes, "bits").select(
@@ -110,16 +117,20 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
 
 def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group, with their own columns.
+    """One row of each near-duplicate group of ``docs``, with its own columns: that with the smallest id.
 
-    Rows without an id cannot be told apart and stay as they are.
+    Rows are told apart by a number of their own, so copies that share an id or
+    have none go as well; a row without an id stays only if its group has no id.
     """
-    kept = (near_duplicates(docs, id_col=id_col, text_col=text_col)
-            .filter("doc_id = component_id").select("doc_id").distinct())
-    key = col(id_col)
-    named = docs.filter(key.isNotNull())
-    named = named.join(kept, named[f"`{id_col}`"].cast("long") == kept["doc_id"], "left_semi")
-    return named.unionByName(docs.filter(key.isNull()))
+    key, path = unused_name(docs, "row_key"), scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    number = col(id_col).cast("long")
+    place = F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.col(key).alias("key"))
+    prints = numbered.select(place.alias("place"), fingerprint(col(text_col).cast("binary")).alias("bits"))
+    groups = fingerprint_classes(prints.groupBy("bits").agg(F.min("place").alias("place")).checkpoint())
+    kept = groups.groupBy("root").agg(F.min("place").alias("place")).select(F.col("place.key").alias(key))
+    return numbered.join(kept, key, "left_semi").select(*map(col, docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ class WordIds(dict):
     """Token ids of each piece of text between spaces, as little-endian 32-bit integers.
 
     Valid for tokenizers that drop white space and set punctuation apart, since no
-    id then spans two words or a word and its full stop; ``WordIds.fits`` tells. Each distinct word is encoded once, until the cache is
-    full and starts anew.
+    id then spans two words or a word and its full stop; ``WordIds.fits`` tells.
+    Each distinct word is encoded once, until the cache is full and starts anew.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -69,10 +69,11 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         new = {word for word in set().union(*split) if word not in self}
-        ended = [word for word in new if word[-1:] in self.marks and word[:-1].isalpha()]
+        # Lower case can add a mark to a letter (İ), which makes a word of its own.
+        ended = [word for word in new if word[-1:] in self.marks and word[:-1].lower().isalpha()]
         new.difference_update(ended)
         new.update(word for word in (word[:-1] for word in ended) if word not in self)
-        plain = [word for word in new if word.isalpha()]
+        plain = [word for word in new if word.lower().isalpha()]
         found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False) if plain else None
         if found:  # letters alone make one word each, so the words' numbers tell their ids apart
             ids, numbers = np.array(found.ids, "<u4"), np.array(found.word_ids)

@@ -134,7 +134,8 @@ def toxicity(text: Column, model: tuple[np.ndarray, float]) -> Column:
         for text in texts:
             text = text or ""
             spans = [(m.start(), m.end()) for m in SENTENCE.finditer(text)]
-            z = bias + np.array([sum(map(known.__getitem__, WORD.findall(text[a:b].lower()))) for a, b in spans])
+            z = bias + np.array([sum(map(known.__getitem__, dict.fromkeys(WORD.findall(text[a:b].lower()))))
+                                 for a, b in spans])  # a repeated word counts once, as in training
             scores.append(-np.expm1(-np.logaddexp(0, z).sum()) if spans else 0.0)
             found.append([{"start": spans[k][0], "end": spans[k][1], "score": float(1 / (1 + np.exp(-z[k])))}
                           for k in np.flatnonzero(z >= 0)] if spans else [])

@@ -101,3 +101,14 @@ def test_frames_do_not_hide_the_article(page):
 def test_asides_stay_out(rest, frame):
     page = f"<body class='single has-sidebar'><{frame}>{STORY}</{frame}>{rest}</body>"
     assert main_text.main_text_of(page, main_text.block_model()) == TOLD
+
+
+def test_token_ids_of_random_texts_equal_the_tokenizers():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, random = Tokenizer.from_file(path), np.random.default_rng(3)
+    encoder = token_files.encoder_of(token_files.tokenizer_definition(path))
+    letters = [*"abcdeABCDEéÉßẞİıΣςσÜüñ日本語ǅﬁ.,;:!?'-_  \n\t1234%$̇́", "the", " Over", " BELEDİYESİ."]
+    texts = ["Σ BELEDİYESİ."] + ["".join(letters[k] for k in random.integers(0, len(letters), random.integers(1, 40)))
+                                 for _ in range(5_000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
