@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from fieldwork.llm.trees import Trees, fit_trees
 from fieldwork.tables import load_table
 
-# Comments, elements whose content is not text of the page, and tags.
+# Comments, elements whose content is not text of the page, and tags. A value is quoted only after an equals sign, and
+# a tag that another one interrupts is none, so no part of a page is read again and again.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
+    r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>"
+    r"|<[!?/][^<>]*>", re.S | re.I)
 # Elements within a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -40,7 +41,7 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice overlay "
     "pagination popup promo promotion recommended related replies reply search share sharing sidebar signup skip "
-    "social sponsor sponsored subscribe toolbar widget".split())
+    "social sponsor sponsored subscribe toolbar".split())
 HEADER_NAMES = frozenset(("header", "masthead"))
 REPLY_NAMES = frozenset("comment comments disqus recommended related replies reply".split())
 PLAIN_NAMES = frozenset("area bar block body bottom box buttons container inner items left links list posts primary right "
@@ -54,40 +55,92 @@ LEAST_OUTSIDE = {"wrapper": 0.25, "replies": 0.05}
 LABELLED_BLOCKS = """
 1 1.0 0 0.0 1 1.0 -1 0
 1 1.0 1 1.0 9 0.0 -1 0
+2 1.0 1 1.0 1 1.0 -1 0
+3 1.0 2 1.0 60 0.0 -1 0
+4 1.0 3 1.0 5 0.9 -1 0
+6 0.8 40 0.0 6 1.0 -1 0
+3 1.0 5 1.0 70 0.0 -1 0
+2 1.0 12 0.0 30 0.0 -1 0
+5 1.0 60 0.0 45 0.0 -1 0
+4 1.0 110 0.0 3 1.0 -1 0
+6 1.0 150 0.0 0 0.0 -1 0
+5 1.0 95 0.0 8 1.0 0 0
+3 1.0 130 0.0 0 0.0 0 0
+2 1.0 30 0.0 60 0.0 0 0
+6 1.0 70 0.0 90 0.0 0 0
+4 1.0 20 0.0 90 0.0 -1 0
+7 1.0 100 0.0 70 0.0 -1 0
+8 1.0 90 0.0 7 1.0 1 0
+3 1.0 3 1.0 4 1.0 1 0
+2 1.0 45 0.0 3 1.0 1 0
+4 1.0 25 0.0 4 1.0 1 0
+3 1.0 2 1.0 0 0.0 1 0
+4 1.0 5 1.0 50 0.0 1 0
+4 1.0 100 0.0 90 0.0 1 1
+2 1.0 20 0.0 30 0.0 1 1
+6 1.0 35 0.0 90 0.0 1 1
+7 1.0 70 0.0 20 0.0 1 1
+4 1.0 12 0.0 9 0.0 1 1
+8 1.0 150 0.0 55 0.0 1 1
+2 1.0 5 1.0 40 0.0 0 0
+4 1.0 8 1.0 25 0.0 0 0
+1 1.0 0 0.0 1 1.0 0 0
+2 1.0 1 1.0 2 1.0 0 0
+3 1.0 2 1.0 12 0.0 0 0
+5 1.0 6 1.0 5 1.0 0 0
+6 0.9 4 1.0 6 1.0 0 0
+7 0.6 50 0.0 8 0.7 0 0
+14 0.8 6 0.7 9 0.8 0 0
+25 0.7 60 0.0 10 0.9 0 0
+4 1.0 80 0.0 3 1.0 0 0
+9 1.0 40 0.0 8 1.0 1 0
+8 1.0 9 1.0 10 1.0 1 0
+10 1.0 8 1.0 35 0.0 1 0
+7 0.9 7 1.0 9 1.0 1 0
+6 1.0 8 0.9 0 0.0 1 0
+12 0.8 30 0.0 14 0.9 1 0
+3 1.0 50 0.0 70 0.0 1 1
+5 1.0 120 0.0 14 0.0 1 1
+9 0.9 20 0.1 45 0.0 1 1
 8 0.0 1 1.0 10 0.0 -1 0
 45 0.1 6 0.0 0 0.0 -1 0
 60 0.0 30 0.0 12 0.0 -1 0
 25 0.0 90 0.0 40 0.0 -1 0
 12 0.3 80 0.0 0 0.0 -1 0
 2 0.0 40 0.0 25 0.0 -1 0
+90 0.0 70 0.0 80 0.0 -1 0
 10 0.0 8 0.0 30 0.0 1 1
 1 0.0 60 0.0 1 0.0 1 1
 1 0.0 1 0.0 14 0.1 1 1
-75 0.0 10 0.0 40 0.0 1 1
-40 0.1 75 0.0 3 0.0 1 1
-12 0.2 35 0.0 50 0.1 1 1
+2 0.0 3 0.0 0 0.0 1 1
+4 0.0 2 1.0 5 0.0 1 1
 6 0.0 1 1.0 90 0.0 1 1
+7 0.0 110 0.0 0 0.0 1 1
+12 0.2 35 0.0 50 0.1 1 1
+15 0.0 9 0.0 4 1.0 1 1
 30 0.4 40 0.0 22 0.0 1 1
-3 1.0 50 0.0 70 0.0 1 1
-5 1.0 120 0.0 4 1.0 1 1
-1 1.0 0 0.0 1 1.0 0 0
-2 1.0 1 1.0 2 1.0 0 0
-3 1.0 2 1.0 12 0.0 0 0
+40 0.1 75 0.0 3 0.0 1 1
+75 0.0 10 0.0 40 0.0 1 1
+95 0.0 0 0.0 0 0.0 1 1
 9 0.0 2 1.0 3 0.0 0 0
 5 0.0 3 1.0 4 0.0 0 0
 6 0.2 4 1.0 0 0.0 0 0
-7 0.6 50 0.0 8 0.7 0 0
-14 0.8 6 0.7 9 0.8 0 0
-25 0.7 60 0.0 10 0.9 0 0
 8 0.1 2 0.0 1 1.0 0 0
+4 0.0 60 0.0 0 0.0 0 0
+3 0.0 25 0.0 0 0.0 0 0
 80 0.0 7 0.0 65 0.0 0 1
 65 0.1 80 0.0 12 0.0 0 1
-32 0.0 3 0.0 45 0.0 0 1
+50 0.0 5 0.0 0 0.0 0 1
 45 0.1 32 0.0 6 0.2 0 1
+35 0.1 14 0.0 18 0.0 0 1
+32 0.0 3 0.0 45 0.0 0 1
 28 0.2 2 1.0 30 0.0 0 1
+22 0.0 0 0.0 0 0.0 0 1
+19 0.0 9 0.0 33 0.0 0 1
+15 0.0 20 0.0 90 0.0 0 1
 12 0.0 65 0.0 70 0.0 0 1
+11 0.0 45 0.0 30 0.0 0 1
 8 0.0 55 0.0 60 0.1 0 1
-22 0.0 0 0.0 0 0.0 0 1
 """
 
 
@@ -95,8 +148,8 @@ LABELLED_BLOCKS = """
 def block_model() -> Trees:
     """The decision tree, trained on the labelled blocks."""
     table = np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()], dtype=float)
-    return fit_trees(table[:, :-1], table[:, -1], [0, -1, 0, 0, 0, 0, 1], weights=np.full(len(table), 20.0),
-                     trees=1, depth=5, rate=1.0, least=20.0)
+    return fit_trees(table[:, :-1], table[:, -1], [0] * 7, weights=np.full(len(table), 20.0),
+                     trees=1, depth=6, rate=1.0, least=20.0)
 
 
 def part_of(tag: str, attributes: str, in_article: bool) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -92,6 +93,32 @@ def test_frames_do_not_hide_the_article(page):
     assert main_text.main_text_of(page, main_text.block_model()) == TOLD
 
 
+LINKS = "".join(f"<li><a href='/{k}'>Another story {k}</a></li>" for k in range(6))
+
+
+@pytest.mark.parametrize("page", [
+    f"<div><div><a href='/'>Home</a></div>{STORY}</div>",  # nothing says where the article is
+    f"<article><p title=\"5\" wide\">{LONG}</p><p>{LONG}</p></article>",
+    f"<article>{STORY}<ul>{LINKS}</ul></article>",
+    f"<div class=widget><p>{LONG}</p></div><p>{LONG}</p>",
+    f"<nav><a href='/a'>One of our pages</a><br><a href='/b'>Another page</a></nav><article>{STORY}</article>",
+    f"<article><p>{LONG}</p><p>{LONG}</p></article><footer><a href='/i'>Imprint</a></footer>",
+    f"<p><a href='/a'>One of our pages</a><p><a href='/b'>Another page</a><div>{STORY}</div>",
+])
+def test_blocks_are_judged_by_their_text(page):
+    assert main_text.main_text_of(page, main_text.block_model()) == TOLD
+
+
+def test_broken_tags_take_linear_time():
+    for piece in ("<a b ", "<p x='", "<script ", "<!a", "<div><b"):
+        seconds = []
+        for count in (20_000, 80_000):
+            start = time.perf_counter()
+            main_text.main_text_of(piece * count, main_text.block_model())
+            seconds.append(time.perf_counter() - start)
+        assert seconds[1] < 10 * seconds[0] + 0.5
+
+
 @pytest.mark.parametrize("rest", [
     f"<div class='comments-area'>{STORY * 5}</div>", f"<section id=comments><article class=comment>{STORY * 2}</article></section>",
     f"<div class=related><article>{LONG}</article></div>", f"<aside><article>{LONG}</article></aside>",
