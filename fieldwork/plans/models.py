@@ -6,12 +6,15 @@ the driver except metrics and a bounded list of grid values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,12 +83,8 @@ def survival_model_job(spark: SparkSession, passengers: DataFrame, model_path: s
 
 
 TOP_K = 10
-# Users are grouped around this many typical tastes to choose the movies worth scoring.
-TASTES = 32
-# Unrated movies scored per user at first; rated ones come on top.
-CANDIDATES = 100
-# Movies that are read or passed over together after that.
-MOVIES_PER_BLOCK = 64
+# Users and movies are scored in blocks of these sizes, one matrix product each.
+USERS_PER_BLOCK, MOVIES_PER_BLOCK = 1024, 4096
 RATINGS_PER_BLOCK = 1_000_000
 
 
@@ -94,68 +93,65 @@ def numbered(df: DataFrame, column: str, out: str) -> DataFrame:
     return with_global_row_number(df.select(column).distinct(), [column], out).withColumn(out, F.col(out).cast("int"))
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+def _block_scorer(k: int, users_per_block: int, movies_per_block: int) -> Callable[[pa.Table], pa.Table]:
+    """Scores one block of users against one block of movies and keeps each user's ``k`` best unrated ones, ties included."""
+    def vectors(block: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+        held = block.column(name)[0].values
+        ids = held.field("id").to_numpy()
+        return ids, held.field("features").flatten().to_numpy().reshape(len(ids), -1).astype("float64")
+
+    def places(ids: np.ndarray, size: int) -> np.ndarray:
+        place = np.zeros(size, dtype="int64")
+        place[ids % size] = np.arange(len(ids))
+        return place
 
+    def score(block: pa.Table) -> pa.Table:
+        (users, tastes), (movies, traits) = vectors(block, "users"), vectors(block, "movies")
+        rated = block.column("rated")[0].values
+        scores = tastes @ traits.T
+        if len(rated):
+            scores[places(users, users_per_block)[rated.field("user").to_numpy() % users_per_block],
+                   places(movies, movies_per_block)[rated.field("movie").to_numpy() % movies_per_block]] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else -np.inf
+        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+        return pa.table({"user": users[row], "movie": movies[column], "score": scores[row, column]})
 
-def _norm(a: Column) -> Column:
-    return F.sqrt(_dot(a, a))
+    return score
 
 
-def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int, tastes: int, candidates: int,
-                 seed: int) -> DataFrame:
+def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int, users_per_block: int = USERS_PER_BLOCK,
+                 movies_per_block: int = MOVIES_PER_BLOCK) -> DataFrame:
     """``user``, ``movie``, ``score`` and ``rank`` of each user's ``k`` unrated movies with the highest scores.
 
-    Users are clustered by their factors, and each cluster centre ranks all
-    movies. A user first takes the head of the centre's list, long enough that
-    ``candidates`` movies remain without the rated ones. The ``k``-th score there
-    is one to beat: a movie scores at most the centre's score plus the user's
-    distance from the centre times the movie's length, so only blocks of the
-    list where that reaches it are read. The result is that of scoring all movies.
+    ``users`` and ``movies`` hold an integer ``id`` and ``features``. Every user
+    meets every movie, but in blocks: a task multiplies two small matrices and
+    passes on ``k`` movies a user, so pairs of rows are never built. Memory is
+    bounded by the block sizes; the work grows with users times movies. Equal
+    scores go to the lower movie number.
     """
-    vectors = users.select("id", "features", array_to_vector("features").alias("_vector"))
-    clusters = KMeans(k=tastes, seed=seed, featuresCol="_vector", predictionCol="taste").fit(vectors)
-    centres = F.array(*[F.struct(F.lit(i).alias("taste"), F.lit([float(x) for x in c]).alias("centre"))
-                        for i, c in enumerate(clusters.clusterCenters())])
-    best_first = Window.partitionBy("taste").orderBy(F.col("_liking").desc(), "movie")
-    lists = (movies.select(F.col("id").alias("movie"), F.col("features").alias("movie_features"), F.inline(centres))
-             .withColumn("_liking", _dot(F.col("centre"), F.col("movie_features")))
-             .select("taste", F.row_number().over(best_first).alias("place"), "movie", "movie_features", "_liking")
-             .checkpoint())
-    members = (clusters.transform(vectors).join(rated.groupBy(F.col("user").alias("id")).agg(
-        F.count(F.lit(1)).alias("_rated")), "id")
-               .select(F.col("id").alias("user"), F.col("features").alias("user_features"), "taste", "_rated",
-                       _norm(F.zip_with("features", F.element_at(centres, F.col("taste") + 1)["centre"],
-                                        lambda x, y: x - y)).alias("_distance")).checkpoint())
-    score = _dot(F.col("user_features"), F.col("movie_features")).alias("score")
-    ranked = F.row_number().over(Window.partitionBy("user").orderBy(F.col("score").desc(), "movie")).alias("rank")
-
-    def top(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(rated, ["user", "movie"], "left_anti").select("user", "movie", "score", ranked)
-                .filter(F.col("rank") <= k))
-
-    length = F.sequence(F.lit(1), (F.col("_rated") + candidates).cast("int"))
-    heads = (members.select("user", "user_features", "taste", F.explode(length).alias("place"))
-             .join(lists, ["taste", "place"]).select("user", "movie", score))
-    # With fewer than k, the head was the whole list and every movie in it counts.
-    to_beat = top(heads).groupBy("user").agg(
-        F.when(F.count(F.lit(1)) == k, F.min("score")).otherwise(F.lit(float("-inf"))).alias("_to_beat"))
-
-    block = F.floor((F.col("place") - 1) / MOVIES_PER_BLOCK).alias("block")
-    blocks = lists.groupBy("taste", block).agg(
-        F.max("_liking").alias("_liking"), F.max(_norm(F.col("movie_features"))).alias("_length"),
-        F.collect_list(F.struct("movie", "movie_features")).alias("held")).checkpoint()
-    reach = F.col("_liking") + F.col("_distance") * F.col("_length") + 1e-6  # for rounding
-    wanted = (members.join(to_beat, "user").join(broadcast_if_small(blocks.drop("held")), "taste")
-              .filter(reach >= F.col("_to_beat")).select("user", "user_features", "_to_beat", "taste", "block"))
-    return top(wanted.join(blocks.select("taste", "block", "held"), ["taste", "block"])
-               .select("user", "user_features", "_to_beat", F.inline("held"))
-               .select("user", "movie", "_to_beat", score).filter("score >= _to_beat"))
+    def block(number: str, size: int) -> Column:
+        return F.floor(F.col(number) / size).alias(f"{number}_block")
+
+    def in_blocks(factors: DataFrame, number: str, size: int) -> DataFrame:
+        return (factors.withColumn(number, F.col("id")).groupBy(block(number, size))
+                .agg(F.collect_list(F.struct("id", "features")).alias(f"{number}s")))
+
+    seen = (rated.groupBy(block("user", users_per_block), block("movie", movies_per_block))
+            .agg(F.collect_list(F.struct("user", "movie")).alias("rated")))
+    last = movies.agg(F.max("id")).first()[0] or 0
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last // movies_per_block).cast("bigint")))
+    met = (in_blocks(users, "user", users_per_block).withColumn("movie_block", every_block)
+           .join(broadcast_if_small(in_blocks(movies, "movie", movies_per_block)), "movie_block")
+           .join(seen, ["user_block", "movie_block"], "left")
+           .withColumn("rated", F.coalesce("rated", F.array().cast(seen.schema["rated"].dataType))))
+    scored = met.groupBy("user_block", "movie_block").applyInArrow(
+        _block_scorer(k, users_per_block, movies_per_block), "user int, movie int, score double")
+    best_first = Window.partitionBy("user").orderBy(F.col("score").desc(), "movie")
+    return scored.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
 
 
 def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank: int = 12, max_iter: int = 10,
-                     reg: float = 0.1, tastes: int = TASTES, candidates: int = CANDIDATES,
-                     seed: int = SEED) -> DataFrame:
+                     reg: float = 0.1, seed: int = SEED) -> DataFrame:
     """``k`` unrated movies per user by ALS factors, learned from each user's current rating per movie.
 
     Every user gets ``k`` movies if the catalogue holds that many unrated ones.
@@ -169,8 +165,7 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank
     blocks = max(10, current.count() // RATINGS_PER_BLOCK)
     model = ALS(userCol="user", itemCol="movie", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
                 seed=seed, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks).fit(current)
-    best = best_unrated(model.userFactors, model.itemFactors, current.select("user", "movie"), k, tastes,
-                        max(k, candidates), seed)
+    best = best_unrated(model.userFactors, model.itemFactors, current.select("user", "movie"), k)
     return (best.join(user_numbers, "user").join(movie_numbers, "movie")
             .select("user_id", "rank", "movie_id", "score"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fieldwork.plans.models import recommend_movies
+from fieldwork.plans.models import best_unrated, recommend_movies
 
 LARGE = 5_000_000_000  # ids beyond 32 bits
 
@@ -17,7 +17,7 @@ def test_every_user_gets_ten_unrated_movies_where_they_exist(spark):
     rated += [(LARGE + u, LARGE + (u * 3 + i) % 40, 1 + (u + i) % 5, 1) for u in range(1, 30) for i in range(5)]
     recs = recommend_movies(
         spark.createDataFrame(rated, "user_id bigint, movie_id bigint, rating int, rated_at bigint"),
-        spark.createDataFrame(movies, "movie_id bigint, title string, genres string"), tastes=4, candidates=12).collect()
+        spark.createDataFrame(movies, "movie_id bigint, title string, genres string")).collect()
     known = {m for _, m, _, _ in rated}
     seen = {(u, m) for u, m, _, _ in rated}
     got = {}
@@ -30,12 +30,18 @@ def test_every_user_gets_ten_unrated_movies_where_they_exist(spark):
         assert len(picks) == min(10, unrated) and [p[1] for p in picks] == sorted(p[1] for p in picks)
 
 
-def test_recommendations_equal_full_scoring(spark):
+@pytest.mark.parametrize("users_per_block, movies_per_block", [(16, 32), (1024, 4096)])
+def test_blocks_equal_full_scoring(spark, users_per_block, movies_per_block):
     random = np.random.default_rng(3)
-    rated = [(u, int(m), int(random.integers(1, 6)), 1) for u in range(60) for m in random.choice(300, 25, replace=False)]
-    ratings = spark.createDataFrame(rated, "user_id bigint, movie_id bigint, rating int, rated_at bigint").cache()
-    movies = spark.createDataFrame([(m, f"Movie {m}", "Drama") for m in range(300)],
-                                   "movie_id bigint, title string, genres string")
-    short, full = ({(r.user_id, r.rank): r.score for r in recommend_movies(
-        ratings, movies, tastes=2, candidates=candidates).collect()} for candidates in (10, 300))
-    assert len(short) == 600 and short == pytest.approx(full, abs=1e-3)
+    tastes, traits = random.integers(0, 4, (61, 3)), random.integers(0, 4, (150, 3))  # small whole numbers: many ties
+    seen = {(u, int(m)) for u in range(60) for m in random.choice(150, 20, replace=False)}
+    seen |= {(60, m) for m in range(145)}  # five are left
+    expected = []
+    for u, taste in enumerate(tastes):
+        best = sorted((-float(taste @ trait), m) for m, trait in enumerate(traits) if (u, m) not in seen)[:10]
+        expected += [(u, m, -score, rank) for rank, (score, m) in enumerate(best, start=1)]
+    users, movies = (spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)],
+                                           "id int, features array<float>") for vectors in (tastes, traits))
+    got = best_unrated(users, movies, spark.createDataFrame(sorted(seen), "user int, movie int"), 10,
+                       users_per_block, movies_per_block).collect()
+    assert sorted(map(tuple, got)) == sorted(expected) and sum(u == 60 for u, *_ in got) == 5
