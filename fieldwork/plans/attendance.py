@@ -14,6 +14,7 @@ serialises the job, and the reader table is broadcast only after a size check.
 
 from __future__ import annotations
 
+import hmac
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.text import remove_pattern, row_to_text, split_item
 from fieldwork.functions.time import epoch_seconds, parse_wall_clock, seconds_between, trim_trailing_blanks
-from fieldwork.functions.udf import flat_map_rows
+from fieldwork.functions.udf import flat_map_rows, per_value
 from fieldwork.operators.joins import broadcast_if_small, zip_by_rank
 from fieldwork.operators.sequence import time_chunks, with_global_row_number, with_neighbours
 from fieldwork.session import scratch_path
@@ -364,6 +365,23 @@ def swipe_log_lines(spark: SparkSession, data_dir: str, out_path: str | None = N
             .select(split_item(F.col("value"), "\t", 0).cast("bigint").alias("epoch"), F.col("value").alias("line")))
 
 
+def pseudonymized(valid: DataFrame, key: bytes) -> DataFrame:
+    """Swipes without names, where a ``person`` token stands for ``emp_id``.
+
+    The token is a keyed hash (HMAC-SHA-256), so it can neither be turned back nor
+    found by trying every id without ``key``. The key travels inside the function,
+    not as a literal, which would show in query plans and event logs.
+    """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+
+    def token(emp_id: str) -> str:
+        return hmac.digest(key, emp_id.encode(), "sha256").hex()
+
+    person = per_value(token, "string")(F.coalesce(F.col("emp_id").cast("string"), F.lit("")))
+    return valid.select(person.alias("person"), "device_id", "status", "ts")
+
+
 # First hour of each shift of the day; the last one runs into the next morning.
 SHIFT_STARTS = {"early": 6, "late": 14, "night": 22}
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from fieldwork.functions.text import after_first, before_first, starts_with_pattern
+from fieldwork.functions.udf import matching_tests
+from fieldwork.session import checkpoint_root, scratch_path
 from fieldwork.tables import load_table
 
 MODEL_FIELDS = ["pclass", "survived", "sex", "age", "sibsp", "parch", "fare", "embarked"]
@@ -102,6 +106,35 @@ def dedup_with_copies(df: DataFrame, keep: list[str] | None = None) -> DataFrame
     return counted.select(*(keep or df.columns), "copies")
 
 
+def _travels_alone(row: dict) -> bool:
+    return row["sibsp"] == 0 and row["parch"] == 0
+
+
+def _younger(row: dict, years: int) -> bool:
+    return row["age"] is not None and row["age"] < years  # never true for NaN
+
+
+# What is wrong with a passenger, by name; each function takes a whole row.
+PASSENGER_RULES: dict[str, Callable[[dict], bool]] = {
+    "sex_code": lambda row: row["sex"] not in ("male", "female"),
+    "child_alone": lambda row: _younger(row, 10) and _travels_alone(row),
+    "young_mrs": lambda row: _younger(row, 14) and ", Mrs. " in row["name"],
+}
+
+
+def check_rules(table: DataFrame, rules: Mapping[str, Callable[[dict], bool]], out_dir: str) -> DataFrame:
+    """Write rows that break no rule to ``out_dir/clean`` and the others to ``out_dir/broken``, all columns unchanged.
+
+    Returns the broken rows with ``rule``, once per rule that a row breaks. The
+    rules run once per row; their answers are kept in the checkpoint folder.
+    """
+    checkpoint_root(table.sparkSession)
+    checked = matching_tests(table, rules, "_broken").checkpoint()
+    for name, rows in (("clean", checked.filter(F.size("_broken") == 0)), ("broken", checked.filter(F.size("_broken") > 0))):
+        rows.drop("_broken").write.parquet(f"{out_dir.rstrip('/')}/{name}")
+    return checked.withColumn("rule", F.explode("_broken")).drop("_broken")
+
+
 def class_counts(passengers: DataFrame) -> DataFrame:
     return passengers.groupBy("pclass").agg(F.count(F.lit(1)).alias("n"))
 
@@ -159,6 +192,12 @@ def passenger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_with_copies(_p(spark, data_dir), ["pclass", "name", "sex", "ticket", "age"])
 
 
+def passenger_rule_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Passengers that break a rule of the site, once per broken rule."""
+    broken = check_rules(_p(spark, data_dir), PASSENGER_RULES, out_dir or scratch_path(spark, "passenger-check"))
+    return broken.select("name", "ticket", "sex", "age", "rule")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables, used by the tests
 # ---------------------------------------------------------------------------
@@ -169,6 +208,14 @@ NAME_SEARCH_SQL = " UNION ALL ".join(
     f"SELECT {i} AS pattern_no, name, sex FROM passengers WHERE regexp_matches(name, '^(?:{p})')"
     for i, p in enumerate(NAME_PATTERNS, start=1))
 
+RULE_CHECK_SQL = """
+SELECT name, ticket, sex, age, 'sex_code' AS rule FROM passengers WHERE sex IS NULL OR sex NOT IN ('male', 'female')
+UNION ALL
+SELECT name, ticket, sex, age, 'child_alone' FROM passengers WHERE age < 10 AND sibsp = 0 AND parch = 0
+UNION ALL
+SELECT name, ticket, sex, age, 'young_mrs' FROM passengers WHERE age < 14 AND contains(name, ', Mrs. ')
+"""
+
 NAME_PARTS_SQL = """
 WITH p AS (
   SELECT name, strpos(name, ',') AS c,

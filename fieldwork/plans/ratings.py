@@ -10,10 +10,13 @@ check; beyond it the join shuffles and adaptive execution splits the hot movie.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.time import epoch_to_date, epoch_to_wall_clock, month_name, time_of_day
+from fieldwork.functions.udf import per_value
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.tables import load_table
 
@@ -142,6 +145,25 @@ def average_rating(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return stats.join(titles, "movie_id").select("movie_id", "title", "n", "users", "avg_rating")
 
 
+HALF_LIFE_DAYS = 90
+
+
+def fading(rating: int, age_days: float) -> float:
+    """A rating that counts half as much for every ``HALF_LIFE_DAYS`` of its age."""
+    return rating * 0.5 ** (age_days / HALF_LIFE_DAYS)
+
+
+def trending(ratings: DataFrame, movies: DataFrame, weight: Callable[[int, float], float] = fading) -> DataFrame:
+    """Ratings per movie and the sum of ``weight(rating, age in days)``, ages counted back from the latest rating."""
+    matched = matched_ratings(ratings, movies)
+    latest = matched.agg(F.max("rated_at")).first()[0]
+    age = (F.lit(latest) - F.col("rated_at")) / 86_400
+    scores = (matched.select("movie_id", per_value(weight, "double")("rating", age).alias("weight"))
+              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("score")))
+    titles = broadcast_if_small(complete_movies(movies).select("movie_id", "title"))
+    return scores.join(titles, "movie_id").select("movie_id", "title", "n", "score")
+
+
 def genre_pieces(movies: DataFrame) -> DataFrame:
     """One row per (movie, distinct non-empty genre) of complete movies."""
     pieces = F.array_distinct(F.filter(F.split(F.col("genres"), r"\|"), lambda g: g != ""))
@@ -297,6 +319,11 @@ def movie_average_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_rating(*_rm(spark, data_dir))
 
 
+def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is popular now: ratings that count less the older they are."""
+    return trending(*_rm(spark, data_dir))
+
+
 def ratings_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_genre(*_rm(spark, data_dir))
 
@@ -377,6 +404,15 @@ FROM ratings r JOIN movies m ON r.movie_id = m.movie_id
 WHERE m.title IS NOT NULL AND m.genres IS NOT NULL AND r.rating IS NOT NULL AND r.rated_at IS NOT NULL
 """
 
+TRENDING_SQL = f"""
+WITH rated AS (
+  SELECT r.movie_id, m.title, r.rating, (max(r.rated_at) OVER () - r.rated_at) / 86400.0::DOUBLE AS age
+  FROM ratings r JOIN movies m USING (movie_id)
+  WHERE m.title IS NOT NULL AND m.genres IS NOT NULL AND r.rating IS NOT NULL AND r.rated_at IS NOT NULL)
+SELECT movie_id, title, count(*) AS n, sum(rating * pow(0.5::DOUBLE, age / {HALF_LIFE_DAYS})) AS score
+FROM rated GROUP BY movie_id, title
+"""
+
 HISTOGRAM_SQL = f"""
 SELECT movie_id, rating, title, CAST(count(*) AS BIGINT) AS n FROM ({ENRICHED_RATINGS_SQL})
 GROUP BY movie_id, rating, title

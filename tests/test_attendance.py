@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
+from collections import Counter
 from datetime import datetime, time, timedelta
 
 import numpy as np
@@ -170,3 +172,15 @@ def test_peak_headcount_equals_a_count_minute_by_minute(spark):
         expected[day] = (visitors, max(inside), minutes[inside.index(max(inside))])
     got = {row.work_date: (row.visitors, row.peak, row.peak_ts) for row in attendance.peak_headcount(sessions).collect()}
     assert got == expected
+
+
+def test_pseudonyms_stand_for_people_and_depend_on_the_key(spark, odd):
+    valid = attendance.attendance_swipes(spark, odd)
+    first, other = (attendance.pseudonymized(valid, key) for key in (b"made up for this test", b"another one"))
+    assert first.columns == ["person", "device_id", "status", "ts"]
+    swipes = Counter((r.emp_id, r.device_id, r.status, r.ts) for r in valid.collect())
+    people = {str(emp_id): emp_id for emp_id, *_ in swipes}
+    tokens = {hmac.new(b"made up for this test", text.encode(), "sha256").hexdigest(): emp_id for text, emp_id in people.items()}
+    assert Counter((tokens[r.person], r.device_id, r.status, r.ts) for r in first.collect()) == swipes
+    assert not {r.person for r in other.collect()} & set(tokens)
+    assert "made up" not in first._jdf.queryExecution().toString()

@@ -17,6 +17,7 @@ CASES = [
     (passengers, "passenger_drop_incomplete", passengers.DROP_INCOMPLETE_SQL),
     (passengers, "passenger_column_profile", passengers.COLUMN_PROFILE_SQL),
     (passengers, "passenger_survival_rates", passengers.SURVIVAL_RATES_SQL),
+    (passengers, "passenger_rule_check", passengers.RULE_CHECK_SQL),
     (passengers, "passenger_dedup", passengers.DEDUP_SQL),
     (cases, "case_counts_by_product", cases.PRODUCT_COUNTS_SQL),
     (cases, "case_opened_time_parse", cases.OPENED_TIME_PARSE_SQL),
@@ -100,3 +101,14 @@ def test_kept_versions_and_resolution_days(spark, request, folder):
         assert (r.cases, r.closed) == (n, closed)
         assert r.max_days == (max(days) if days else None)
         assert (r.avg_days is None) if not days else abs(r.avg_days - sum(days) / len(days)) < 1e-9
+
+
+def test_other_rules_divide_any_table(spark, tmp_path):
+    rows = [(1, "a", None), (1, "a", None), (2, None, 0.5), (3, "c", float("nan"))]
+    table = spark.createDataFrame(rows, "`no.` long, text string, share double")
+    rules = {"no text": lambda row: row["text"] is None, "low number": lambda row: row["no."] < 3}
+    got = [(r["no."], r.rule) for r in passengers.check_rules(table, rules, str(tmp_path)).collect()]
+    assert sorted(got) == [(1, "low number"), (1, "low number"), (2, "low number"), (2, "no text")]
+    clean, broken = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "broken"))
+    assert clean.dtypes == broken.dtypes == table.dtypes
+    assert [r["no."] for r in clean.collect()] == [3] and sorted(r["no."] for r in broken.collect()) == [1, 1, 2]

@@ -21,6 +21,7 @@ CASES = [
     ("ratings_by_genres", ratings.GENRE_STRING_COUNTS_SQL),
     ("ratings_latest_per_pair", ratings.LATEST_PER_PAIR_SQL),
     ("movie_average_rating", ratings.AVERAGE_RATING_SQL),
+    ("trending_movies", ratings.TRENDING_SQL),
     ("ratings_per_genre", ratings.PER_GENRE_SQL),
     ("ratings_by_rater_profile", ratings.RATER_PROFILE_SQL),
     ("movie_release_year_counts", ratings.RELEASE_YEAR_COUNTS_SQL),
@@ -83,3 +84,16 @@ def test_double_colon_titles_keep_commas(spark, tmp_path):
     assert rows[3].genres is None and rows[4].genres is None
     marked = read_delimited(spark, path, ratings.MOVIES_SCHEMA, null_value="\\N").collect()
     assert {r.movie_id: r.genres for r in marked}[3] == ""
+
+
+def test_trend_takes_another_weighting(spark):
+    def first_week(rating, age):
+        return float(rating) if age < 7 else 0.0
+
+    movies = spark.createDataFrame([(1, "A (2000)", "Drama"), (2, "B", "")], "movie_id long, title string, genres string")
+    day = 86_400
+    rated = [(1, 1, 5, 20 * day), (2, 1, 4, 13 * day), (3, 1, 3, 14 * day), (3, 2, 2, 0), (4, 2, None, 30 * day)]
+    table = spark.createDataFrame(rated, "user_id long, movie_id long, rating int, rated_at long")
+    assert sorted(map(tuple, ratings.trending(table, movies, first_week).collect())) == [
+        (1, "A (2000)", 3, 8.0), (2, "B", 1, 0.0)]
+    assert ratings.trending(table.limit(0), movies, first_week).collect() == []
