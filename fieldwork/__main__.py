@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from fieldwork.plans import attendance, cases, geofence, models, passengers, ratings
+from fieldwork.plans import attendance, cases, geofence, mobility, models, passengers, ratings
 
-PLAN_MODULES = [attendance, cases, geofence, models, passengers, ratings]
+PLAN_MODULES = [attendance, cases, geofence, mobility, models, passengers, ratings]
 
 
 def table_jobs() -> dict:

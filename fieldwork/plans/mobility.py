@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.time import micros_between
-from fieldwork.operators.boundaries import METRES_PER_DEGREE, near_boundaries
+from fieldwork.operators.boundaries import METRES_PER_DEGREE, near_boundaries, nearest_boundaries
 from fieldwork.operators.components import component_roots
 from fieldwork.operators.joins import broadcast_if_small
 from fieldwork.operators.sequence import fill_forward, time_chunks
 from fieldwork.operators.spatial import ZoneIndex
-from fieldwork.plans.geofence import (LAT, LNG, ZONE_VISITS_SQL, containment_sql, coordinate_fault, locate, visits,
-                                      zone_index, zone_rings)
-from fieldwork.session import checkpoint_root
+from fieldwork.plans.geofence import (LAT, LNG, PING_COLUMNS, ZONE_VISITS_SQL, containment_sql, coordinate_fault, locate,
+                                      visits, zone_index, zone_rings)
+from fieldwork.session import checkpoint_root, scratch_path
+from fieldwork.sinks.files import write_lines
 from fieldwork.tables import load_table
 
 CELLS_PER_DEGREE = 200
@@ -83,10 +84,11 @@ def zone_trips(visit_rows: DataFrame) -> DataFrame:
 
 def flows(trips: DataFrame) -> DataFrame:
     """Trips, distinct devices and mean seconds between zones, per pair of zones."""
+    micros = F.round(F.col("gap_seconds") * 1e6).cast("bigint")  # whole numbers add up the same in any order
     per_device = trips.groupBy("from_zone", "to_zone", "device_id").agg(
-        F.count("*").alias("n"), F.sum("gap_seconds").alias("gaps"))
+        F.count("*").alias("n"), F.sum(micros).alias("micros"))
     return per_device.groupBy("from_zone", "to_zone").agg(
-        F.sum("n").alias("trips"), F.count("*").alias("devices"), (F.sum("gaps") / F.sum("n")).alias("avg_gap_seconds"))
+        F.sum("n").alias("trips"), F.count("*").alias("devices"), (F.sum("micros") / F.sum("n") / 1e6).alias("avg_gap_seconds"))
 
 
 def uncertain_matches(pings: DataFrame, rings: DataFrame) -> DataFrame:
@@ -95,6 +97,62 @@ def uncertain_matches(pings: DataFrame, rings: DataFrame) -> DataFrame:
         "device_id", "event_time", "accuracy_m", "zone_id", "inside")
 
 
+def nearest_zones(pings: DataFrame, geofences: DataFrame) -> DataFrame:
+    """Every usable ping outside all zones with the nearest zone and its distance in metres.
+
+    The answer depends on the position alone, so each position is looked up once,
+    however many pings a device sends from it.
+    """
+    usable = pings.filter(coordinate_fault().isNull()).select("device_id", "event_time", LAT, LNG)
+    outside = locate(usable.select(LNG, LAT).distinct(), zone_index(geofences)).filter(F.size("zones") == 0)
+    nearest = nearest_boundaries(outside.select(LNG, LAT).checkpoint(), zone_rings(geofences), LNG, LAT)
+    distance = F.when(F.col("distance_m") < 0.001, 0.0).otherwise(F.col("distance_m"))
+    return usable.join(nearest, [LNG, LAT]).select(*usable.columns, "zone_id", distance.alias("distance_m"))
+
+
+PIECE_POSITIONS = 100
+
+
+def track_pieces(pings: DataFrame, length: int = PIECE_POSITIONS) -> DataFrame:
+    """Each device's route in pieces of ``length`` positions, where a piece starts at the end of the one before.
+
+    Positions are numbered per device and day (minute, for very busy devices) and
+    the counts of earlier days added, so no task holds a whole route.
+    """
+    checkpoint_root(pings.sparkSession)
+    order = ["event_time", LAT, LNG]
+    positions = (pings.filter(coordinate_fault().isNull()).dropDuplicates(PING_COLUMNS)
+                 .select("device_id", *order).checkpoint())
+    positions = time_chunks(positions, ["device_id"], "event_time")
+    device = Window.partitionBy("device_id")
+    earlier = device.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = positions.groupBy("device_id", "_chunk").agg(F.count("*").alias("n")).select(
+        "device_id", "_chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(device).alias("n"))
+    in_chunk = F.row_number().over(Window.partitionBy("device_id", "_chunk").orderBy(*order)) - 1
+    place, step = F.col("before") + F.col("in_chunk"), length - 1
+    piece = F.floor(place / step)
+    joint = (place % step == 0) & (place > 0)
+    pieces = F.when(joint & (place == F.col("n") - 1), F.array(piece - 1)).when(joint, F.array(piece - 1, piece)).otherwise(
+        F.array(piece)).cast("array<int>")
+    parts = (positions.withColumn("in_chunk", in_chunk).join(chunks, ["device_id", "_chunk"])
+             .select("device_id", F.explode(pieces).alias("piece"), F.struct(*order).alias("position"))
+             .groupBy("device_id", "piece").agg(F.sort_array(F.collect_list("position")).alias("track")))
+    return parts.select("device_id", "piece", F.col("track")[0]["event_time"].alias("start_time"),
+                        F.element_at("track", -1)["event_time"].alias("end_time"),
+                        F.transform("track", lambda p: F.array(p[LNG], p[LAT])).alias("path"))
+
+
+def map_features(pieces: DataFrame) -> DataFrame:
+    """One GeoJSON feature per piece, as a line of text: a LineString, or a Point for a single position."""
+    def feature(kind: str, coordinates: Column) -> Column:
+        geometry = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
+        return F.to_json(F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"),
+                                  F.struct("device_id", "piece", "start_time", "end_time").alias("properties")))
+
+    return pieces.select(F.when(F.size("path") == 1, feature("Point", F.col("path")[0]))
+                         .otherwise(feature("LineString", F.col("path"))).alias("feature"))
+
+
 def ping_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy areas outside all zones, as candidates for new zones."""
     return busy_areas(load_table(spark, data_dir, "location_pings"), zone_index(load_table(spark, data_dir, "geofences")))
@@ -112,6 +170,18 @@ def ping_zone_uncertain(spark: SparkSession, data_dir: str) -> DataFrame:
                              zone_rings(load_table(spark, data_dir, "geofences")))
 
 
+def ping_nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest zone of every ping outside all zones, to see who passes close by."""
+    return nearest_zones(load_table(spark, data_dir, "location_pings"), load_table(spark, data_dir, "geofences"))
+
+
+def device_tracks_map(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Routes of all devices, written as GeoJSON features that a map can load."""
+    pieces = track_pieces(load_table(spark, data_dir, "location_pings")).checkpoint()
+    write_lines(map_features(pieces), out_path or scratch_path(spark, "device-tracks"))
+    return pieces
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables, used by the tests
 # ---------------------------------------------------------------------------
@@ -136,10 +206,11 @@ ZONE_FLOWS_SQL = f"""
 WITH v AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM ({ZONE_VISITS_SQL})),
 trips AS (
   SELECT v.device_id, o.zone_id AS from_zone, v.zone_id AS to_zone,
-         (epoch_us(v.start_time) - epoch_us(o.end_time)) / 1e6 AS gap
+         epoch_us(v.start_time) - epoch_us(o.end_time) AS micros
   FROM v JOIN v AS o ON o.device_id = v.device_id AND o.end_time < v.start_time
   QUALIFY row_number() OVER (PARTITION BY v.id ORDER BY o.end_time DESC, o.zone_id) = 1)
-SELECT from_zone, to_zone, count(*) AS trips, count(DISTINCT device_id) AS devices, avg(gap) AS avg_gap_seconds
+SELECT from_zone, to_zone, count(*) AS trips, count(DISTINCT device_id) AS devices,
+       sum(micros) / count(*) / 1e6 AS avg_gap_seconds
 FROM trips GROUP BY from_zone, to_zone
 """
 
@@ -155,3 +226,37 @@ near AS (SELECT DISTINCT rid, zone_id FROM shares WHERE sqrt(pow(ax + s * dx, 2)
 SELECT p.device_id, p.event_time, p.accuracy_m, n.zone_id, h.rid IS NOT NULL AS inside
 FROM near n JOIN pts p USING (rid) LEFT JOIN hits h ON h.rid = n.rid AND h.zone_id = n.zone_id
 """
+
+NEAREST_ZONE_SQL = containment_sql() + f""",
+outside AS (
+  SELECT * FROM pts WHERE abs(y) <= 90 AND abs(x) <= 180 AND NOT (x = 0 AND y = 0) AND rid NOT IN (SELECT rid FROM hits)),
+placed AS (
+  SELECT p.rid, r.zone_id, {METRES_PER_DEGREE} * cos(radians(p.y)) AS kx, {METRES_PER_DEGREE} AS ky,
+         (e.a[1] - p.x) * kx AS ax, (e.a[2] - p.y) * ky AS ay, (e.b[1] - e.a[1]) * kx AS dx, (e.b[2] - e.a[2]) * ky AS dy
+  FROM outside p, edges e JOIN rings r USING (ring_id)),
+shares AS (
+  SELECT *, CASE WHEN dx = 0 AND dy = 0 THEN 0
+                 ELSE least(1, greatest(0, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) END AS s FROM placed),
+zones AS (
+  SELECT rid, zone_id, min(sqrt(pow(ax + s * dx, 2) + pow(ay + s * dy, 2))) AS d FROM shares GROUP BY rid, zone_id),
+nearest AS (
+  SELECT rid, min(zone_id) AS zone_id, any_value(least_d) AS d
+  FROM (SELECT *, min(d) OVER (PARTITION BY rid) AS least_d FROM zones) WHERE d <= least_d + 0.001 GROUP BY rid)
+SELECT p.device_id, p.event_time, p.y AS device_location_lat, p.x AS device_location_lng, n.zone_id,
+       CASE WHEN n.d < 0.001 THEN 0 ELSE n.d END AS distance_m
+FROM nearest n JOIN outside p USING (rid)
+"""
+
+TRACK_PIECES_SQL = f"""
+WITH pings AS (
+  SELECT DISTINCT {", ".join(PING_COLUMNS)} FROM location_pings
+  WHERE abs({LAT}) <= 90 AND abs({LNG}) <= 180 AND NOT ({LAT} = 0 AND {LNG} = 0)),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time, {LAT}, {LNG}) - 1 AS place,
+         count(*) OVER (PARTITION BY device_id) AS n FROM pings),
+pieces AS (SELECT *, unnest(range(greatest(1, ceil((n - 1) / {PIECE_POSITIONS - 1}))::BIGINT)) AS piece FROM placed)
+SELECT device_id, CAST(piece AS INTEGER) AS piece, min(event_time) AS start_time, max(event_time) AS end_time,
+       list([{LNG}, {LAT}] ORDER BY place) AS path
+FROM pieces WHERE place BETWEEN piece * {PIECE_POSITIONS - 1} AND (piece + 1) * {PIECE_POSITIONS - 1}
+GROUP BY device_id, piece
+"""
