@@ -101,7 +101,9 @@ def nearest_boundaries(positions: DataFrame, rings: DataFrame, x: str, y: str, t
     are no rows.
     """
     _, cells = boundary_index(rings)
-    cells = broadcast_if_small(cells)
+    box = [pick(f"near.{side}").alias(side) for side, pick in
+           (("xlo", F.array_min), ("xhi", F.array_max), ("ylo", F.array_min), ("yhi", F.array_max))]
+    cells = broadcast_if_small(cells.select("*", *box))
     px, py = F.col(x), F.col(y)
     distance = F.array_min(F.transform("near", lambda edge: edge_distance(edge, px, py)))
 
@@ -115,7 +117,11 @@ def nearest_boundaries(positions: DataFrame, rings: DataFrame, x: str, y: str, t
                .groupBy(x, y).agg(F.min(distance).alias("reach")))
 
     radius = F.col("reach") + 2 * tie
-    zones = (placed(reached, px, py, radius).join(cells, ["grid", "cx", "cy"])
+    beside = F.greatest(F.col("xlo") - px, px - F.col("xhi"), F.lit(0.0))
+    above = F.greatest(F.col("ylo") - py, py - F.col("yhi"), F.lit(0.0))
+    # Most zones are ruled out by the box around their edges, without a look at any edge.
+    box_distance = METRES_PER_DEGREE * F.hypot(beside * F.cos(F.radians(py)), above)
+    zones = (placed(reached, px, py, radius).join(cells, ["grid", "cx", "cy"]).filter(box_distance < radius)
              .select(x, y, "zone_id", distance.alias("distance_m"), radius.alias("radius"))
              .filter("distance_m < radius"))
     least = F.min("distance_m").over(Window.partitionBy(x, y))
