@@ -191,3 +191,19 @@ def zone_matches(points: DataFrame, index: ZoneIndex, x: Column, y: Column, out:
                                F.col("zone_id").alias("_zone"), F.col("parts").alias("_parts"))
     pairs = probes.join(index.sized(cells), ["_level", "_cx", "_cy"]).drop("_level", "_cx", "_cy")
     return pairs.filter(_inside(F.col("_parts"), x, y)).withColumn(out, F.col("_zone")).drop("_zone", "_parts")
+
+
+def neighbouring_zones(index: ZoneIndex) -> DataFrame:
+    """Pairs ``zone_id`` < ``other_id`` that share a cell, which all zones with a common area do.
+
+    Zones lie on grids of different sizes, so each cell also looks for zones in the
+    coarser cells around it.
+    """
+    cells = index.cells.select(*CELL, "zone_id")
+    coarser = F.filter(F.lit(index.levels).cast("array<int>"), lambda level: level >= F.col("level"))
+    width = F.pow(F.lit(2.0), F.col("around") - F.col("level"))
+    around = cells.withColumn("around", F.explode(coarser)).select(
+        F.col("around").alias("level"), F.floor(F.col("cx") / width).alias("cx"), F.floor(F.col("cy") / width).alias("cy"),
+        F.col("zone_id").alias("found"))
+    return (around.distinct().join(cells, CELL).filter("found != zone_id")
+            .select(F.least("found", "zone_id").alias("zone_id"), F.greatest("found", "zone_id").alias("other_id")).distinct())

@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions.areas import common_area
 from fieldwork.functions.text import row_to_text
 from fieldwork.functions.geometry import geojson_polygons, great_circle_m, has_area, ring_bounds, ring_length_m, \
     usable_point
 from fieldwork.functions.time import micros_between, seconds_between
+from fieldwork.functions.udf import per_value
 from fieldwork.operators.sequence import fill_forward, time_chunks, with_neighbours
-from fieldwork.operators.spatial import ZoneIndex, build_zone_index, zone_matches, zones_containing
+from fieldwork.operators.spatial import ZoneIndex, build_zone_index, neighbouring_zones, zone_matches, zones_containing
 from fieldwork.plans.ratings import THETA_LG_NOMINAL_ENTRIES
+from fieldwork.session import checkpoint_root
 from fieldwork.tables import load_table
 
 LNG, LAT = "device_location_lng", "device_location_lat"
@@ -58,6 +61,32 @@ def point_matches(pings: DataFrame, index: ZoneIndex) -> DataFrame:
             .select("device_id", "event_time", LNG, LAT, "zone_id"))
 
 
+LEAST_OVERLAP = 1e-6
+
+
+def overlaps(geofences: DataFrame) -> DataFrame:
+    """Pairs of zones with a common area above ``LEAST_OVERLAP`` of the smaller one, and the share of each zone."""
+    checkpoint_root(geofences.sparkSession)
+    area = per_value(common_area, "double")
+    rings = zone_rings(geofences)
+    outline = F.transform("ring", lambda p: F.array(p[0], p[1]))
+    zones = (rings.filter(has_area(F.col("ring"))).groupBy("zone_id").agg(F.collect_list(outline).alias("rings"))
+             .withColumn("area", area("rings", "rings")).checkpoint())
+    other = zones.toDF("other_id", "other_rings", "other_area")
+    # Dealt out by pair: zones in a crowded place have many.
+    pairs = neighbouring_zones(build_zone_index(rings)).join(zones, "zone_id").join(other, "other_id").repartition(
+        "zone_id", "other_id")
+    common = pairs.withColumn("common", area("rings", "other_rings"))
+    return common.filter(F.col("common") > LEAST_OVERLAP * F.least("area", "other_area")).select(
+        "zone_id", "other_id", (F.col("common") / F.col("area")).alias("share"),
+        (F.col("common") / F.col("other_area")).alias("other_share"))
+
+
+def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that overlap and by how much, to settle which of them a ping should count for."""
+    return overlaps(load_table(spark, data_dir, "geofences"))
+
+
 def ping_counts(matches: DataFrame, geofences: DataFrame) -> DataFrame:
     """Pings, distinct devices and first/last sighting per zone; zones without pings included."""
     stats = (matches.groupBy("zone_id")
@@ -89,8 +118,6 @@ def visits(pings: DataFrame, index: ZoneIndex, gap_seconds: int = VISIT_GAP_SECO
     stitching between days (per minute for very busy devices), so a device
     that pings all the time stays parallel.
     """
-    from fieldwork.session import checkpoint_root
-
     checkpoint_root(pings.sparkSession)
     distinct = pings.filter(usable_point(F.col(LNG), F.col(LAT))).dropDuplicates(PING_COLUMNS)
     # The located pings feed several branches (busy-device counts, the window,

@@ -6,6 +6,7 @@ import json
 import math
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from brute import exterior_rings, inside, zones_of
 from fieldwork.functions.geometry import inside_ring, ring_bounds
 from fieldwork.plans import geofence
+from fieldwork.tables import load_table
 from oracle import assert_same_rows
 
 SQUARE = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0]]
@@ -250,3 +252,35 @@ def test_zones_crowded_into_one_cell_are_divided(spark):
     assert sorted(map(tuple, matches)) == sorted(expected)
     located = spatial.zones_containing(points, index, F.col("x"), F.col("y")).select("id", F.explode("zones")).collect()
     assert sorted(map(tuple, located)) == sorted(expected)
+
+
+def test_common_areas_of_known_shapes(spark):
+    def box(x, y, w, h):
+        return [[x, y], [x + w, y], [x + w, y + h], [x, y + h]]
+
+    bow = [[10, 0], [12, 2], [12, 0], [10, 2]]  # crosses itself: two triangles of area 1
+    shapes = {1: [box(0, 0, 2, 2)], 2: [box(1, 1, 2, 2)[::-1]], 3: [box(2, 0, 1, 1)], 4: [box(0.5, 0.5, 0.01, 0.01)],
+              5: [bow], 6: [box(10, 0, 2, 1)], 7: [box(-50, -50, 100, 100), box(0, 0, 1, 1)], 8: [[[0, 0], [1, 1]]]}
+    table = spark.createDataFrame([(z, json.dumps({"type": "MultiPolygon", "coordinates": [[r] for r in rings]}))
+                                   for z, rings in shapes.items()], "zone_id long, geometry string")
+    got = {(r.zone_id, r.other_id): (r.share, r.other_share) for r in geofence.overlaps(table).collect()}
+    expected = {(1, 2): (0.25, 0.25), (2, 3): None, (1, 4): (0.000025, 1), (5, 6): (0.5, 0.5), (1, 7): (1, 0.0004),
+                (2, 7): (1, 0.0004), (3, 7): (1, 0.0001), (4, 7): (1, 1e-8), (5, 7): (1, 0.0002), (6, 7): (1, 0.0002)}
+    assert got == {pair: pytest.approx(shares, rel=1e-6) for pair, shares in expected.items() if shares}
+
+
+def test_overlaps_agree_with_sampled_points(spark, tiny):
+    got = {(r.zone_id, r.other_id): (r.share, r.other_share) for r in geofence.zone_overlaps(spark, tiny).collect()}
+    zones = {r.zone_id: [ring for _, ring in exterior_rings(r.geometry)]
+             for r in load_table(spark, tiny, "geofences").collect()}
+    random = np.random.default_rng(4)
+    for zone in random.permutation([z for z in zones if zones[z]]).tolist()[:15]:
+        rings = zones[zone]
+        xs, ys = zip(*[p[:2] for ring in rings for p in ring])
+        points = [p for p in zip(random.uniform(min(xs), max(xs), 900), random.uniform(min(ys), max(ys), 900))
+                  if any(inside(ring, *p) for ring in rings)]
+        for other in zones:
+            pair = (min(zone, other), max(zone, other))
+            if other != zone and points:
+                hit = sum(any(inside(ring, *p) for ring in zones[other]) for p in points) / len(points)
+                assert got.get(pair, (0, 0))[zone > other] == pytest.approx(hit, abs=0.12)
