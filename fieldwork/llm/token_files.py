@@ -34,6 +34,7 @@ FILE_BYTES = 1 << 28
 NO_ID = np.iinfo(np.int64).min  # stands for a missing document id
 END_ID = 2
 CACHED_WORDS = 700_000
+WORDS_AT_ONCE = 2000  # the tokenizer's memory grows with the text of one call, and a worker process keeps it
 # Bytes taken by each of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 
@@ -74,21 +75,25 @@ class WordIds(dict):
         new.difference_update(ended)
         new.update(word for word in (word[:-1] for word in ended) if word not in self)
         plain = [word for word in new if word.lower().isalpha()]
-        found = self.tokenizer.encode(" ".join(plain), add_special_tokens=False) if plain else None
-        if found:  # letters alone make one word each, so the words' numbers tell their ids apart
-            ids, numbers = np.array(found.ids, "<u4"), np.array(found.word_ids)
-            starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-            if len(starts) == len(plain):
-                data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
-                self.update(zip(plain, (data[a:b] for a, b in zip((4 * starts).tolist(), ends, strict=True)),
-                                strict=True))
-                new.difference_update(plain)
+        for start in range(0, len(plain), WORDS_AT_ONCE):
+            new.difference_update(self._encode_plain(plain[start:start + WORDS_AT_ONCE]))
         new = list(new)
         for word, one in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self[word] = np.array(one.ids, "<u4").tobytes()
         self.update((word, self[word[:-1]] + self.marks[word[-1]]) for word in ended)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
+    def _encode_plain(self, words: list[str]) -> list[str]:
+        """Encode words of letters alone in one call, and return those whose ids could be told apart."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, numbers = np.array(found.ids, "<u4"), np.array(found.word_ids)
+        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        if len(starts) != len(words):  # letters alone make one word each for most tokenizers, not for all
+            return []
+        data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
+        self.update(zip(words, (data[a:b] for a, b in zip((4 * starts).tolist(), ends, strict=True)), strict=True))
+        return words
+
 
 class WholeTexts:
     """Ids of texts whose tokenizer keeps white space."""

@@ -139,3 +139,21 @@ def test_token_ids_of_random_texts_equal_the_tokenizers():
                                  for _ in range(5_000)]
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_the_tokenizer_gets_few_words_at_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, sizes = Tokenizer.from_file(path), []
+
+    class Watched:
+        encode_batch_fast = tokenizer.encode_batch_fast
+
+        def encode(self, text, **options):
+            sizes.append(text.count(" ") + 1)
+            return tokenizer.encode(text, **options)
+
+    # Words made up for the test, all different.
+    text = " ".join("".join(chr(97 + int(digit)) for digit in str(k)) for k in range(3 * token_files.WORDS_AT_ONCE))
+    (ids,) = token_files.WordIds(Watched()).encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(sizes) <= token_files.WORDS_AT_ONCE
