@@ -47,8 +47,14 @@ def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return reader.csv(folder)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+# Files that wait are taken together up to this size, so a backlog is read by many tasks in few batches.
+BYTES_PER_BATCH = 256 << 20
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder``, ``files_per_batch`` or else ``BYTES_PER_BATCH`` of them per batch."""
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def run_until_idle(writer: DataStreamWriter, name: str, checkpoint_dir: str) -> None:
@@ -166,7 +172,8 @@ def presence_board(swipes: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def presence_board_job(spark: SparkSession, swipes_dir: str, devices: DataFrame, target_dir: str,
-                       checkpoint_dir: str, name: str = "swipe_presence", files_per_batch: int = 1) -> DataFrame:
+                       checkpoint_dir: str, name: str = "swipe_presence",
+                       files_per_batch: int | None = None) -> DataFrame:
     """Streaming presence board kept as a table upserted by person.
 
     The reader table is a small static dimension joined to every batch.

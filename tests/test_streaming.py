@@ -93,6 +93,16 @@ def test_presence_board_orders_by_time_not_arrival(spark, tmp_path):
     assert got == {7: ("out", False, 2), 8: ("out", False, 2)}
 
 
+def test_waiting_swipe_files_are_taken_together(spark, tmp_path):
+    folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
+    devices = spark.createDataFrame([(1, "in"), (2, "out")], "device_id bigint, status string")
+    rows = [(k % 3, "a", 1 + k % 2, f"2024-03-15 {8 + k:02}:00:00") for k in range(8)]
+    spark.createDataFrame(rows, jobs.SWIPE_SCHEMA).repartition(4).write.parquet(folder)
+    board = jobs.presence_board_job(spark, folder, devices, target, cp)
+    assert {r.emp_id: (r.inside, r.swipes) for r in board.collect()} == {0: (True, 3), 1: (False, 3), 2: (False, 2)}
+    assert [name for name in os.listdir(os.path.join(cp, "commits")) if name.isdigit()] == ["0"]
+
+
 def test_case_versions_are_chosen_by_content(spark, tmp_path):
     folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
     schema = "case_id string, product string, closed_at string"
