@@ -83,9 +83,12 @@ def survival_model_job(spark: SparkSession, passengers: DataFrame, model_path: s
 
 
 TOP_K = 10
-# Users and movies are scored in blocks of these sizes, one matrix product each.
-USERS_PER_BLOCK, MOVIES_PER_BLOCK = 1024, 4096
-RATINGS_PER_BLOCK = 1_000_000
+# A task scores a block of users against a block of movies. Large blocks keep the copies of factors that travel few.
+USERS_PER_BLOCK, MOVIES_PER_BLOCK = 16_384, 131_072
+# Within a task, scores are held for this many users and movies at a time, one matrix product each.
+USERS_AT_ONCE, MOVIES_AT_ONCE = 1024, 4096
+# Factors are sent to every block of ratings that needs them, so blocks are as few as memory allows.
+RATINGS_PER_BLOCK = 10_000_000
 
 
 def numbered(df: DataFrame, column: str, out: str) -> DataFrame:
@@ -93,28 +96,53 @@ def numbered(df: DataFrame, column: str, out: str) -> DataFrame:
     return with_global_row_number(df.select(column).distinct(), [column], out).withColumn(out, F.col(out).cast("int"))
 
 
-def _block_scorer(k: int, users_per_block: int, movies_per_block: int) -> Callable[[pa.Table], pa.Table]:
-    """Scores one block of users against one block of movies and keeps each user's ``k`` best unrated ones, ties included."""
-    def vectors(block: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
-        held = block.column(name)[0].values
-        ids = held.field("id").to_numpy()
-        return ids, held.field("features").flatten().to_numpy().reshape(len(ids), -1).astype("float64")
+def _block_scorer(k: int, users_at_once: int = USERS_AT_ONCE,
+                  movies_at_once: int = MOVIES_AT_ONCE) -> Callable[[pa.Table], pa.Table]:
+    """Scores one block of users against one block of movies and keeps each user's ``k`` best unrated ones."""
+    def first_k(user: np.ndarray, movie: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each user's ``k`` rows with the highest scores, the lower movie first among equals, in order of users."""
+        order = np.lexsort((movie, -score, user))
+        ordered = user[order]
+        kept = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+        return user[kept], movie[kept], score[kept]
+
+    def best_of(tastes: np.ndarray, traits: np.ndarray, rated: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Positions of users and movies and the score of each user's ``k`` best movies outside ``rated`` (ordered by movie)."""
+        best = np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0)
+        least = np.full(len(tastes), -np.inf)  # what a later movie must exceed
+        for start in range(0, len(traits), movies_at_once):
+            scores = tastes @ traits[start:start + movies_at_once].T
+            low, high = np.searchsorted(rated[1], (start, start + movies_at_once))
+            scores[rated[0][low:high], rated[1][low:high] - start] = -np.inf
+            better = scores > least[:, None]
+            if scores.shape[1] > k and np.count_nonzero(better) > 4 * k * len(tastes):
+                better &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+            row, column = np.nonzero(better)
+            if len(row):
+                best = first_k(*map(np.concatenate, zip(best, (row, column + start, scores[row, column]))))
+                last = np.searchsorted(best[0], np.arange(len(tastes)), "right") - 1
+                full = np.bincount(best[0], minlength=len(tastes)) == k
+                least[full] = best[2][last[full]]
+        return best
 
-    def places(ids: np.ndarray, size: int) -> np.ndarray:
-        place = np.zeros(size, dtype="int64")
-        place[ids % size] = np.arange(len(ids))
-        return place
+    def vectors(block: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+        ids = block.column(f"{name}_ids")[0].values.to_numpy()
+        features = block.column(f"{name}_features")[0].values.to_numpy().reshape(len(ids), -1).astype("float64")
+        order = np.argsort(ids)
+        return ids[order], features[order]
 
     def score(block: pa.Table) -> pa.Table:
-        (users, tastes), (movies, traits) = vectors(block, "users"), vectors(block, "movies")
-        rated = block.column("rated")[0].values
-        scores = tastes @ traits.T
-        if len(rated):
-            scores[places(users, users_per_block)[rated.field("user").to_numpy() % users_per_block],
-                   places(movies, movies_per_block)[rated.field("movie").to_numpy() % movies_per_block]] = -np.inf
-        least = np.partition(scores, -k, axis=1)[:, -k, None] if scores.shape[1] > k else -np.inf
-        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
-        return pa.table({"user": users[row], "movie": movies[column], "score": scores[row, column]})
+        (users, tastes), (movies, traits) = vectors(block, "user"), vectors(block, "movie")
+        rated = np.sort(block.column("rated")[0].values.to_numpy())
+        user, movie = np.searchsorted(users, rated >> 32), np.searchsorted(movies, rated & 0xFFFFFFFF)
+        found = []
+        for start in range(0, len(users), users_at_once):
+            own = slice(*np.searchsorted(user, (start, start + users_at_once)))
+            by_movie = np.argsort(movie[own])
+            row, column, scores = best_of(tastes[start:start + users_at_once], traits,
+                                          (user[own][by_movie] - start, movie[own][by_movie]))
+            found.append(pa.table({"user": users[row + start], "movie": movies[column], "score": scores}))
+        return pa.concat_tables(found)
 
     return score
 
@@ -124,7 +152,7 @@ def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int,
     """``user``, ``movie``, ``score`` and ``rank`` of each user's ``k`` unrated movies with the highest scores.
 
     ``users`` and ``movies`` hold an integer ``id`` and ``features``. Every user
-    meets every movie, but in blocks: a task multiplies two small matrices and
+    meets every movie, but in blocks: a task multiplies small matrices and
     passes on ``k`` movies a user, so pairs of rows are never built. Memory is
     bounded by the block sizes; the work grows with users times movies. Equal
     scores go to the lower movie number.
@@ -133,11 +161,14 @@ def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int,
         return F.floor(F.col(number) / size).alias(f"{number}_block")
 
     def in_blocks(factors: DataFrame, number: str, size: int) -> DataFrame:
-        return (factors.withColumn(number, F.col("id")).groupBy(block(number, size))
-                .agg(F.collect_list(F.struct("id", "features")).alias(f"{number}s")))
+        held = factors.withColumn(number, F.col("id")).groupBy(block(number, size)).agg(
+            F.collect_list(F.struct("id", "features")).alias("held"))
+        return held.select(f"{number}_block", F.col("held.id").alias(f"{number}_ids"),
+                           F.flatten("held.features").alias(f"{number}_features"))
 
+    pair = F.shiftleft(F.col("user").cast("bigint"), 32) + F.col("movie")  # takes a quarter of a struct's memory
     seen = (rated.groupBy(block("user", users_per_block), block("movie", movies_per_block))
-            .agg(F.collect_list(F.struct("user", "movie")).alias("rated")))
+            .agg(F.collect_list(pair).alias("rated")))
     last = movies.agg(F.max("id")).first()[0] or 0
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last // movies_per_block).cast("bigint")))
     met = (in_blocks(users, "user", users_per_block).withColumn("movie_block", every_block)
@@ -145,7 +176,7 @@ def best_unrated(users: DataFrame, movies: DataFrame, rated: DataFrame, k: int,
            .join(seen, ["user_block", "movie_block"], "left")
            .withColumn("rated", F.coalesce("rated", F.array().cast(seen.schema["rated"].dataType))))
     scored = met.groupBy("user_block", "movie_block").applyInArrow(
-        _block_scorer(k, users_per_block, movies_per_block), "user int, movie int, score double")
+        _block_scorer(k), "user int, movie int, score double")
     best_first = Window.partitionBy("user").orderBy(F.col("score").desc(), "movie")
     return scored.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
 
@@ -158,10 +189,11 @@ def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K, rank
     """
     checkpoint_root(ratings.sparkSession)
     ids = broadcast_if_small(complete_movies(movies).select("movie_id"))
-    kept = latest_per_pair(ratings).join(ids, "movie_id", "left_semi").filter("user_id IS NOT NULL")
+    kept = (latest_per_pair(ratings).join(ids, "movie_id", "left_semi").filter("user_id IS NOT NULL")
+            .select("user_id", "movie_id", F.col("rating").cast("float")).checkpoint(eager=True))
     user_numbers, movie_numbers = numbered(kept, "user_id", "user"), numbered(kept, "movie_id", "movie")
     current = (kept.join(user_numbers, "user_id").join(movie_numbers, "movie_id")
-               .select("user", "movie", F.col("rating").cast("float")).checkpoint(eager=True))
+               .select("user", "movie", "rating").checkpoint(eager=True))
     blocks = max(10, current.count() // RATINGS_PER_BLOCK)
     model = ALS(userCol="user", itemCol="movie", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg,
                 seed=seed, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks).fit(current)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fieldwork.plans.models import best_unrated, recommend_movies
+from fieldwork.plans.models import _block_scorer, best_unrated, recommend_movies
 
 LARGE = 5_000_000_000  # ids beyond 32 bits
 
@@ -45,3 +46,21 @@ def test_blocks_equal_full_scoring(spark, users_per_block, movies_per_block):
     got = best_unrated(users, movies, spark.createDataFrame(sorted(seen), "user int, movie int"), 10,
                        users_per_block, movies_per_block).collect()
     assert sorted(map(tuple, got)) == sorted(expected) and sum(u == 60 for u, *_ in got) == 5
+
+
+@pytest.mark.parametrize("users_at_once, movies_at_once", [(16, 8), (16, 32), (1024, 4096)])
+def test_a_large_block_is_scored_in_pieces(users_at_once, movies_at_once):
+    random = np.random.default_rng(5)
+    tastes, traits = random.integers(0, 4, (50, 3)), random.integers(0, 4, (150, 3))  # small whole numbers: many ties
+    users, movies = random.permutation(50) + 100, random.permutation(150) + 7000
+    seen = {(int(u), int(m)) for u in users[:49] for m in random.choice(movies, 20, replace=False)}
+    seen |= {(int(users[49]), int(m)) for m in movies[:145]}  # five are left
+    block = pa.table({"user_ids": [users.tolist()], "user_features": [tastes.flatten().astype("float32").tolist()],
+                      "movie_ids": [movies.tolist()], "movie_features": [traits.flatten().astype("float32").tolist()],
+                      "rated": pa.array([[(u << 32) + m for u, m in seen]], pa.list_(pa.int64()))})
+    got = _block_scorer(10, users_at_once, movies_at_once)(block).to_pylist()
+    expected = []
+    for user, taste in zip(users.tolist(), tastes):
+        best = sorted((-float(taste @ trait), m) for m, trait in zip(movies.tolist(), traits) if (user, m) not in seen)
+        expected += [(user, m, -score) for score, m in best[:10]]
+    assert sorted(tuple(row.values()) for row in got) == sorted(expected)
