@@ -28,10 +28,20 @@ from fieldwork.streaming.tables import (keep_greatest, latest_snapshot, merge_in
 # ---------------------------------------------------------------------------
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1,
+# Files that wait are taken together up to this size, so a backlog is read by many tasks in few batches.
+BYTES_PER_BATCH = 256 << 20
+
+
+def _batch_limit(files_per_batch: int | None) -> tuple[str, int]:
+    return ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+
+
+def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = 1,
                header: bool = True, multiline: bool = True, null_value: str | None = None,
                line_sep: str = "\n") -> DataFrame:
-    """CSV files arriving in ``folder``, parsed with a declared schema, ``files_per_batch`` per batch.
+    """CSV files arriving in ``folder``, parsed with a declared schema.
+
+    A batch takes ``files_per_batch`` files, or with None ``BYTES_PER_BATCH`` of them.
 
     Quoted fields may span lines (free text with line breaks), so files are
     parsed whole; quotes inside quoted fields are doubled. The line separator
@@ -40,21 +50,16 @@ def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     reads as null and a quoted empty field stays empty text.
     """
     reader = (spark.readStream.schema(schema).option("header", header).option("multiLine", multiline)
-              .option("quote", '"').option("escape", '"').option("maxFilesPerTrigger", files_per_batch)
+              .option("quote", '"').option("escape", '"').option(*_batch_limit(files_per_batch))
               .option("lineSep", line_sep))
     if null_value is not None:
         reader = reader.option("nullValue", null_value).option("emptyValue", "")
     return reader.csv(folder)
 
 
-# Files that wait are taken together up to this size, so a backlog is read by many tasks in few batches.
-BYTES_PER_BATCH = 256 << 20
-
-
 def stream_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder``, ``files_per_batch`` or else ``BYTES_PER_BATCH`` of them per batch."""
-    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.schema(schema).option(*limit).parquet(folder)
+    return spark.readStream.schema(schema).option(*_batch_limit(files_per_batch)).parquet(folder)
 
 
 def run_until_idle(writer: DataStreamWriter, name: str, checkpoint_dir: str) -> None:
@@ -217,8 +222,12 @@ def zone_hourly_counts(pings: DataFrame, index: ZoneIndex, lateness: str = LATEN
 
 
 def zone_hourly_counts_job(spark: SparkSession, pings_dir: str, index: ZoneIndex, target_dir: str,
-                           checkpoint_dir: str, name: str = "zone_hourly", files_per_batch: int = 1) -> DataFrame:
-    """Streaming hourly zone counts, upserted by (zone, hour) into a keyed table."""
+                           checkpoint_dir: str, name: str = "zone_hourly",
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Streaming hourly zone counts, upserted by (zone, hour) into a keyed table.
+
+    Lateness is judged against earlier batches only, so the files of one batch may arrive in any order.
+    """
     counts = zone_hourly_counts(stream_csv(spark, pings_dir, PING_SCHEMA, files_per_batch, header=False,
                                            multiline=False), index)
     return upserted_aggregate_job(spark, counts, ["zone_id", "window_start"], "n", target_dir, checkpoint_dir, name)

@@ -103,6 +103,20 @@ def test_waiting_swipe_files_are_taken_together(spark, tmp_path):
     assert [name for name in os.listdir(os.path.join(cp, "commits")) if name.isdigit()] == ["0"]
 
 
+def test_waiting_ping_files_are_taken_together(spark, tmp_path):
+    from fieldwork.plans.geofence import zone_index
+    folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
+    index = zone_index(spark.createDataFrame(
+        [(1, '{"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 4]]]}')], "zone_id bigint, geometry string"))
+    # The files are read in one batch, so that none of the early pings comes too late.
+    rows = [("d", f"2025-03-01 {hour:02d}:05:00", f"2025-03-01 {hour:02d}:05:01", 1.0, 1.0, None, None) for hour in range(20)]
+    spark.createDataFrame(rows[::-1], "a string, b string, c string, d double, e double, f double, g string").repartition(
+        4).write.csv(folder)
+    counts = jobs.zone_hourly_counts_job(spark, folder, index, target, cp)
+    assert sorted((r.window_start.hour, r.n) for r in counts.collect()) == [(hour, 1) for hour in range(20)]
+    assert [name for name in os.listdir(os.path.join(cp, "sources", "0")) if name.isdigit()] == ["0"]
+
+
 def test_case_versions_are_chosen_by_content(spark, tmp_path):
     folder, target, cp = (os.path.join(tmp_path, p) for p in ("in", "table", "cp"))
     schema = "case_id string, product string, closed_at string"
