@@ -15,7 +15,7 @@ from fieldwork.session import checkpoint_root
 from fieldwork.sources.files import read_gzip_csv_folder
 
 STORE_SCHEMA = f"{PING_SCHEMA}, day date"
-ROWS_PER_FILE = 5_000_000  # of one day in one delivery
+ROWS_PER_TASK = 500_000  # about; a task sorts its rows by day before it writes them
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -47,9 +47,9 @@ def add_delivery(pings: DataFrame, store_dir: str) -> int:
            .filter(~F.col("_stored")).drop("_stored").checkpoint())
     added = new.count()
     if added:
-        # Rows of a day meet in a few tasks, so that a delivery adds few files to each day.
-        share = F.pmod(F.xxhash64("device_id", "event_time"), F.lit(added // ROWS_PER_FILE + 1))
-        new.repartition("day", share).write.partitionBy("day").mode("append").parquet(store_dir)
+        # Tasks take equal shares in the order of days, so that a delivery adds few files to each day.
+        shares = new.repartitionByRange(added // ROWS_PER_TASK + 1, "day", F.xxhash64(*PING_COLUMNS))
+        shares.write.partitionBy("day").mode("append").parquet(store_dir)
     return added
 
 

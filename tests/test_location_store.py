@@ -51,3 +51,19 @@ def test_only_new_rows_make_files(spark, tmp_path):
     assert before.items() <= after.items()
     assert {name for name in after if "day=2025-03-01" in name} == {name for name in before if "day=2025-03-01" in name}
     assert spark.read.parquet(store).count() == 4
+
+
+def test_tasks_write_equal_shares(spark, tmp_path, monkeypatch):
+    """Each task writes about its share, although one day has most of the rows."""
+    monkeypatch.setattr(location_store, "ROWS_PER_TASK", 500)
+    store = str(tmp_path / "store")
+    pings = spark.range(4000).selectExpr(
+        "'a' AS device_id",
+        "timestamp_ntz'2025-03-01 10:00:00' + make_interval(0, 0, 0, greatest(id - 3000, 0) div 100) AS event_time",
+        "timestamp_ntz'2025-03-12 10:00:00' AS received_at", "30.2D AS device_location_lat",
+        "-97.7D AS device_location_lng", "double(id) AS accuracy_m", "'gps' AS provider")
+    assert location_store.add_delivery(pings, store) == 4000
+    task = F.regexp_extract(F.input_file_name(), "part-([0-9]+)-", 1)
+    written = [row["count"] for row in spark.read.parquet(store).groupBy(task).count().collect()]
+    assert sum(written) == 4000 and max(written) <= 1000
+    assert len(files_of(store)) <= 10 + len(written)
